@@ -11,7 +11,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campaign_signals.operators import fetch_stats, locations, reports
+from campaign_signals.operators import fetch_stats, flatten, locations, quality, reports
+from campaign_signals.plans import loads
+from campaign_signals.sources import payloads, requests
 from campaign_signals.sources.tables import read_table
 
 
@@ -122,3 +124,55 @@ def fetch_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 def location_name_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Configured names that collide after folding, or carry stray white space."""
     return locations.location_name_conflicts(read_table(spark, base_dir, "locations"))
+
+
+def request_plan(
+    spark: SparkSession, base_dir: str, past_days: int = requests.DEFAULT_PAST_DAYS,
+    timezone: str = requests.DEFAULT_TIMEZONE,
+) -> DataFrame:
+    """One forecast request per configured place with coordinates."""
+    return requests.request_plan(read_table(spark, base_dir, "locations"), past_days, timezone)
+
+
+def parse_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each successful payload's seven daily arrays, as JSON text."""
+    return payloads.parse_payloads(read_table(spark, base_dir, "weather_payloads"))
+
+
+def payload_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first structural rule each successful payload breaks."""
+    landed = payloads.successful_payloads(read_table(spark, base_dir, "weather_payloads"))
+    return quality.payload_violations(payloads.with_daily_arrays(landed))
+
+
+def flatten_daily_weather(
+    spark: SparkSession, base_dir: str, clock: dt.datetime | None = None
+) -> DataFrame:
+    """Scored daily rows of every valid payload, stamped with the job clock."""
+    landed = payloads.successful_payloads(read_table(spark, base_dir, "weather_payloads"))
+    checked = quality.check_payloads(payloads.with_daily_arrays(landed))
+    rows = flatten.flatten_payloads(
+        checked,
+        read_table(spark, base_dir, "locations"),
+        clock or dt.datetime.now(dt.timezone.utc),
+    )
+    return flatten.daily_columns(rows)
+
+
+def row_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored rows breaking a row rule, per run and location."""
+    return quality.row_violations(_daily(spark, base_dir))
+
+
+def incremental_fetch_plan(
+    spark: SparkSession,
+    base_dir: str,
+    as_of: dt.date | str | None = None,
+    past_days: int = requests.DEFAULT_PAST_DAYS,
+    forecast_days: int = requests.DEFAULT_FORECAST_DAYS,
+) -> DataFrame:
+    """Per place, the fetch-window dates the fact table does not hold yet."""
+    daily = _daily(spark, base_dir)
+    return loads.incremental_fetch_plan(
+        read_table(spark, base_dir, "locations"), daily, _as_of(daily, as_of), past_days, forecast_days
+    )
