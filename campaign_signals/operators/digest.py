@@ -488,3 +488,69 @@ def snapshot_revisions(snapshots: DataFrame) -> DataFrame:
         F.count_distinct("run_id").cast(T.LongType()).alias("runs"),
     )
     return grouped.where(F.col("versions") >= 2)
+
+
+# ---------------------------------------------------------------- payload
+
+
+def client_digest(snapshots: DataFrame, summary: DataFrame, cards: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """One structured digest per client and run.
+
+    A run's digest covers the latest period its snapshot rows hold for the
+    client: the summary bar of that week, the channel cards in card order, the
+    anomalies flagged for the week and a freshness mark per channel (when it
+    was fetched and whether the run served it stale). Every list is bounded by
+    the client's channels and metrics. ``digest_json`` is the same payload as
+    JSON text, ready for delivery.
+    """
+    per_channel = snapshots.groupBy("run_id", "client_id", "channel").agg(
+        F.max("period_start").alias("_period_start"),
+        F.max("period_end").alias("_period_end"),
+        F.max("fetched_at").alias("fetched_at"),
+        F.max(F.col("is_stale").cast("int")).alias("_stale"),
+    )
+    runs = per_channel.groupBy("run_id", "client_id").agg(
+        F.max("_period_start").alias("period_start"),
+        F.max("_period_end").alias("period_end"),
+        F.array_sort(
+            F.collect_list(
+                F.struct("channel", "fetched_at", (F.col("_stale") == 1).alias("is_stale"))
+            )
+        ).alias("freshness"),
+    )
+    summary_cols = [c for c in summary.columns if c not in ("client_id", "period_start")]
+    bar = summary.select("client_id", "period_start", F.struct(*summary_cols).alias("summary"))
+    card_lists = cards.groupBy("client_id", "period_start").agg(
+        F.array_sort(
+            F.collect_list(
+                F.struct("channel", "card_position", "metric", "value", "delta_pct", "is_stale", "is_anomaly")
+            )
+        ).alias("cards")
+    )
+    anomaly_lists = anomalies.groupBy("client_id", "period_start").agg(
+        F.array_sort(
+            F.collect_list(F.struct("channel", "metric", "value", "prior_value", "delta_pct", "threshold", "direction"))
+        ).alias("anomalies")
+    )
+    keys = ["client_id", "period_start"]
+    joined = (
+        runs.join(bar, on=keys, how="left")
+        .join(card_lists, on=keys, how="left")
+        .join(anomaly_lists, on=keys, how="left")
+    )
+    empty_cards = F.array().cast(card_lists.schema["cards"].dataType)
+    empty_anomalies = F.array().cast(anomaly_lists.schema["anomalies"].dataType)
+    payload = F.struct(
+        F.col("client_id"),
+        F.col("run_id"),
+        F.col("period_start"),
+        F.col("period_end"),
+        F.col("summary"),
+        F.coalesce("cards", empty_cards).alias("cards"),
+        F.coalesce("anomalies", empty_anomalies).alias("anomalies"),
+        F.col("freshness"),
+    )
+    return joined.select(
+        "run_id", "client_id", "period_start", "period_end", payload.alias("digest"),
+        F.to_json(payload).alias("digest_json"),
+    )

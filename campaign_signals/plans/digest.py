@@ -84,3 +84,13 @@ def channel_fetch_reliability(spark: SparkSession, base_dir: str) -> DataFrame:
 def snapshot_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Metrics whose value for a period changed between fetches."""
     return digest.snapshot_revisions(_snapshots(spark, base_dir))
+
+
+def client_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One structured digest payload per client and run."""
+    snapshots = _snapshots(spark, base_dir)
+    deltas = digest.wow_delta(snapshots)
+    anomalies = digest.flag_anomalies(deltas, read_table(spark, base_dir, "anomaly_thresholds"))
+    return digest.client_digest(
+        snapshots, digest.summary_bar(deltas), digest.channel_cards(deltas, anomalies), anomalies
+    )
