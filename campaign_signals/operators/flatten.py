@@ -56,15 +56,14 @@ def location_attributes(locations: DataFrame) -> DataFrame:
 def flatten_payloads(
     valid_payloads: DataFrame,
     locations: DataFrame,
-    ingested_at: dt.datetime,
+    ingested_at: dt.datetime | Column,
     model: RiskModel = DEFAULT_RISK_MODEL,
 ) -> DataFrame:
     """Scored daily rows of payloads that passed every payload check.
 
     ``valid_payloads`` holds ``payload_id``, ``run_id``, ``location`` and the
     seven arrays as columns; if it also has a ``rule`` column (the output of
-    the payload checks), payloads with a failed rule give no rows. ``ingested_at`` is the job clock, one value for the
-    whole batch. Country and coordinates come from the configured place of the
+    the payload checks), payloads with a failed rule give no rows. Country and coordinates come from the configured place of the
     same exact name, else null.
     """
     zip_days = F.arrays_zip(*[F.col(f).alias(f) for f in DAILY_FIELDS])
@@ -115,7 +114,7 @@ def flatten_payloads(
         F.col("campaign_risk_index"),
         risk_category(F.col("campaign_risk_index"), model).alias("risk_category"),
         F.col("run_id").alias("pipeline_run_id"),
-        ts_lit(ingested_at).alias("ingested_at"),
+        (ingested_at if isinstance(ingested_at, Column) else ts_lit(ingested_at)).alias("ingested_at"),
         F.col("payload_id"),
     )
 

@@ -285,7 +285,7 @@ def heat_stress(daily: DataFrame, as_of: dt.date | str) -> DataFrame:
     ).orderBy(F.col("heat_stress_pct").desc_nulls_last(), F.col("location"))
 
 
-def _coverage(locations: Column, expected_locations: int) -> Column:
+def coverage_label(locations: Column, expected_locations: int) -> Column:
     # Coverage label; the dash is U+2014.
     return F.when(
         locations < F.lit(expected_locations),
@@ -321,7 +321,7 @@ def run_audit_rows(daily: DataFrame, expected_locations: int = 5, approximate: b
         "pipeline_run_id",
         utc_date(F.col("_first_ingest")).alias("run_date"),
         "locations_loaded",
-        _coverage(F.col("locations_loaded"), expected_locations).alias("location_coverage"),
+        coverage_label(F.col("locations_loaded"), expected_locations).alias("location_coverage"),
         "total_rows",
         pct_half_away(F.col("_risk_nulls"), F.col("total_rows"), 1).alias("risk_null_rate_pct"),
         pct_half_away(F.col("_precip_nulls"), F.col("total_rows"), 1).alias("precip_null_rate_pct"),
