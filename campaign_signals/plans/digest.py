@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campaign_signals.operators import digest
+from campaign_signals.operators import baselines, digest, forecast
 from campaign_signals.sources.tables import read_table
 
 
@@ -94,3 +94,22 @@ def client_digest(spark: SparkSession, base_dir: str) -> DataFrame:
     return digest.client_digest(
         snapshots, digest.summary_bar(deltas), digest.channel_cards(deltas, anomalies), anomalies
     )
+
+
+def baseline_28day_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Metrics departing from the mean of their four prior weeks."""
+    return baselines.baseline_28day_anomalies(
+        _snapshots(spark, base_dir), read_table(spark, base_dir, "anomaly_thresholds")
+    )
+
+
+def fit_anomaly_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Proposed thresholds per client and metric from their weekly variation."""
+    return baselines.fit_anomaly_thresholds(
+        _snapshots(spark, base_dir), read_table(spark, base_dir, "anomaly_thresholds")
+    )
+
+
+def performance_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next week's value of every client channel metric from its recent trend."""
+    return forecast.performance_forecast(_snapshots(spark, base_dir))
