@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from campaign_signals.functions.risk import DEFAULT_RISK_MODEL, RiskModel
 from campaign_signals.operators.flatten import daily_columns, flatten_payloads
-from campaign_signals.operators.quality import PAYLOAD_RULES, check_payloads, row_violations
+from campaign_signals.operators.quality import PAYLOAD_RULES, check_payloads, missing_columns, row_violations
 from campaign_signals.operators.reports import rows_per_location
 from campaign_signals.schemas import (
     DAILY_REQUIRED_COLUMNS,
@@ -138,6 +138,9 @@ def ingest_weather_run(
     rows = tables.materialize(
         flatten_payloads(checked.where(F.col("rule").isNull()), locations, ingested_at, model)
     )
+    absent = missing_columns(rows)
+    if absent:
+        raise ValueError(f"flattened rows lack required columns: {absent}")
     row_problems = row_violations(rows).select(
         "location", "rule", "field", F.lit(None).cast("string").alias("detail"), "violations"
     )
@@ -313,7 +316,31 @@ def replay_quarantined_payloads(
     return outcomes.select("payload_id", "outcome", "rule", "rows_loaded").unionByName(earlier)
 
 
+def fetch_and_ingest(
+    locations: DataFrame,
+    run_id: str,
+    transport_factory,
+    payload_table: TableSpec,
+    daily_table: TableSpec,
+    policy=None,
+    clock: dt.datetime | None = None,
+    model: RiskModel = DEFAULT_RISK_MODEL,
+) -> IngestResult:
+    """The whole daily job: plan requests, fetch and land payloads, then load them.
+
+    Payloads are landed before anything is checked, so a failed check can be
+    replayed from the landed rows without fetching again.
+    """
+    from campaign_signals.sources import fetch, requests
+
+    plan = requests.request_plan(locations)
+    fetched = fetch.fetch_payloads(plan, run_id, transport_factory, policy or fetch.RetryPolicy())
+    landed = fetch.land_payloads(fetched, payload_table)
+    return ingest_weather_run(landed, locations, daily_table, run_id, clock, model)
+
+
 __all__ = [
+    "fetch_and_ingest",
     "ALL_RULES",
     "AllFetchesFailed",
     "IngestResult",

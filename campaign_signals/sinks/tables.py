@@ -69,6 +69,16 @@ def append(df: DataFrame, table: TableSpec) -> None:
     writer.format(table.file_format).save(table.path)
 
 
+def combine_batches(*batches: DataFrame) -> DataFrame:
+    """UNION ALL of batches by column name; repeats are kept."""
+    if not batches:
+        raise ValueError("no batches to combine")
+    combined = batches[0]
+    for batch in batches[1:]:
+        combined = combined.unionByName(batch)
+    return combined
+
+
 def read(spark: SparkSession, table: TableSpec) -> DataFrame:
     """Read a table back in its declared column order."""
     df = spark.read.schema(table.schema).format(table.file_format).load(table.path)
@@ -121,6 +131,7 @@ __all__ = [
     "TableSpec",
     "append",
     "append_daily_weather",
+    "combine_batches",
     "conform",
     "daily_weather_table",
     "materialize",

@@ -159,3 +159,40 @@ def test_quarantine_then_replay(spark, small_dir, scratch):
 
 def test_payload_table_schema_is_kept(spark, small_dir):
     assert _payloads(spark, small_dir).schema == WEATHER_PAYLOADS_SCHEMA
+
+
+def test_ensure_table_creates_once_and_combines(spark, small_dir, scratch):
+    from campaign_signals.sinks import catalog
+
+    daily = read_table(spark, small_dir, "daily_weather")
+    spec = tables.daily_weather_table(f"{scratch}/daily")
+    name = catalog.ensure_table(spark, "cs_test", "daily_weather", spec, catalog.DAILY_WEATHER_COMMENT)
+    assert spark.table(name).count() == 0
+    runs = latest_runs(daily, 2)
+    both = tables.combine_batches(*[daily.where(F.col("pipeline_run_id") == r) for r in runs])
+    tables.append(both, spec)
+    catalog.ensure_table(spark, "cs_test", "daily_weather", spec, catalog.DAILY_WEATHER_COMMENT)
+    assert spark.table(name).count() == both.count()
+    assert spark.table(name).where(F.col("fetch_date") >= F.lit(dt.date(2025, 6, 1))).count() >= 0
+    spark.sql("DROP TABLE IF EXISTS cs_test.daily_weather")
+
+
+def test_fetch_and_ingest_end_to_end(spark, small_dir, scratch):
+    from campaign_signals.sources import fetch
+
+    wp = read_table(spark, small_dir, "weather_payloads")
+    locs = read_table(spark, small_dir, "locations")
+    good_body = wp.where(F.col("http_status") == 200).first()["body"]
+
+    def factory():
+        def send(request, timeout_s):
+            return fetch.Response(200, good_body)
+
+        return send
+
+    result = ingest.fetch_and_ingest(
+        locs, "run-e2e", factory, fetch.weather_payloads_table(f"{scratch}/wp"),
+        tables.daily_weather_table(f"{scratch}/daily"), clock=CLOCK,
+    )
+    assert result.status == "loaded"
+    assert tables.read(spark, tables.daily_weather_table(f"{scratch}/daily")).count() == result.rows.count() > 0
