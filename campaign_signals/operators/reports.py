@@ -39,6 +39,7 @@ from campaign_signals.functions.rounding import (
     round_half_away,
     sum_half_away,
 )
+from campaign_signals.operators.ranking import rank_descending
 from campaign_signals.schemas import DAILY_WEATHER_COLUMNS
 
 def _risk() -> Column:
@@ -125,9 +126,9 @@ def location_risk_ranking(daily: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Rank locations by this week's mean risk (1, 1, 3 on ties; null means last).
 
     "Dominant" category is that of the single riskiest day, not the most
-    frequent one. The rank is over the exact unrounded mean. Ranking needs one
-    ordered pass over one row per location, so its size is bounded by the number
-    of configured locations, not by the number of stored rows.
+    frequent one. The rank is over the exact unrounded mean, computed over
+    range partitions of the distinct means (no single task sees every
+    location).
     """
     rows = scan_window(daily, as_of, "this_week")
     agg = rows.groupBy("location").agg(
@@ -141,10 +142,7 @@ def location_risk_ranking(daily: DataFrame, as_of: dt.date | str) -> DataFrame:
     exact_mean = F.when(
         F.col("risk__n") > 0, F.col("risk__sum").cast(WIDE_DECIMAL) / F.col("risk__n")
     )
-    ranked = agg.withColumn(
-        "risk_rank",
-        F.rank().over(Window.orderBy(exact_mean.desc_nulls_last())).cast(T.LongType()),
-    )
+    ranked = rank_descending(agg, exact_mean, "risk_rank")
     return ranked.select(
         "location",
         mean_from_parts("risk", 3).alias("avg_risk_this_week"),
