@@ -40,7 +40,7 @@ from campaign_signals.functions.rounding import (
     sum_half_away,
 )
 from campaign_signals.operators.ranking import rank_descending
-from campaign_signals.schemas import DAILY_WEATHER_COLUMNS
+from campaign_signals.schemas import DAILY_TIEBREAK_COLUMNS, DAILY_WEATHER_COLUMNS
 
 def _risk() -> Column:
     return F.col("campaign_risk_index")
@@ -158,7 +158,9 @@ def location_risk_ranking(daily: DataFrame, as_of: dt.date | str) -> DataFrame:
 def risk_trend(daily: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Daily rows of the last 14 days with a 3-row rolling mean and a change.
 
-    Rows of a location are ordered by (fetch_date, ingested_at, pipeline_run_id);
+    Rows of a location are ordered by (fetch_date, ingested_at, pipeline_run_id),
+    then by their remaining columns, so different rows of one run and day keep a
+    repeatable order;
     both figures count stored rows, not days, and the date filter applies first.
 
     A window over a whole location would put the busiest location into one
@@ -170,7 +172,7 @@ def risk_trend(daily: DataFrame, as_of: dt.date | str) -> DataFrame:
     """
     rows = scan_window(daily, as_of, "last_14_days")
     day_key = ["location", "fetch_date"]
-    within = Window.partitionBy(*day_key).orderBy("ingested_at", "pipeline_run_id")
+    within = Window.partitionBy(*day_key).orderBy("ingested_at", "pipeline_run_id", *DAILY_TIEBREAK_COLUMNS)
     ranked = (
         rows.withColumn("_rn", F.row_number().over(within))
         .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*day_key)))
@@ -378,7 +380,9 @@ def mean_risk_per_location(daily: DataFrame) -> DataFrame:
 def latest_daily_weather(daily: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
     """The version of each (location, fetch_date) current at ``as_of``.
 
-    The latest ``ingested_at`` wins, then the greatest run id. One aggregation
+    The latest ``ingested_at`` wins, then the greatest run id; different rows
+    that still tie are ordered by their remaining columns, so the pick is
+    repeatable. One aggregation
     with ``max_by`` over the whole row: it merges partially on the map side, so
     a location-day stored by many runs never gathers all its versions in one
     place.
@@ -389,7 +393,7 @@ def latest_daily_weather(daily: DataFrame, as_of: dt.datetime | str | None = Non
     latest = rows.groupBy("location", "fetch_date").agg(
         F.max_by(
             F.struct(*[F.col(c) for c in DAILY_WEATHER_COLUMNS]),
-            F.struct("ingested_at", "pipeline_run_id"),
+            F.struct("ingested_at", "pipeline_run_id", *DAILY_TIEBREAK_COLUMNS),
         ).alias("_row")
     )
     return latest.select(*[F.col("_row")[c].alias(c) for c in DAILY_WEATHER_COLUMNS])

@@ -7,7 +7,8 @@ current_rows AS (
     SELECT * EXCLUDE (rn)
     FROM (
         SELECT d.*, row_number() OVER (
-            PARTITION BY location, fetch_date ORDER BY ingested_at DESC, pipeline_run_id DESC
+            PARTITION BY location, fetch_date ORDER BY ingested_at DESC, pipeline_run_id DESC,
+                 country DESC NULLS LAST, latitude DESC NULLS LAST, longitude DESC NULLS LAST, avg_temp_c DESC NULLS LAST, max_temp_c DESC NULLS LAST, min_temp_c DESC NULLS LAST, temp_variance_c DESC NULLS LAST, precipitation_mm DESC NULLS LAST, precipitation_prob DESC NULLS LAST, windspeed_kmh DESC NULLS LAST, weathercode DESC NULLS LAST, campaign_risk_index DESC NULLS LAST, risk_category DESC NULLS LAST
         ) AS rn
         FROM daily_weather d, params p
         WHERE location IS NOT NULL AND fetch_date IS NOT NULL

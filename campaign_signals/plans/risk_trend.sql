@@ -14,7 +14,8 @@ w AS (
         sum(CAST(round(campaign_risk_index * 1000000) AS HUGEINT)) OVER (o ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS s3,
         count(campaign_risk_index) OVER (o ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS n3
     FROM rows_in
-    WINDOW o AS (PARTITION BY location ORDER BY fetch_date, ingested_at, pipeline_run_id)
+    WINDOW o AS (PARTITION BY location ORDER BY fetch_date ASC NULLS FIRST, ingested_at ASC NULLS FIRST,
+                 pipeline_run_id ASC NULLS FIRST, country ASC NULLS FIRST, latitude ASC NULLS FIRST, longitude ASC NULLS FIRST, avg_temp_c ASC NULLS FIRST, max_temp_c ASC NULLS FIRST, min_temp_c ASC NULLS FIRST, temp_variance_c ASC NULLS FIRST, precipitation_mm ASC NULLS FIRST, precipitation_prob ASC NULLS FIRST, windspeed_kmh ASC NULLS FIRST, weathercode ASC NULLS FIRST, campaign_risk_index ASC NULLS FIRST, risk_category ASC NULLS FIRST)
 )
 SELECT
     location,

@@ -47,6 +47,12 @@ DAILY_WEATHER_SCHEMA = T.StructType(
 )
 DAILY_WEATHER_COLUMNS = tuple(f.name for f in DAILY_WEATHER_SCHEMA.fields)
 
+# Columns that break remaining ties between different rows of the same
+# (location, fetch_date, ingested_at, pipeline_run_id), so picks are repeatable.
+DAILY_TIEBREAK_COLUMNS = tuple(
+    c for c in DAILY_WEATHER_COLUMNS if c not in ("fetch_date", "location", "ingested_at", "pipeline_run_id")
+)
+
 # Columns a stored daily row may never leave empty.
 DAILY_REQUIRED_COLUMNS = ("fetch_date", "location", "country", "pipeline_run_id", "ingested_at")
 
