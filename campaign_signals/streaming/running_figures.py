@@ -18,6 +18,7 @@ scheduler can call it again later and it resumes from its checkpoint.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,9 +54,16 @@ def run_weekly_risk_stream(
     figures = weekly_risk_stream(read_daily_stream(spark, source_dir, files_per_batch))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode: each batch carries the whole current result, so
-        # overwriting is idempotent when a batch is replayed.
-        batch.write.mode("overwrite").parquet(output_dir)
+        # Complete mode: each batch carries the whole current result. It is
+        # written as a new version named by the batch id; a replayed batch
+        # rewrites only its own version, and readers take the latest one.
+        (
+            batch.withColumn("batch_id", F.lit(batch_id).cast(T.LongType()))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(output_dir)
+        )
 
     query = (
         figures.writeStream.outputMode("complete")
@@ -65,7 +73,20 @@ def run_weekly_risk_stream(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(output_dir)
+    return latest_weekly_figures(spark, output_dir)
+
+
+def latest_weekly_figures(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The latest published version of the weekly figures (empty before the first)."""
+    try:
+        versions = spark.read.parquet(output_dir)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        empty = spark.createDataFrame([], DAILY_WEATHER_SCHEMA)
+        return weekly_summary_rows(empty)
+    latest = versions.agg(F.max("batch_id").alias("b")).first()["b"]
+    return versions.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
 
 
 _PARTIAL_SCHEMA = T.StructType(
