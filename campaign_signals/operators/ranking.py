@@ -17,10 +17,10 @@ from pyspark.sql import types as T
 
 def rank_descending(df: DataFrame, key: Column, rank_col: str, partitions: int | None = None) -> DataFrame:
     """Add ``rank_col``: the SQL rank of ``key`` in descending order, nulls last."""
-    keyed = df.withColumn("_rank_key", key)
-    counts = keyed.where(F.col("_rank_key").isNotNull()).groupBy("_rank_key").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+    # Ranking on (key is present, key) puts every null key after every value,
+    # all nulls sharing one rank, with no special case.
+    keyed = df.withColumn("_rank_key", F.struct(key.isNotNull().alias("present"), key.alias("key")))
+    counts = keyed.groupBy("_rank_key").agg(F.count(F.lit(1)).alias("_n"))
     n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = counts.repartitionByRange(n_parts, F.col("_rank_key").desc()).withColumn(
         "_part", F.spark_partition_id()
@@ -41,9 +41,4 @@ def rank_descending(df: DataFrame, key: Column, rank_col: str, partitions: int |
     ranks = local.join(F.broadcast(before.select("_part", "_above_parts")), on="_part").select(
         "_rank_key", (F.col("_above_parts") + F.col("_above_here") + 1).cast(T.LongType()).alias(rank_col)
     )
-    # Null keys rank after every non-null row (one small aggregate).
-    non_null = counts.agg(F.sum("_n").alias("_all")).first()["_all"] or 0
-    ranked = keyed.join(ranks, on="_rank_key", how="left")
-    return ranked.withColumn(
-        rank_col, F.coalesce(F.col(rank_col), F.lit(non_null + 1).cast(T.LongType()))
-    ).drop("_rank_key")
+    return keyed.join(ranks, on="_rank_key", how="inner").drop("_rank_key")
