@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campaign_signals.operators import baselines, digest, forecast
+from campaign_signals.operators import attribution, baselines, digest, forecast
 from campaign_signals.sources.tables import read_table
 
 
@@ -113,3 +113,11 @@ def fit_anomaly_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
 def performance_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next week's value of every client channel metric from its recent trend."""
     return forecast.performance_forecast(_snapshots(spark, base_dir))
+
+
+def channel_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """CRM leads and pipeline value attributed to paid channels by conversion share."""
+    current = attribution.current_metrics(
+        _snapshots(spark, base_dir), read_table(spark, base_dir, "channel_rows")
+    )
+    return attribution.channel_attribution(current)

@@ -90,3 +90,29 @@ def test_forecast_matches_numpy(spark, data_dir):
         else:
             assert row["method"] == "last_value"
             assert row["forecast_value"] == recent.sort_values("period_start").value.iloc[-1]
+
+
+def test_attribution_matches_pandas(spark, data_dir):
+    from campaign_signals.operators import attribution
+
+    snaps = read_table(spark, data_dir, "metric_snapshots")
+    rows = read_table(spark, data_dir, "channel_rows")
+    cur = pd.DataFrame([r.asDict() for r in attribution.current_metrics(snaps, rows).collect()])
+    got = {
+        (r["client_id"], r["period_start"], r["channel"]): r
+        for r in digest.channel_attribution(spark, data_dir).collect()
+    }
+    paid = cur[cur.channel.isin(["google_ads", "meta"]) & (cur.metric == "conversions")]
+    assert len(got) == len(paid)
+    crm = cur[cur.channel == "hubspot"]
+    for r in paid.itertuples():
+        week = paid[(paid.client_id == r.client_id) & (paid.period_start == r.period_start)]
+        total = week.value.sum()
+        row = got[(r.client_id, r.period_start, r.channel)]
+        if total:
+            assert abs(row["conversion_share"] - r.value / total) < 1e-12
+            leads = crm[(crm.client_id == r.client_id) & (crm.period_start == r.period_start) & (crm.metric == "leads")]
+            if len(leads) and pd.notna(leads.value.iloc[0]):
+                assert abs(row["attributed_leads"] - r.value / total * leads.value.iloc[0]) < 1e-6
+        else:
+            assert row["conversion_share"] is None
