@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campaign_signals.operators.digest import (
-    DEFAULT_THRESHOLD,
     VALUE_DECIMAL,
-    current_thresholds,
     latest_metric_snapshot,
+    with_thresholds,
     wow_delta,
 )
 
@@ -33,21 +32,6 @@ def _exact(x):
     return x.try_cast(VALUE_DECIMAL)
 
 
-def with_thresholds(rows: DataFrame, thresholds: DataFrame, default: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Attach the threshold in force per client and metric (override, default row, or ``default``)."""
-    current = current_thresholds(thresholds)
-    own = F.broadcast(current.where(F.col("client_id").isNotNull()).withColumnRenamed("threshold", "_own"))
-    fallback = F.broadcast(
-        current.where(F.col("client_id").isNull()).select("metric", F.col("threshold").alias("_default"))
-    )
-    return (
-        rows.join(own, on=["client_id", "metric"], how="left")
-        .join(fallback, on="metric", how="left")
-        .withColumn("threshold", F.coalesce("_own", "_default", F.lit(default)))
-        .drop("_own", "_default")
-    )
-
-
 def baseline_28day_anomalies(snapshots: DataFrame, thresholds: DataFrame, weeks: int = BASELINE_WEEKS) -> DataFrame:
     """Current metrics whose value departs from their 28-day baseline by the threshold.
 

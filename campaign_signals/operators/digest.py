@@ -193,27 +193,36 @@ def current_thresholds(thresholds: DataFrame) -> DataFrame:
     )
 
 
-def flag_anomalies(deltas: DataFrame, thresholds: DataFrame, default: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Rows whose absolute change reaches their threshold, compared exactly.
+def with_thresholds(rows: DataFrame, thresholds: DataFrame, default: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Attach the threshold in force per client and metric.
 
-    A client's own threshold for the metric applies, else the default row for
-    the metric, else ``default``. The comparison
-    ``|value - prior| >= threshold * |prior|`` is made on exact decimals, so a
-    change from 100 to 130 reaches 30% while 100 to 129.99 does not. The
-    thresholds table is fixed-size configuration and is broadcast.
+    A client's own row for the metric applies, else the default row (null
+    client) for the metric, else ``default``. The thresholds table is fixed
+    configuration that does not grow with the data, so it is broadcast.
     """
     current = current_thresholds(thresholds)
-    own = F.broadcast(
-        current.where(F.col("client_id").isNotNull()).withColumnRenamed("threshold", "_own")
-    )
+    own = F.broadcast(current.where(F.col("client_id").isNotNull()).withColumnRenamed("threshold", "_own"))
     fallback = F.broadcast(
         current.where(F.col("client_id").isNull()).select("metric", F.col("threshold").alias("_default"))
     )
-    with_threshold = (
-        deltas.join(own, on=["client_id", "metric"], how="left")
+    return (
+        rows.join(own, on=["client_id", "metric"], how="left")
         .join(fallback, on="metric", how="left")
         .withColumn("threshold", F.coalesce("_own", "_default", F.lit(default)))
+        .drop("_own", "_default")
     )
+
+
+def flag_anomalies(deltas: DataFrame, thresholds: DataFrame, default: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Rows whose absolute change reaches their threshold, compared exactly.
+
+    A client's own threshold for the metric applies, else the default row for
+    the metric, else ``default``. The comparison
+    ``|value - prior| >= threshold * |prior|`` is made on exact decimals, so a
+    change from 100 to 130 reaches 30% while 100 to 129.99 does not. The
+    thresholds table is fixed-size configuration and is broadcast.
+    """
+    with_threshold = with_thresholds(deltas, thresholds, default)
     value, prior = _exact(F.col("value")), _exact(F.col("prior_value"))
     reaches = F.abs(value - prior) >= _exact(F.col("threshold")) * F.abs(prior)
     flagged = with_threshold.where(F.col("delta_pct").isNotNull() & reaches)

@@ -6,12 +6,14 @@ from pyspark.sql import SparkSession
 
 # Settings for a session that runs the library: UTC display of timestamps,
 # adaptive execution (coalescing, skew-join splitting, rebalanced writes) and
-# no web UI.
+# no web UI. On a large cluster also set spark.sql.shuffle.partitions high
+# (thousands) and let adaptive execution coalesce toward the advisory size.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -92,7 +92,7 @@ def checked_payload_stream(
     once = payloads.dropDuplicates(["payload_id"]).where(F.col("http_status") == 200)
     checked = check_payloads(with_daily_arrays(once))
     places = location_attributes(locations).select("location", "country")
-    with_place = checked.join(F.broadcast(places), on="location", how="left")
+    with_place = checked.join(places, on="location", how="left")
     row_rule, row_detail = _row_rule(model)
     return with_place.withColumn("_row_rule", row_rule).withColumn("_row_detail", row_detail).select(
         *WEATHER_PAYLOADS_COLUMNS,
@@ -112,8 +112,8 @@ def run_payload_stream(
 ) -> DataFrame:
     """Load what has landed (then stop) and return the daily rows loaded so far.
 
-    The configured places are a static side of the join, broadcast because
-    their count is the number of configured locations.
+    The configured places are the static side of a stream-static join; Spark
+    broadcasts them only while its size estimate stays under the threshold.
     """
     reader = spark.readStream.schema(WEATHER_PAYLOADS_SCHEMA)
     if files_per_batch:
