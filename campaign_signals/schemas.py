@@ -1,8 +1,8 @@
 """Schemas of every table the library reads or writes.
 
 Each table is declared once here, so that readers never infer types and writers
-always emit the same column order. The order of the fact table's columns is part
-of its contract: reports, sinks and checks all select ``DAILY_WEATHER_COLUMNS``.
+always emit the same column order. The fact table's column order is fixed:
+reports, sinks and checks all select ``DAILY_WEATHER_COLUMNS``.
 """
 
 from __future__ import annotations
