@@ -417,22 +417,36 @@ def deduplicated_weekly_risk(daily: DataFrame, as_of: dt.date | str) -> DataFram
 def history_repeat_audit(daily: DataFrame) -> DataFrame:
     """How much the append-only history repeats days and holds exact copies.
 
-    Distinct rows are counted by grouping on all 17 columns first (spreading a
-    busy location over many keys), then rolled up per location.
+    Exact copies share (location, fetch_date, pipeline_run_id, ingested_at), so
+    the rows are first counted on that narrow key: that shuffle carries four
+    columns, not seventeen. Only rows whose key repeats can be copies; just
+    those are compared on all columns (a semi join that adaptive execution
+    broadcasts while the repeated keys are few).
     """
-    copies = daily.groupBy(*DAILY_WEATHER_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    per_loc = copies.groupBy("location").agg(
-        F.sum("_copies").cast(T.LongType()).alias("stored_rows"),
+    key = ["location", "fetch_date", "pipeline_run_id", "ingested_at"]
+    per_key = daily.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    per_location = per_key.groupBy("location").agg(
+        F.sum("_n").cast(T.LongType()).alias("stored_rows"),
         F.count_distinct("fetch_date").cast(T.LongType()).alias("distinct_days"),
         F.count_distinct("pipeline_run_id").cast(T.LongType()).alias("runs"),
-        F.count(F.lit(1)).cast(T.LongType()).alias("_distinct_rows"),
     )
-    return per_loc.select(
+    repeated_keys = per_key.where(F.col("_n") > 1).select(*key)
+    candidates = daily.join(repeated_keys, on=[daily[c].eqNullSafe(repeated_keys[c]) for c in key], how="left_semi")
+    copies = (
+        candidates.groupBy(*DAILY_WEATHER_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .groupBy("location")
+        .agg(F.sum(F.col("_copies") - 1).cast(T.LongType()).alias("_repeats"))
+    )
+    joined = per_location.join(
+        copies, on=per_location["location"].eqNullSafe(copies["location"]), how="left"
+    ).select(per_location["*"], F.coalesce(copies["_repeats"], F.lit(0)).cast(T.LongType()).alias("exact_repeat_rows"))
+    return joined.select(
         "location",
         "stored_rows",
         "distinct_days",
         "runs",
-        (F.col("stored_rows") - F.col("_distinct_rows")).alias("exact_repeat_rows"),
+        "exact_repeat_rows",
         F.when(
             F.col("distinct_days") > 0, F.col("stored_rows") / F.col("distinct_days")
         ).alias("inflation"),
