@@ -251,18 +251,22 @@ def run_starts(attempts: DataFrame) -> DataFrame:
 def expected_pairs(runs: DataFrame, workspaces: DataFrame) -> DataFrame:
     """Each run's expected (client, channel): clients created before the run.
 
-    Written as an equi-join on the day: each client is spread over the days from
-    its creation to the last run, so no nested-loop join is needed; the size is
-    clients times schedule days, whatever the volume of metric data.
+    Written as an equi-join on the day: each client is spread over the days
+    from its creation (or the first run) to the last run, so no nested-loop
+    join is needed; the size is clients times run days, whatever the volume of
+    metric data.
     """
-    last_day = runs.agg(F.max(utc_date(F.col("run_start"))).alias("d")).first()["d"]
-    if last_day is None:
-        last_day = dt.date(1970, 1, 1)
-    clients = workspaces.select(
+    span = runs.agg(
+        F.min(utc_date(F.col("run_start"))).alias("first"), F.max(utc_date(F.col("run_start"))).alias("last")
+    ).first()
+    first_day = span["first"] or dt.date(1970, 1, 1)
+    last_day = span["last"] or dt.date(1970, 1, 1)
+    start = F.greatest(utc_date(F.col("created_at")), F.lit(first_day))
+    clients = workspaces.where(utc_date(F.col("created_at")) <= F.lit(last_day)).select(
         "client_id",
         "created_at",
         F.array_distinct("channels").alias("channels"),
-        F.explode(F.sequence(utc_date(F.col("created_at")), F.lit(last_day))).alias("_day"),
+        F.explode(F.sequence(start, F.lit(last_day))).alias("_day"),
     )
     by_day = runs.withColumn("_day", utc_date(F.col("run_start")))
     paired = clients.join(by_day, on="_day").where(F.col("created_at") < F.col("run_start"))
