@@ -53,7 +53,8 @@ def _apply_batch(
     events_spec: TableSpec,
 ) -> None:
     spark = batch.sparkSession
-    incoming = tables.materialize(batch.select(*[f.name for f in METRIC_SNAPSHOTS_SCHEMA.fields]))
+    # A micro-batch reads a fixed set of landed files, so it can be read twice.
+    incoming = batch.select(*[f.name for f in METRIC_SNAPSHOTS_SCHEMA.fields])
     weeks = [r["period_start"] for r in incoming.select("period_start").distinct().collect()]
     if not weeks:
         return
