@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps: checks, flattening, versions, reports and digest figures."""

@@ -1,0 +1 @@
+"""Table writers: append-only Parquet tables and catalog registration."""

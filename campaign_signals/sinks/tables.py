@@ -6,6 +6,9 @@ a busy date over several tasks and packs quiet ones together), so a run writes
 few, well-sized files per date instead of one per task and date.
 
 An append is never an update: stored files are not rewritten or removed.
+The exceptions are tables a job manages itself (a current-state table, stream
+outputs versioned by batch), whose touched partitions are replaced through
+dynamic partition overwrite.
 """
 
 from __future__ import annotations
@@ -17,11 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from campaign_signals.schemas import (
-    DAILY_REQUIRED_COLUMNS,
-    DAILY_WEATHER_COLUMNS,
-    DAILY_WEATHER_SCHEMA,
-)
+from campaign_signals.schemas import DAILY_REQUIRED_COLUMNS, DAILY_WEATHER_SCHEMA
 
 
 class NullRequiredColumns(ValueError):
@@ -126,7 +125,6 @@ def append_daily_weather(batch: DataFrame, table: TableSpec) -> DataFrame:
 
 
 __all__ = [
-    "DAILY_WEATHER_COLUMNS",
     "NullRequiredColumns",
     "TableSpec",
     "append",
