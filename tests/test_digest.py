@@ -74,3 +74,24 @@ def test_prior_is_exactly_seven_days_back(spark):
     snaps = spark.createDataFrame(rows, METRIC_SNAPSHOTS_SCHEMA)
     got = {r["period_start"]: r["prior_value"] for r in D.wow_delta(snaps).collect()}
     assert got == {dt.date(2025, 1, 1): None, dt.date(2025, 1, 9): None}
+
+
+def test_client_digest_round_trips_and_matches_panels(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    digests = digest.client_digest(spark, data_dir)
+    schema = digests.schema["digest"].dataType
+    back = digests.select(F.from_json("digest_json", schema).alias("d"), "digest")
+    assert back.where(F.to_json("d") != F.to_json("digest")).count() == 0
+    keys = digests.select("client_id", "run_id").distinct().count()
+    assert keys == digests.count()
+    sample = digests.where(F.size("digest.cards") > 0).first()
+    cards = digest.channel_cards(spark, data_dir).where(
+        (F.col("client_id") == sample["client_id"]) & (F.col("period_start") == sample["period_start"])
+    )
+    assert len(sample["digest"]["cards"]) == cards.count()
+    bar = digest.summary_bar(spark, data_dir).where(
+        (F.col("client_id") == sample["client_id"]) & (F.col("period_start") == sample["period_start"])
+    ).collect()
+    if bar:
+        assert sample["digest"]["summary"]["total_spend"] == bar[0]["total_spend"]

@@ -32,3 +32,27 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, name):
     df = getattr(weather, name)(spark, data_dir)
     assert_same(df, data_dir, reference_sql(name))
+
+
+def test_approximate_location_counts_stay_within_five_percent(spark, data_dir):
+    approx = weather.approx_run_audit(spark, data_dir)
+    full = {
+        r["pipeline_run_id"]: r
+        for r in reports_all_runs(spark, data_dir).collect()
+    }
+    rows = approx.collect()
+    assert len(rows) == len(full)
+    for r in rows:
+        e = full[r["pipeline_run_id"]]
+        assert abs(r["locations_loaded"] - e["locations_loaded"]) <= 0.05 * e["locations_loaded"]
+        assert (r["total_rows"], r["risk_null_rate_pct"], r["days_covered"]) == (
+            e["total_rows"], e["risk_null_rate_pct"], e["days_covered"]
+        )
+    assert len(weather.run_audit(spark, data_dir).collect()) == 10
+
+
+def reports_all_runs(spark, data_dir):
+    from campaign_signals.operators import reports
+    from campaign_signals.sources.tables import read_table
+
+    return reports.run_audit(read_table(spark, data_dir, "daily_weather"), limit=None)
