@@ -37,9 +37,11 @@ class DigestTables:
 
     @staticmethod
     def under(folder: str) -> "DigestTables":
+        # Snapshots and events are partitioned by week, so a run reads only the
+        # weeks it touches (dynamic partition pruning on the period semi join).
         return DigestTables(
-            snapshots=TableSpec(f"{folder}/metric_snapshots", METRIC_SNAPSHOTS_SCHEMA),
-            anomaly_events=TableSpec(f"{folder}/anomaly_events", ANOMALY_EVENT_SCHEMA),
+            snapshots=TableSpec(f"{folder}/metric_snapshots", METRIC_SNAPSHOTS_SCHEMA, ("period_start",)),
+            anomaly_events=TableSpec(f"{folder}/anomaly_events", ANOMALY_EVENT_SCHEMA, ("period_start",)),
             run_log=TableSpec(f"{folder}/run_log", RUN_LOG_SCHEMA),
             digests=None,
         )
