@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campaign_signals.operators import fetch_stats, flatten, locations, quality, reports
 from campaign_signals.plans import loads
@@ -140,9 +141,13 @@ def parse_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def payload_violations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The first structural rule each successful payload breaks."""
-    landed = payloads.successful_payloads(read_table(spark, base_dir, "weather_payloads"))
-    return quality.payload_violations(payloads.with_daily_arrays(landed))
+    """The first structural rule each successful payload breaks.
+
+    Copies of a payload give identical violations, so the bodies are checked
+    where they are read and only the (small) violation rows are deduplicated.
+    """
+    landed = read_table(spark, base_dir, "weather_payloads").where(F.col("http_status") == 200)
+    return quality.payload_violations(payloads.with_daily_arrays(landed)).dropDuplicates(["payload_id"])
 
 
 def flatten_daily_weather(
