@@ -38,6 +38,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="cs-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
