@@ -85,3 +85,28 @@ def test_payload_stream_loads_each_payload_once(spark, small_dir, scratch):
     assert loaded.count() <= batch_rows.count()
     letters = spark.read.parquet(folders.dead_letter_dir)
     assert letters.count() >= 1
+
+
+def test_payload_stream_loads_what_the_batch_quarantine_loads(spark, small_dir, scratch):
+    from campaign_signals.plans import ingest
+    from campaign_signals.sinks import tables
+
+    wp = read_table(spark, small_dir, "weather_payloads")
+    locs = read_table(spark, small_dir, "locations")
+    folders = payload_ingest.StreamFolders(f"{scratch}/daily", f"{scratch}/dead", f"{scratch}/ckpt")
+    source = f"{scratch}/src"
+    land_in_halves(
+        wp, source, ["run_id"],
+        lambda: payload_ingest.run_payload_stream(spark, source, locs, folders, files_per_batch=3),
+    )
+    streamed = payload_ingest.read_loaded(spark, folders.daily_dir).drop("ingested_at")
+    batch_table = tables.daily_weather_table(f"{scratch}/batch_daily")
+    ingest.ingest_with_quarantine(
+        wp, locs, batch_table, ingest.dead_letter_table(f"{scratch}/batch_dead"),
+        clock=dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc),
+    )
+    batch = tables.read(spark, batch_table).drop("ingested_at")
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
+    stream_letters = {r["payload_id"]: r["rule"] for r in spark.read.parquet(folders.dead_letter_dir).collect()}
+    batch_letters = {r["payload_id"]: r["rule"] for r in tables.read(spark, ingest.dead_letter_table(f"{scratch}/batch_dead")).collect()}
+    assert stream_letters == batch_letters
