@@ -19,6 +19,7 @@ timeout or a connection error is retried.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import time
 import urllib.error
 import urllib.parse
@@ -142,8 +143,10 @@ def fetch_payloads(
         transport = transport_factory()
         for batch in batches:
             out = []
-            for record in batch[fields].to_dict("records"):
-                if "daily" in record and record["daily"] is not None:
+            for raw in batch[fields].to_dict("records"):
+                # pandas holds a missing number as NaN; transports see None.
+                record = {k: None if isinstance(v, float) and math.isnan(v) else v for k, v in raw.items()}
+                if record.get("daily") is not None:
                     record["daily"] = list(record["daily"])
                 requested = dt.datetime.now(dt.timezone.utc)
                 outcome = fetch_with_retry(record, transport, policy, sleep)

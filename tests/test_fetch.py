@@ -98,3 +98,22 @@ def test_request_plan_and_fetch_job(spark, scratch):
     failing = landed.withColumn("http_status", F.lit(503))
     with pytest.raises(fetch.AllLocationsFailed):
         fetch.ensure_some_fetched(failing)
+
+
+def test_missing_request_numbers_reach_the_transport_as_none(spark):
+    rows = [("A", 1.0, 2.0, None), ("B", 1.0, 2.0, 503)]
+    plan = spark.createDataFrame(rows, "location string, latitude double, longitude double, canned int")
+    seen = []
+
+    def factory():
+        def send(request, timeout_s):
+            if request["canned"] is None:
+                raise TimeoutError("made up for the test: no answer")
+            return fetch.Response(int(request["canned"]), None)
+
+        return send
+
+    out = fetch.fetch_payloads(plan, "run-x", factory, sleep=seen.append, concurrency=1).collect()
+    got = {r["location"]: (r["http_status"], r["attempts"], r["error"]) for r in out}
+    assert got["A"][0] is None and got["A"][1] == 3 and "timeout" in got["A"][2]
+    assert got["B"][:2] == (503, 3)
