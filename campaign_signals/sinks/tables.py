@@ -54,6 +54,11 @@ def materialize(df: DataFrame) -> DataFrame:
     rows written are the rows checked, even if an input changes or an executor
     is lost in between.
     """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        raise RuntimeError(
+            "no checkpoint folder: set spark.checkpoint.dir (or call setCheckpointDir) to a folder "
+            "every executor can reach before running jobs that write"
+        )
     return df.checkpoint(eager=True)
 
 
