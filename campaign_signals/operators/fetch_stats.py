@@ -54,3 +54,19 @@ def fetch_outcomes(payloads: DataFrame) -> DataFrame:
         ),
     )
     return per_run.withColumn("all_failed", F.col("locations_ok") == 0)
+
+
+def payload_landing_delays(payloads: DataFrame, late_after_minutes: int = 60) -> DataFrame:
+    """Per run: payloads, those landed more than ``late_after_minutes`` after
+    their request, and the longest delay in minutes.
+
+    A payload that lands late still loads, but reports built before it landed
+    were missing it; this is where to look when a run's figures moved later.
+    """
+    delay = (F.unix_micros("landed_at") - F.unix_micros("requested_at")) / F.lit(60_000_000.0)
+    return unique_payloads(payloads).groupBy("run_id").agg(
+        F.count(F.lit(1)).cast(T.LongType()).alias("payloads"),
+        F.count_if(delay > F.lit(float(late_after_minutes))).cast(T.LongType()).alias("landed_late"),
+        F.max(delay).alias("max_delay_minutes"),
+        F.min("requested_at").alias("first_requested_at"),
+    )

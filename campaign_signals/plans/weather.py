@@ -181,3 +181,8 @@ def incremental_fetch_plan(
     return loads.incremental_fetch_plan(
         read_table(spark, base_dir, "locations"), daily, _as_of(daily, as_of), past_days, forecast_days
     )
+
+
+def payload_landing_delays(spark: SparkSession, base_dir: str, late_after_minutes: int = 60) -> DataFrame:
+    """Per run, payloads landed late and the longest landing delay."""
+    return fetch_stats.payload_landing_delays(read_table(spark, base_dir, "weather_payloads"), late_after_minutes)

@@ -25,6 +25,7 @@ CASES = [
     "fetch_retry_stats",
     "fetch_outcomes",
     "location_name_conflicts",
+    "payload_landing_delays",
 ]
 
 
