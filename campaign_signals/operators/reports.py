@@ -515,3 +515,47 @@ __all__ = [
     "window_start",
 ]
 
+
+
+def forecast_skill(daily: DataFrame) -> DataFrame:
+    """How far ahead the stored forecasts can be trusted, by lead time.
+
+    Every run stores each day of its window, so a day is forecast by several
+    runs before it is observed. The final stored version of a place-day (the
+    current one) stands for what happened; each earlier version is a forecast
+    made ``lead_days`` before that day (its day minus the UTC date it was
+    loaded; a negative lead is a later revision of an observed day). Per lead
+    time: the number of forecasts, the mean absolute error of
+    the risk index and of the maximum temperature, and how often the risk
+    category matched. Both sides are keyed by (location, fetch_date), so a busy
+    place spreads over its days.
+    """
+    final = latest_daily_weather(daily).select(
+        "location",
+        "fetch_date",
+        F.col("campaign_risk_index").alias("_risk_final"),
+        F.col("max_temp_c").alias("_tmax_final"),
+        F.col("risk_category").alias("_cat_final"),
+        F.col("ingested_at").alias("_final_at"),
+        F.col("pipeline_run_id").alias("_final_run"),
+    )
+    rows = daily.where(F.col("location").isNotNull() & F.col("fetch_date").isNotNull())
+    pairs = rows.join(final, on=["location", "fetch_date"]).where(
+        (F.col("ingested_at") != F.col("_final_at")) | (F.col("pipeline_run_id") != F.col("_final_run"))
+    )
+    lead = F.datediff(F.col("fetch_date"), utc_date(F.col("ingested_at")))
+    both_scored = F.col("risk_category").isNotNull() & F.col("_cat_final").isNotNull()
+    return (
+        pairs.withColumn("lead_days", lead.cast(T.IntegerType()))
+        .groupBy("lead_days")
+        .agg(
+            F.count(F.lit(1)).cast(T.LongType()).alias("forecasts"),
+            F.avg(F.abs(_risk() - F.col("_risk_final"))).alias("mean_abs_risk_error"),
+            F.avg(F.abs(F.col("max_temp_c") - F.col("_tmax_final"))).alias("mean_abs_max_temp_error"),
+            (
+                F.count_if(both_scored & (F.col("risk_category") == F.col("_cat_final")))
+                / F.nullif(F.count_if(both_scored), F.lit(0))
+            ).alias("category_match_rate"),
+        )
+        .orderBy("lead_days")
+    )

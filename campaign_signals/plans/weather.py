@@ -186,3 +186,8 @@ def incremental_fetch_plan(
 def payload_landing_delays(spark: SparkSession, base_dir: str, late_after_minutes: int = 60) -> DataFrame:
     """Per run, payloads landed late and the longest landing delay."""
     return fetch_stats.payload_landing_delays(read_table(spark, base_dir, "weather_payloads"), late_after_minutes)
+
+
+def forecast_skill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast errors of risk and temperature by lead time against the final versions."""
+    return reports.forecast_skill(_daily(spark, base_dir))

@@ -26,6 +26,7 @@ CASES = [
     "fetch_outcomes",
     "location_name_conflicts",
     "payload_landing_delays",
+    "forecast_skill",
 ]
 
 
