@@ -1,9 +1,10 @@
 """Fetch forecast payloads for a table of requests, as a Spark job.
 
 Requests are spread over ``concurrency`` partitions; each partition opens one
-transport (one HTTP session) and fetches its requests in turn, with retries.
-The number of partitions is therefore the number of requests in flight, which
-is how a large location list is fetched without overrunning the service.
+transport (one HTTP session) and fetches its requests with retries, in turn or
+with a small thread pool. Partitions times threads is the number of requests
+in flight, which is how a large location list is fetched quickly without
+overrunning the service.
 
 Failures are returned as rows (status, attempts, error), never raised, so one
 location cannot fail a task. Task retries can repeat requests, so the result
@@ -25,6 +26,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -128,45 +130,57 @@ def fetch_payloads(
     policy: RetryPolicy = RetryPolicy(),
     sleep: Callable[[float], None] = time.sleep,
     concurrency: int = 8,
+    threads_per_task: int = 1,
 ) -> DataFrame:
     """One raw payload row per request, in the ``weather_payloads`` schema.
 
     ``transport_factory`` is called once per partition on the executors.
     Request rows may carry extra columns; they are passed to the transport.
+    Requests in flight are ``concurrency`` partitions times
+    ``threads_per_task`` threads; with more than one thread the transport
+    must be safe to share between threads.
     """
     keyed = requests.withColumn(
         "payload_id", F.xxhash64(F.lit(run_id), "location", "latitude", "longitude")
     ).withColumn("run_id", F.lit(run_id))
     fields = keyed.columns
 
+    def fetch_one(transport: Transport, raw: dict) -> dict:
+        # pandas holds a missing number as NaN; transports see None.
+        record = {k: None if isinstance(v, float) and math.isnan(v) else v for k, v in raw.items()}
+        if record.get("daily") is not None:
+            record["daily"] = list(record["daily"])
+        requested = dt.datetime.now(dt.timezone.utc)
+        outcome = fetch_with_retry(record, transport, policy, sleep)
+        return {
+            "payload_id": int(record["payload_id"]),
+            "run_id": record["run_id"],
+            "location": record["location"],
+            "requested_at": pd.Timestamp(requested),
+            "landed_at": pd.Timestamp(dt.datetime.now(dt.timezone.utc)),
+            "http_status": outcome.http_status,
+            "attempts": outcome.attempts,
+            "error": outcome.error,
+            "body": outcome.body,
+        }
+
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = transport_factory()
-        for batch in batches:
-            out = []
-            for raw in batch[fields].to_dict("records"):
-                # pandas holds a missing number as NaN; transports see None.
-                record = {k: None if isinstance(v, float) and math.isnan(v) else v for k, v in raw.items()}
-                if record.get("daily") is not None:
-                    record["daily"] = list(record["daily"])
-                requested = dt.datetime.now(dt.timezone.utc)
-                outcome = fetch_with_retry(record, transport, policy, sleep)
-                out.append(
-                    {
-                        "payload_id": int(record["payload_id"]),
-                        "run_id": record["run_id"],
-                        "location": record["location"],
-                        "requested_at": pd.Timestamp(requested),
-                        "landed_at": pd.Timestamp(dt.datetime.now(dt.timezone.utc)),
-                        "http_status": outcome.http_status,
-                        "attempts": outcome.attempts,
-                        "error": outcome.error,
-                        "body": outcome.body,
-                    }
-                )
-            frame = pd.DataFrame(out, columns=list(WEATHER_PAYLOADS_COLUMNS))
-            frame["http_status"] = frame["http_status"].astype("Int32")
-            frame["attempts"] = frame["attempts"].astype("Int32")
-            yield frame
+        pool = ThreadPoolExecutor(max_workers=threads_per_task) if threads_per_task > 1 else None
+        try:
+            for batch in batches:
+                records = batch[fields].to_dict("records")
+                if pool is None:
+                    out = [fetch_one(transport, r) for r in records]
+                else:
+                    out = list(pool.map(lambda r: fetch_one(transport, r), records))
+                frame = pd.DataFrame(out, columns=list(WEATHER_PAYLOADS_COLUMNS))
+                frame["http_status"] = frame["http_status"].astype("Int32")
+                frame["attempts"] = frame["attempts"].astype("Int32")
+                yield frame
+        finally:
+            if pool is not None:
+                pool.shutdown(wait=True)
 
     return keyed.repartition(concurrency).mapInPandas(fetch_partition, WEATHER_PAYLOADS_SCHEMA)
 

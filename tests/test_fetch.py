@@ -117,3 +117,18 @@ def test_missing_request_numbers_reach_the_transport_as_none(spark):
     got = {r["location"]: (r["http_status"], r["attempts"], r["error"]) for r in out}
     assert got["A"][0] is None and got["A"][1] == 3 and "timeout" in got["A"][2]
     assert got["B"][:2] == (503, 3)
+
+
+def test_threads_per_task_fetch_every_request_once(spark):
+    rows = [(f"P{i}", float(i), float(i), 200 if i % 3 else 404) for i in range(60)]
+    plan = spark.createDataFrame(rows, "location string, latitude double, longitude double, canned int")
+
+    def factory():
+        def send(request, timeout_s):
+            return fetch.Response(int(request["canned"]), "{}" if request["canned"] == 200 else None)
+
+        return send
+
+    out = fetch.fetch_payloads(plan, "run-t", factory, sleep=lambda s: None, concurrency=3, threads_per_task=4)
+    got = sorted((r["location"], r["http_status"], r["attempts"]) for r in out.collect())
+    assert got == sorted((f"P{i}", 200 if i % 3 else 404, 1) for i in range(60))
