@@ -142,8 +142,24 @@ def ingest_weather_run(
     absent = missing_columns(rows)
     if absent:
         raise ValueError(f"flattened rows lack required columns: {absent}")
-    row_problems = row_violations(rows).select(
-        "location", "rule", "field", F.lit(None).cast("string").alias("detail"), "violations"
+    # A bounded summary of out-of-range scores (their range), never a row list.
+    risk = F.col("campaign_risk_index")
+    out_of_range = (
+        rows.where((risk < 0) | (risk > 1))
+        .groupBy("pipeline_run_id", "location")
+        .agg(F.min(risk).alias("_lo"), F.max(risk).alias("_hi"))
+    )
+    row_problems = row_violations(rows).join(
+        out_of_range, on=["pipeline_run_id", "location"], how="left"
+    ).select(
+        "location",
+        "rule",
+        "field",
+        F.when(
+            F.col("rule") == "check_risk_bounds",
+            F.concat(F.lit("values from "), F.col("_lo").cast("string"), F.lit(" to "), F.col("_hi").cast("string")),
+        ).alias("detail"),
+        "violations",
     )
     violations = payload_problems.unionByName(row_problems)
     if rows.isEmpty():

@@ -196,3 +196,29 @@ def test_fetch_and_ingest_end_to_end(spark, small_dir, scratch):
     )
     assert result.status == "loaded"
     assert tables.read(spark, tables.daily_weather_table(f"{scratch}/daily")).count() == result.rows.count() > 0
+
+
+def test_out_of_range_risk_rejects_the_run_with_its_values(spark, scratch):
+    import json
+
+    from campaign_signals.schemas import LOCATIONS_SCHEMA
+
+    # Made up for the test: one day with a rain chance of 150%, which scores 1.25.
+    daily = {
+        "time": ["2026-05-20"],
+        "temperature_2m_max": [40.0],
+        "temperature_2m_min": [25.0],
+        "precipitation_sum": [0.0],
+        "precipitation_probability_max": [150],
+        "windspeed_10m_max": [60.0],
+        "weathercode": [61],
+    }
+    landed = [(7, "run-v9", "Mumbai", CLOCK, CLOCK, 200, 1, None, json.dumps({"daily": daily}))]
+    wp = spark.createDataFrame(landed, WEATHER_PAYLOADS_SCHEMA)
+    places = spark.createDataFrame([(1, "Mumbai", 19.0, 72.8, "India", "Asia/Kolkata", CLOCK)], LOCATIONS_SCHEMA)
+    spec = tables.daily_weather_table(f"{scratch}/daily")
+    result = ingest.ingest_weather_run(wp, places, spec, "run-v9", clock=CLOCK)
+    assert result.status == "rejected"
+    (row,) = result.violations.collect()
+    assert (row["rule"], row["violations"], row["detail"]) == ("check_risk_bounds", 1, "values from 1.25 to 1.25")
+    assert tables.read_or_empty(spark, spec).count() == 0
