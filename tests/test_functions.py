@@ -71,3 +71,27 @@ def test_risk_expressions_keep_nulls(spark):
     ).withColumn("cat", risk_category(F.col("risk"))).collect()
     assert [r["risk"] for r in full] == [0.292, None, None, 1.0]
     assert [r["cat"] for r in full] == ["LOW", None, None, "HIGH"]
+
+
+def test_name_folding_matches_python(spark):
+    import datetime as _dt
+
+    from campaign_signals.operators.locations import location_name_conflicts
+    from campaign_signals.schemas import LOCATIONS_SCHEMA
+
+    # Made-up place names with stray, doubled and non-space white space.
+    names = ["Pune City", "pune  city", " Pune City", "Pune City", "Delhi", "Delhi\t", "Agra", "AGRA", "Goa"]
+    added = _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc)
+    rows = [(i, n, 1.0, 2.0, "India", "Asia/Kolkata", added) for i, n in enumerate(names)]
+    got = {
+        r["location_id"]: (r["folded_name"], r["duplicates"], r["untidy"])
+        for r in location_name_conflicts(spark.createDataFrame(rows, LOCATIONS_SCHEMA)).collect()
+    }
+    folded = [" ".join(n.split()).lower() for n in names]
+    expected = {}
+    for i, n in enumerate(names):
+        dupes = folded.count(folded[i])
+        untidy = n != " ".join(n.split()) or any(c.isspace() and c != " " for c in n)
+        if dupes > 1 or untidy:
+            expected[i] = (folded[i], dupes, untidy)
+    assert got == expected
