@@ -80,7 +80,7 @@ def test_name_folding_matches_python(spark):
     from campaign_signals.schemas import LOCATIONS_SCHEMA
 
     # Made-up place names with stray, doubled and non-space white space.
-    names = ["Pune City", "pune  city", " Pune City", "Pune City", "Delhi", "Delhi\t", "Agra", "AGRA", "Goa"]
+    names = ["Pune City", "pune  city", " Pune City", "Pune\u00a0City", "Delhi", "Delhi\t", "Agra", "AGRA", "Goa"]
     added = _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc)
     rows = [(i, n, 1.0, 2.0, "India", "Asia/Kolkata", added) for i, n in enumerate(names)]
     got = {
