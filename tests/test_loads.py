@@ -222,3 +222,36 @@ def test_out_of_range_risk_rejects_the_run_with_its_values(spark, scratch):
     (row,) = result.violations.collect()
     assert (row["rule"], row["violations"], row["detail"]) == ("check_risk_bounds", 1, "values from 1.25 to 1.25")
     assert tables.read_or_empty(spark, spec).count() == 0
+
+
+def test_incremental_plan_lists_only_missing_window_dates(spark):
+    from campaign_signals.schemas import DAILY_WEATHER_SCHEMA, LOCATIONS_SCHEMA
+
+    as_of = dt.date(2025, 6, 29)
+    window = [as_of + dt.timedelta(days=k) for k in range(-7, 7)]
+    added = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up places: A has nothing stored, B has the whole window, C lacks its
+    # last three days, D is configured twice, E has no coordinates.
+    places = [
+        (1, "A", 1.0, 1.0, "India", "Asia/Kolkata", added),
+        (2, "B", 2.0, 2.0, "India", "Asia/Kolkata", added),
+        (3, "C", 3.0, 3.0, "India", "Asia/Kolkata", added),
+        (4, "D", 4.0, 4.0, "India", "Asia/Kolkata", added),
+        (5, "D", 4.5, 4.5, "India", "Asia/Kolkata", added),
+        (6, "E", None, 6.0, "India", "Asia/Kolkata", added),
+    ]
+
+    def row(place, day):
+        return (day, place, "India", 0.0, 0.0, 30.0, 35.0, 25.0, 10.0, 0.0, 10.0, 5.0, 1.0, 0.3, "LOW", "r1", CLOCK)
+
+    stored = [row("B", d) for d in window] + [row("C", d) for d in window[:-3]] + [row("b", d) for d in window]
+    plan = loads.incremental_fetch_plan(
+        spark.createDataFrame(places, LOCATIONS_SCHEMA), spark.createDataFrame(stored, DAILY_WEATHER_SCHEMA), as_of
+    )
+    got = sorted((r["location"], r["latitude"], r["start_date"], r["end_date"], r["missing_days"]) for r in plan.collect())
+    assert got == [
+        ("A", 1.0, window[0], window[-1], 14),
+        ("C", 3.0, window[-3], window[-1], 3),
+        ("D", 4.0, window[0], window[-1], 14),
+        ("D", 4.5, window[0], window[-1], 14),
+    ]
