@@ -148,3 +148,12 @@ def test_overlapping_runs_double_and_latest_version_restores(spark):
     assert [r["total_rainfall_mm"] for r in doubled] == [52.8, 14.4]
     restored = reports.weekly_risk_summary(reports.latest_daily_weather(twice), AS_OF).collect()
     assert [tuple(r) for r in restored] == [tuple(r) for r in first]
+
+
+def test_date_gaps_list_each_missing_day(spark):
+    d0 = dt.date(2026, 5, 1)
+    specs = [(d0, 0.2, 30.0, "r1"), (d0 + dt.timedelta(days=1), 0.2, 30.0, "r1"), (d0 + dt.timedelta(days=4), 0.2, 30.0, "r2")]
+    rows = _rows(spark, specs)
+    lone = rows.limit(1).replace("P", "Q", subset=["location"])
+    gaps = sorted((r["location"], r["missing_date"]) for r in reports.weather_date_gaps(rows.union(lone)).collect())
+    assert gaps == [("P", d0 + dt.timedelta(days=2)), ("P", d0 + dt.timedelta(days=3))]
