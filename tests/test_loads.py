@@ -168,6 +168,9 @@ def test_ensure_table_creates_once_and_combines(spark, small_dir, scratch):
     spec = tables.daily_weather_table(f"{scratch}/daily")
     name = catalog.ensure_table(spark, "cs_test", "daily_weather", spec, catalog.DAILY_WEATHER_COMMENT)
     assert spark.table(name).count() == 0
+    described = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    assert described.get("Comment") == catalog.DAILY_WEATHER_COMMENT
+    assert "# Partition Information" in described
     runs = latest_runs(daily, 2)
     both = tables.combine_batches(*[daily.where(F.col("pipeline_run_id") == r) for r in runs])
     tables.append(both, spec)
