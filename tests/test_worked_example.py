@@ -157,3 +157,18 @@ def test_date_gaps_list_each_missing_day(spark):
     lone = rows.limit(1).replace("P", "Q", subset=["location"])
     gaps = sorted((r["location"], r["missing_date"]) for r in reports.weather_date_gaps(rows.union(lone)).collect())
     assert gaps == [("P", d0 + dt.timedelta(days=2)), ("P", d0 + dt.timedelta(days=3))]
+
+
+def test_scan_window_modes(spark):
+    # 2026-05-27 is a Wednesday, so this week starts on Sunday 2026-05-24.
+    days = [AS_OF + dt.timedelta(days=k) for k in (-31, -30, -15, -14, -4, -3, 0, 5)]
+    rows = _rows(spark, [(d, 0.2, 30.0, "r") for d in days])
+    kept = {
+        mode: sorted(r["fetch_date"] for r in reports.scan_window(rows, AS_OF, mode).collect())
+        for mode in ("last_30_days", "last_14_days", "this_week")
+    }
+    assert kept["last_30_days"] == days[1:]
+    assert kept["last_14_days"] == days[3:]
+    assert kept["this_week"] == days[5:]
+    with pytest.raises(ValueError):
+        reports.scan_window(rows, AS_OF, "last_year")
