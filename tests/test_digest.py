@@ -95,3 +95,16 @@ def test_client_digest_round_trips_and_matches_panels(spark, data_dir):
     ).collect()
     if bar:
         assert sample["digest"]["summary"]["total_spend"] == bar[0]["total_spend"]
+
+
+def test_recent_runs_break_ties_by_greater_run_id(spark):
+    from campaign_signals.schemas import RUN_LOG_SCHEMA
+
+    t = dt.datetime(2025, 6, 1, 2, 30, tzinfo=dt.timezone.utc)
+    rows = [
+        (run, start, None, [], [], 0, 0, "incomplete", [])
+        for run, start in [("a", t), ("b", t), ("c", t - dt.timedelta(days=1)), ("d", t - dt.timedelta(days=2))]
+    ]
+    log = spark.createDataFrame(rows, RUN_LOG_SCHEMA)
+    assert [r["run_id"] for r in D.recent_runs(log).collect()] == ["b", "a", "c"]
+    assert [r["run_id"] for r in D.recent_runs(log, n=1).collect()] == ["b"]
