@@ -371,7 +371,8 @@ def mean_risk_per_location(daily: DataFrame) -> DataFrame:
     agg = daily.groupBy("pipeline_run_id", "location").agg(F.avg(_risk()).alias("_mean"))
     mean = F.col("_mean")
     # Written as Python's "%.3f" writes the double mean: from its exact binary value.
-    label = F.coalesce(F.format_string("%.3f", python_round(mean, 3)), F.lit("N/A"))
+    # format_string turns a null into the text "nul", so test for null first.
+    label = F.when(mean.isNotNull(), F.format_string("%.3f", python_round(mean, 3))).otherwise(F.lit("N/A"))
     return agg.select(
         "pipeline_run_id", "location", mean.alias("mean_risk"), label.alias("risk_label")
     )

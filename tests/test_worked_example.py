@@ -172,3 +172,13 @@ def test_scan_window_modes(spark):
     assert kept["this_week"] == days[5:]
     with pytest.raises(ValueError):
         reports.scan_window(rows, AS_OF, "last_year")
+
+
+def test_mean_risk_labels(spark):
+    specs = [(AS_OF, 0.4, 30.0, "r1"), (AS_OF, 0.5, 30.0, "r1"), (AS_OF, None, 30.0, "r2")]
+    got = {r["pipeline_run_id"]: (r["mean_risk"], r["risk_label"]) for r in reports.mean_risk_per_location(_rows(spark, specs)).collect()}
+    assert got == {"r1": (0.45, "0.450"), "r2": (None, "N/A")}
+    totals = {
+        (r["pipeline_run_id"], r["is_total"]): r["rows"] for r in reports.rows_per_location(_rows(spark, specs)).collect()
+    }
+    assert totals == {("r1", False): 2, ("r1", True): 2, ("r2", False): 1, ("r2", True): 1}
