@@ -12,6 +12,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from campaign_signals.operators import flatten, quality, reports
 from campaign_signals.schemas import DAILY_WEATHER_SCHEMA, LOCATIONS_SCHEMA, WEATHER_PAYLOADS_SCHEMA
@@ -182,3 +183,17 @@ def test_mean_risk_labels(spark):
         (r["pipeline_run_id"], r["is_total"]): r["rows"] for r in reports.rows_per_location(_rows(spark, specs)).collect()
     }
     assert totals == {("r1", False): 2, ("r1", True): 2, ("r2", False): 1, ("r2", True): 1}
+
+
+def test_all_null_groups(spark):
+    specs = [(AS_OF, None, None, "r"), (AS_OF, None, None, "r")]
+    rows = _rows(spark, specs).withColumn("location", F.lit(None).cast("string"))
+    (week,) = reports.weekly_risk_summary(rows, AS_OF).collect()
+    assert (week["location"], week["avg_risk_score"], week["high_risk_days"], week["low_risk_days"]) == (None, None, 0, 0)
+    (heat,) = reports.heat_stress(rows, AS_OF).collect()
+    assert (heat["total_days"], heat["heat_stress_days"], heat["heat_stress_pct"], heat["peak_temp_c"]) == (2, 0, 0.0, None)
+    assert heat["campaign_mix_signal"] == "LOW — outdoor conditions acceptable"
+    (audit,) = reports.run_audit(rows).collect()
+    assert (audit["locations_loaded"], audit["location_coverage"], audit["risk_null_rate_pct"]) == (
+        0, "WARNING — only 0/5 locations", 100.0
+    )
