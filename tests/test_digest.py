@@ -108,3 +108,32 @@ def test_recent_runs_break_ties_by_greater_run_id(spark):
     log = spark.createDataFrame(rows, RUN_LOG_SCHEMA)
     assert [r["run_id"] for r in D.recent_runs(log).collect()] == ["b", "a", "c"]
     assert [r["run_id"] for r in D.recent_runs(log, n=1).collect()] == ["b"]
+
+
+def test_normalize_hand_built_channel_rows(spark):
+    from campaign_signals.schemas import CHANNEL_ROWS_SCHEMA
+
+    fetched = dt.datetime(2025, 6, 8, 2, 30, tzinfo=dt.timezone.utc)  # run date 2025-06-08
+
+    def day(k):
+        return dt.date(2025, 6, 8) - dt.timedelta(days=k)
+
+    rows = [
+        (1, "r", "c", "meta", "spend", day(1), 100.0, fetched),
+        (2, "r", "c", "meta", "spend", day(2), -20.0, fetched),  # a refund counts as given
+        (3, "r", "c", "meta", "purchases", day(1), 0.0, fetched),
+        (4, "r", "c", "ga4", "sessions", day(1), 0.0, fetched),
+        (5, "r", "c", "ga4", "bounced_sessions", day(1), 0.0, fetched),
+        (6, "r", "c", "hubspot", "open_deal_amount", day(3), 500.0, fetched),
+        (7, "r", "c", "hubspot", "open_deal_amount", day(2), None, fetched),
+        (8, "r", "c", "hubspot", "new_leads", day(8), 9.0, fetched),  # outside the seven days
+        (8, "r", "c", "hubspot", "new_leads", day(8), 9.0, fetched),  # a landed copy
+    ]
+    got = {
+        (r["channel"], r["metric"]): r["value"]
+        for r in D.normalize_channel_metrics(spark.createDataFrame(rows, CHANNEL_ROWS_SCHEMA)).collect()
+    }
+    assert got[("meta", "spend")] == 80.0
+    assert got[("meta", "conversions")] == 0.0 and got[("meta", "cpa")] is None
+    assert got[("ga4", "bounce_rate")] is None and got[("ga4", "goal_completions")] is None
+    assert got[("hubspot", "pipeline_value")] == 500.0 and got[("hubspot", "leads")] is None
