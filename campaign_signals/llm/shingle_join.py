@@ -2,10 +2,10 @@
 
 Two sets that are similar enough must share a shingle among the first few of
 each, in any order that is the same for all documents. The join uses several
-such orders. All put shingles with a rare word first, so common passages seldom
-count, and differ in how they break ties. The first order brings candidates
-together, and a pair is verified only if it shares a first shingle in every
-other order too.
+such orders. The one that puts shingles with a rare word first brings candidates
+together, as common passages seldom count in it. By hash upward and by hash
+downward, a similar pair must then share most of its first shingles, not just
+one. Only pairs that pass every order are verified on their whole sets.
 
 Documents with equal sets are one document to the join. Links are found in two
 steps: first each candidate is held against one document per shingle, which
@@ -28,15 +28,14 @@ from campaign_signals.llm.documents import staged
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
-RATING_BITS = 16
-FURTHER_ORDERS = 2
+RATING_BITS = 18
 MEMBER_BITS = 24
 
 
 def word_ratings(docs: DataFrame, fold_case: bool = False) -> np.ndarray:
     """How common words are: the binary logarithm of their count, by the hash's low bits.
 
-    All texts are counted. The table has 65,536 entries whatever the corpus.
+    All texts are counted. The table has 262,144 entries whatever the corpus.
     """
     entries = 1 << RATING_BITS
 
@@ -73,13 +72,26 @@ class ShingleSets:
     def members(self, i: int) -> np.ndarray:
         return self.hashes[self.ends[i] - self.counts[i] : self.ends[i]]
 
-    def first(self, order: int) -> list[np.ndarray]:
-        """Each text's first shingles: rare words first, ties by a hash of the order's own."""
-        tie = shingles.mixed(self.hashes + np.uint64(order)) >> np.uint64(8)
-        sort = np.lexsort(((self.rating.astype(np.uint64) << np.uint64(56)) | tie, self.text))
+    def rarest(self) -> list[np.ndarray]:
+        """Each text's first shingles when those with a rare word come first."""
+        key = (self.rating.astype(np.uint64) << np.uint64(56)) | (self.hashes >> np.uint64(8))
+        sort = np.lexsort((key, self.text))
         ranked, starts = self.hashes[sort], self.ends - self.counts
         return [ranked[s : s + n] for s, n in zip(starts, self.n_first, strict=True)]
 
+    def outermost(self) -> list[bytes]:
+        """Each text's first shingles by hash upward, then by hash downward.
+
+        Two bytes a shingle are enough: a chance match only lets a pair through
+        to the full comparison.
+        """
+        low, starts = self.hashes.astype(np.uint16), self.ends - self.counts
+        lengths = np.minimum(self.counts, self.n_first + self.n_first // 2)
+        return [
+            low[s : s + n].tobytes() + low[e - n : e][::-1].tobytes()
+            for s, e, n in zip(starts, self.ends, lengths, strict=True)
+        ]
+
     def digests(self) -> tuple[np.ndarray, np.ndarray]:
         """Two sums over each set that tell different sets apart."""
         sums = []
@@ -118,32 +130,35 @@ def near_duplicates(
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, sets in _sets(batch, *options, shared.value):
-                first = sets.first(0)
+                first = sets.rarest()
                 ends = np.cumsum([0, *map(len, first)])
                 values = pa.array(np.concatenate([*first, np.zeros(0, np.uint64)]).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids, pa.array(sets.counts), *map(pa.array, sets.digests()),
                         pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()), values),
+                        pa.array(sets.outermost(), type=pa.binary()),
                     ],
-                    names=["doc_id", "n_shingles", "digest_a", "digest_b", "first"],
+                    names=["doc_id", "n_shingles", "digest_a", "digest_b", "first", "outer"],
                 )
 
     described = staged(
         docs.mapInArrow(
-            describe, "doc_id bigint, n_shingles bigint, digest_a bigint, digest_b bigint, first array<bigint>"
+            describe,
+            "doc_id bigint, n_shingles bigint, digest_a bigint, digest_b bigint, first array<bigint>, outer binary",
         ),
         "shingle-sets",
     )
     same = ["digest_a", "digest_b"]
     filled = described.where("n_shingles > 0")
-    classes = filled.groupBy(*same).agg(F.min("doc_id").alias("model"), F.first("first").alias("first"))
-    postings = classes.where("model is not null").select("model", F.explode("first").alias("shingle"))
+    classes = staged(filled.groupBy(*same).agg(F.min("doc_id").alias("model")), "equal-sets")
+    chosen = filled.join(classes.select(*same, F.col("model").alias("doc_id")), [*same, "doc_id"], "left_semi")
+    postings = chosen.select(F.col("doc_id").alias("model"), F.explode("first").alias("shingle"))
     common = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("model").alias("pivot")).where("n > 1")
     postings = staged(postings.join(common.select("shingle", "pivot"), "shingle"), "postings")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        return _similar(docs, pairs, options, shared)
+        return _similar(docs, _alike_in_every_order(pairs, described, least_percent), options, shared)
 
     tried = staged(postings.select(F.col("pivot").alias("a"), F.col("model").alias("b")).where("a < b").distinct(), "pairs")
     links = staged(verified(tried), "links")
@@ -170,17 +185,53 @@ def near_duplicates(
     ).select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def _joined(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the values of both documents, from (id, value)."""
+    of_a, of_b = (values.select(F.col("id").alias(f"id_{x}"), F.col("value").alias(f"value_{x}")) for x in "ab")
+    return pairs.join(of_b, F.col("b") == F.col("id_b")).join(of_a, F.col("a") == F.col("id_a"))
+
+
+def _alike_in_every_order(pairs: DataFrame, described: DataFrame, least_percent: int) -> DataFrame:
+    """The pairs that can still be similar by their first shingles upward and downward.
+
+    With the overlap that similar sets of these sizes need, at most ``spare_x``
+    shingles of x are not in y. So among the first k of x, all but that many are
+    in y, and there they lie among the first k + ``spare_y``.
+    """
+
+    @F.pandas_udf("boolean")
+    def possible(size_a, size_b, outer_a, outer_b):
+        import pandas as pd
+
+        def passes(m: int, n: int, x: bytes, y: bytes) -> bool:
+            overlap = -(-least_percent * (m + n) // (100 + least_percent))
+            spare_x, spare_y = m - overlap, n - overlap
+            if spare_x < 0 or spare_y < 0:
+                return False
+            x, y = (np.frombuffer(v, dtype=np.uint16).reshape(2, -1) for v in (x, y))
+            k = min(x.shape[1], y.shape[1] - spare_y)
+            return k <= spare_x or all(
+                np.isin(x[i, :k], y[i, : k + spare_y]).sum() >= k - spare_x for i in range(2)
+            )
+
+        return pd.Series([passes(*row) for row in zip(size_a, size_b, outer_a, outer_b, strict=True)], dtype=bool)
+
+    values = described.select(F.col("doc_id").alias("id"), F.struct("n_shingles", "outer").alias("value"))
+    columns = [F.col(f"value_{x}.{name}") for name in ("n_shingles", "outer") for x in "ab"]
+    return staged(_joined(pairs, values).where(possible(*columns)).select("a", "b").distinct(), "candidates")
+
+
 def _similar(docs: DataFrame, pairs: DataFrame, options: tuple[int, int, bool], ratings) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough.
+    """The pairs (a, b) whose whole shingle sets are similar enough.
 
     Only documents that occur in a pair are read into sets again. They are
     picked by a bitmap of fixed size; what it lets through besides is dropped
     by the joins.
     """
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     bit = F.pmod(F.xxhash64("id"), F.lit(1 << MEMBER_BITS))
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().select(bit.alias("bit"))
-    pages = ids.groupBy(F.bitmap_bucket_number("bit").alias("page")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
+    pages = ids.groupBy(F.bitmap_bucket_number(bit).alias("page")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
     )
     bitmap = {row["page"]: bytes(row["bits"]) for row in pages.collect()}
     wanted = docs.sparkSession.sparkContext.broadcast(bitmap)
@@ -196,44 +247,24 @@ def _similar(docs: DataFrame, pairs: DataFrame, options: tuple[int, int, bool],
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, sets in _sets(batch, size, least_percent, fold_case, ratings.value):
-                others = [sets.first(i + 1) for i in range(FURTHER_ORDERS)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        ids,
-                        pa.array([sets.members(i).tobytes() for i in range(len(ids))], type=pa.binary()),
-                        *[pa.array([np.sort(x).tobytes() for x in other], type=pa.binary()) for other in others],
-                    ],
-                    names=["id", "members", *[f"first{i}" for i in range(FURTHER_ORDERS)]],
-                )
+                members = pa.array([sets.members(i).tobytes() for i in range(len(ids))], type=pa.binary())
+                yield pa.RecordBatch.from_arrays([ids, members], names=["id", "value"])
 
     @F.pandas_udf("boolean")
     def similar(left, right):
         import pandas as pd
 
-        verdicts = []
-        for x, y in zip(left.to_dict("records"), right.to_dict("records"), strict=True):
-            x, y = ({k: np.frombuffer(v, dtype=np.uint64) for k, v in side.items()} for side in (x, y))
-            verdicts.append(
-                all(_overlap(x[f"first{i}"], y[f"first{i}"]) for i in range(FURTHER_ORDERS))
-                and 100 * (both := _overlap(x["members"], y["members"]))
-                >= least_percent * (len(x["members"]) + len(y["members"]) - both)
-            )
-        return pd.Series(verdicts, dtype=bool)
+        def passes(x: np.ndarray, y: np.ndarray) -> bool:
+            both = _overlap(x, y)
+            return 100 * both >= least_percent * (len(x) + len(y) - both)
+
+        sets = ([np.frombuffer(v, dtype=np.uint64) for v in side] for side in (left, right))
+        return pd.Series([passes(x, y) for x, y in zip(*sets, strict=True)], dtype=bool)
 
     own_bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << MEMBER_BITS))
-    firsts = ", ".join(f"first{i} binary" for i in range(FURTHER_ORDERS))
-    sets = (
-        docs.where(listed(F.bitmap_bucket_number(own_bit), F.bitmap_bit_position(own_bit)))
-        .mapInArrow(gather, f"id bigint, members binary, {firsts}")
-    )
-    sides = [sets.select(F.col("id").alias(f"{x}_id"), F.struct("members", *[f"first{i}" for i in range(FURTHER_ORDERS)]).alias(f"{x}_set")) for x in "ab"]
-    return (
-        pairs.join(sides[1], F.col("b") == F.col("b_id"))
-        .join(sides[0], F.col("a") == F.col("a_id"))
-        .where(similar("a_set", "b_set"))
-        .select("a", "b")
-        .distinct()
-    )
+    picked = docs.where(listed(F.bitmap_bucket_number(own_bit), F.bitmap_bit_position(own_bit)))
+    sets = picked.mapInArrow(gather, "id bigint, value binary").join(ids, "id", "left_semi")
+    return _joined(pairs, staged(sets, "candidate-sets")).where(similar("value_a", "value_b")).select("a", "b").distinct()
 
 
 _NO_BITS = bytes(4096)
