@@ -30,6 +30,10 @@ NOTICES = (
 )
 
 
+# No line of a text without any of these can fail, so most texts are searched only once.
+SUSPECT = rf"{SYMBOLS}|{SHOUTS}|[|»›·•]|{NOTICES}"
+
+
 def failing(line: Column) -> Column:
     """Whether a line breaks a rule. Blank lines pass."""
     n_words = F.size(F.split(F.btrim(line, F.lit(native_text.BLANKS)), native_text.BETWEEN_WORDS))
@@ -44,27 +48,34 @@ def failing(line: Column) -> Column:
 def repeated_words(words: Column) -> Column:
     """Number of words inside a three-word window that occurs more than once.
 
-    One array of numbers per text is sorted. The high bits of each number hold
-    a window's hash and the low bits its place, so repeats end up side by side.
+    One array of hashes per text tells whether any window repeats. If so, it is
+    sorted with each window's place in the low bits, so repeats end up side by side.
     """
     right, left = (lambda x, bits, way=way: F.call_function(way, x, bits) for way in ("shiftright", "shiftleft"))
 
-    def windows(text: Column) -> Column:
-        hashed = lambda i: F.xxhash64(*[F.get(text["words"], i + k) for k in range(3)])
-        placed = lambda i: left(right(hashed(i), text["bits"]), text["bits"]).bitwiseOR(i.cast("long"))
-        places = F.sequence(F.lit(0), F.greatest(F.size(text["words"]) - 3, F.lit(0)))
-        return F.struct(F.sort_array(F.transform(places, placed)).alias("sorted"), text["bits"].alias("bits"))
+    def hashed(found: Column) -> Column:
+        places = F.sequence(F.lit(0), F.greatest(F.size(found) - 3, F.lit(0)))
+        hashes = F.transform(places, lambda i: F.xxhash64(*[F.get(found, i + k) for k in range(3)]))
+        return F.struct(hashes.alias("hashes"), F.length(F.bin(F.size(found))).alias("bits"))
+
+    def placed(found: Column) -> Column:
+        bits = found["bits"]
+        numbers = F.transform(found["hashes"], lambda x, i: left(right(x, bits), bits).bitwiseOR(i.cast("long")))
+        return F.struct(F.sort_array(numbers).alias("sorted"), bits.alias("bits"))
 
     def covered(found: Column) -> Column:
         hash_at = lambda i: right(F.get(found["sorted"], i), found["bits"])
         same = lambda x, i: F.coalesce(right(x, found["bits"]) == hash_at(i), F.lit(False))
         repeats = F.filter(found["sorted"], lambda x, i: same(x, i + 1) | same(x, i - 1))
         place = lambda x: x.bitwiseAND(left(F.lit(1).cast("long"), found["bits"]) - 1)
-        spans = F.transform(repeats, lambda x: F.transform(F.array(*map(F.lit, range(3))), lambda k: place(x) + k))
+        spans = F.transform(repeats, lambda x: F.array(*[place(x) + k for k in range(3)]))
         return F.size(F.array_distinct(F.flatten(spans)))
 
-    text = F.struct(words.alias("words"), F.length(F.bin(F.size(words))).alias("bits"))
-    return native_text.bound(native_text.bound(text, windows), covered)
+    def counted(found: Column) -> Column:
+        repeats = F.size(F.array_distinct(found["hashes"])) < F.size(found["hashes"])
+        return F.when(repeats, native_text.bound(placed(found), covered)).otherwise(0)
+
+    return native_text.bound(native_text.bound(words, hashed), counted)
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -95,7 +106,8 @@ def measured(docs: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
     )
-    clean = F.array_join(F.filter(F.split("doc.text", "\n"), lambda x: ~failing(x)), "\n")
+    passing = F.array_join(F.filter(F.split("doc.text", "\n"), lambda x: ~failing(x)), "\n")
+    clean = F.when(F.col("doc.text").rlike(SUSPECT), passing).otherwise(F.col("doc.text"))
     judged = rows.select(
         "doc", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", clean.alias("clean_text")
     ).withColumn(
@@ -111,8 +123,6 @@ def measured(docs: DataFrame) -> DataFrame:
 
 def cleaned_documents(docs: DataFrame) -> DataFrame:
     """The documents kept, with their columns, and only the lines that pass."""
-    return (
-        measured(docs)
-        .where("kept")
-        .select(*[F.col("clean_text").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
-    )
+    columns = [F.col("clean_text").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]
+    # A filter would be moved below the measures and compute them twice.
+    return measured(docs).select(F.inline(F.when(F.col("kept"), F.array(F.struct(*columns)))))
