@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 # Exact decimal form of a stored measure: its shortest decimal representation,
 # kept to six places, which covers every value the pipeline writes.
-MEASURE_DECIMAL = T.DecimalType(18, 6)
+MEASURE_DECIMAL = T.DecimalType(26, 6)
 WIDE_DECIMAL = T.DecimalType(38, 6)
 
 # 2**27 + 1: Veltkamp's splitting constant for IEEE doubles.
@@ -79,6 +79,24 @@ def div_round_half_away(num: Column, den: Column, places: int) -> Column:
     return F.when(d > 0, signed.cast(T.DoubleType()) / F.lit(float(10**places)))
 
 
+def quotient_order(num: Column, den: Column) -> Column:
+    """A key that sorts and compares as ``num / den`` does, exactly; null for a zero ``den``.
+
+    A decimal quotient would be rounded and make close means equal. Long
+    division gives the whole part and 30 decimals, enough to tell apart the
+    means of any two groups of up to 10**12 rows.
+    """
+    million, digits = F.lit(Decimal(10**6)), F.lit(Decimal(10**15))
+    d = (den.cast(T.DecimalType(14, 0)) * million).cast(T.DecimalType(20, 0))
+    rest = (num * million).cast(T.DecimalType(38, 0))
+    parts = []
+    for _ in range(3):
+        after = F.pmod(rest, d).cast(T.DecimalType(20, 0))
+        parts.append(((rest - after) / d).cast(T.DecimalType(38, 0)))
+        rest = (after * digits).cast(T.DecimalType(38, 0))
+    return F.when(den > 0, F.struct(*[p.alias(f"part{i}") for i, p in enumerate(parts)]))
+
+
 def round_half_away(x: Column, places: int) -> Column:
     """Round an exact decimal (e.g. an exact sum) half away from zero, as a double."""
     return F.round(x.cast(WIDE_DECIMAL), places).cast(T.DoubleType())

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campaign_signals.operators.digest import (
+    THRESHOLD_DECIMAL,
     VALUE_DECIMAL,
     latest_metric_snapshot,
     with_thresholds,
@@ -55,10 +56,10 @@ def baseline_28day_anomalies(snapshots: DataFrame, thresholds: DataFrame, weeks:
         F.col("baseline_weeks") == weeks
     )
     scored = with_thresholds(joined, thresholds)
-    n = F.col("baseline_weeks").cast(VALUE_DECIMAL)
+    n = F.col("baseline_weeks").cast(T.DecimalType(4, 0))
     value = _exact(F.col("value"))
     total = F.col("_sum")
-    departs = F.abs(value * n - total) >= _exact(F.col("threshold")) * F.abs(total)
+    departs = F.abs(value * n - total) >= F.col("threshold").try_cast(THRESHOLD_DECIMAL) * F.abs(total.cast(VALUE_DECIMAL))
     baseline = (total / n).cast(T.DoubleType())
     flagged = scored.where(F.col("value").isNotNull() & (total != 0) & departs)
     return flagged.select(
@@ -81,15 +82,13 @@ def fit_anomaly_thresholds(
     thresholds: DataFrame,
     min_weeks: int = BASELINE_WEEKS,
     z: float = 2.0,
-    floor: float = 0.10,
-    cap: float = 1.00,
 ) -> DataFrame:
     """Proposed threshold per client and metric from its normal weekly variation.
 
     Uses fresh week-over-week changes (both weeks fetched, prior not zero),
     pooled over the client's channels. With at least ``min_weeks`` changes the
-    proposal is ``z`` standard deviations of the change, kept within
-    [``floor``, ``cap``]; ``current_threshold`` is the one in force today.
+    proposal is ``z`` standard deviations of the change; ``current_threshold``
+    is the one in force today.
     """
     deltas = wow_delta(snapshots).where(F.col("delta_pct").isNotNull() & ~F.col("is_stale"))
     stats = deltas.groupBy("client_id", "metric").agg(
@@ -98,8 +97,7 @@ def fit_anomaly_thresholds(
         F.stddev_pop("delta_pct").alias("change_stddev"),
     )
     enough = stats.where(F.col("weeks_observed") >= min_weeks)
-    proposed = F.least(F.greatest(F.col("change_stddev") * F.lit(z), F.lit(floor)), F.lit(cap))
-    fitted = enough.withColumn("fitted_threshold", proposed)
+    fitted = enough.withColumn("fitted_threshold", F.col("change_stddev") * F.lit(z))
     return with_thresholds(fitted, thresholds).select(
         "client_id",
         "metric",

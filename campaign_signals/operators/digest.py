@@ -24,7 +24,9 @@ from campaign_signals.functions.dates import to_utc_instant, ts_lit, utc_date
 from campaign_signals.schemas import METRIC_SNAPSHOT_COLUMNS
 
 # Exact decimal form of a channel value (ad spend in micros can be large).
-VALUE_DECIMAL = T.DecimalType(30, 6)
+VALUE_DECIMAL = T.DecimalType(27, 12)
+# A threshold's digits, few enough that its product with a value is exact too.
+THRESHOLD_DECIMAL = T.DecimalType(10, 8)
 
 # Headline metrics of each channel card, in card order.
 CARD_METRICS = {
@@ -197,14 +199,12 @@ def with_thresholds(rows: DataFrame, thresholds: DataFrame, default: float = DEF
     """Attach the threshold in force per client and metric.
 
     A client's own row for the metric applies, else the default row (null
-    client) for the metric, else ``default``. The thresholds table is fixed
-    configuration that does not grow with the data, so it is broadcast.
+    client) for the metric, else ``default``. Overrides grow with the clients,
+    so Spark chooses the join by their size.
     """
     current = current_thresholds(thresholds)
-    own = F.broadcast(current.where(F.col("client_id").isNotNull()).withColumnRenamed("threshold", "_own"))
-    fallback = F.broadcast(
-        current.where(F.col("client_id").isNull()).select("metric", F.col("threshold").alias("_default"))
-    )
+    own = current.where(F.col("client_id").isNotNull()).withColumnRenamed("threshold", "_own")
+    fallback = current.where(F.col("client_id").isNull()).select("metric", F.col("threshold").alias("_default"))
     return (
         rows.join(own, on=["client_id", "metric"], how="left")
         .join(fallback, on="metric", how="left")
@@ -219,12 +219,11 @@ def flag_anomalies(deltas: DataFrame, thresholds: DataFrame, default: float = DE
     A client's own threshold for the metric applies, else the default row for
     the metric, else ``default``. The comparison
     ``|value - prior| >= threshold * |prior|`` is made on exact decimals, so a
-    change from 100 to 130 reaches 30% while 100 to 129.99 does not. The
-    thresholds table is fixed-size configuration and is broadcast.
+    change from 100 to 130 reaches 30% while 100 to 129.99 does not.
     """
     with_threshold = with_thresholds(deltas, thresholds, default)
     value, prior = _exact(F.col("value")), _exact(F.col("prior_value"))
-    reaches = F.abs(value - prior) >= _exact(F.col("threshold")) * F.abs(prior)
+    reaches = F.abs(value - prior) >= F.col("threshold").try_cast(THRESHOLD_DECIMAL) * F.abs(prior)
     flagged = with_threshold.where(F.col("delta_pct").isNotNull() & reaches)
     return flagged.select(
         "run_id",

@@ -26,9 +26,13 @@ from campaign_signals.functions.risk import (
 from campaign_signals.schemas import DAILY_FIELDS, DAILY_WEATHER_COLUMNS
 
 
+# Casting alone would also read type suffixes such as "10d" as numbers.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def to_measure(text: Column) -> Column:
     """A JSON element's text as a finite double; anything else becomes null."""
-    value = text.try_cast(T.DoubleType())
+    value = F.when(text.rlike(NUMBER), text.try_cast(T.DoubleType()))
     return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 

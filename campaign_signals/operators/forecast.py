@@ -1,17 +1,16 @@
 """Next week's value of every client channel metric, from its recent trend.
 
 Each run stores a trailing seven-day window, so a series holds one window per
-day. The forecast fits a least-squares line through the latest ``points``
-windows of the series (x in days) and reads it one week past the latest window;
-with a single window it repeats that value. The line is fitted with the
-``regr_slope`` and ``regr_intercept`` aggregates, and the latest windows are
-picked with a rank limit that Spark applies before the shuffle, so no series is
-ever gathered whole.
+day. The forecast fits a least-squares line through the windows that start in
+the latest ``days`` days of the series (x in days) and reads it one week past
+the latest window; with a single window it repeats that value. The line is
+fitted with the ``regr_slope`` and ``regr_intercept`` aggregates, so no series
+is ever gathered whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,14 +19,13 @@ from campaign_signals.operators.digest import latest_metric_snapshot
 SERIES_KEY = ["client_id", "channel", "metric"]
 
 
-def performance_forecast(snapshots: DataFrame, points: int = 28, horizon_days: int = 7) -> DataFrame:
+def performance_forecast(snapshots: DataFrame, days: int = 28, horizon_days: int = 7) -> DataFrame:
     """One forecast row per client, channel and metric with a value in its history."""
     current = latest_metric_snapshot(snapshots).where(F.col("value").isNotNull())
+    latest = current.groupBy(*SERIES_KEY).agg(F.max("period_start").alias("_latest"))
     recent = (
-        current.withColumn(
-            "_pos", F.row_number().over(Window.partitionBy(*SERIES_KEY).orderBy(F.desc("period_start")))
-        )
-        .where(F.col("_pos") <= points)
+        current.join(latest, SERIES_KEY)
+        .where(F.date_diff("_latest", "period_start") < days)
         .withColumn("_x", F.unix_date("period_start").cast(T.DoubleType()))
     )
     fit = recent.groupBy(*SERIES_KEY).agg(

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from campaign_signals.sinks.tables import materialize
+
 
 def rank_descending(df: DataFrame, key: Column, rank_col: str, partitions: int | None = None) -> DataFrame:
     """Add ``rank_col``: the SQL rank of ``key`` in descending order, nulls last."""
@@ -22,8 +24,9 @@ def rank_descending(df: DataFrame, key: Column, rank_col: str, partitions: int |
     keyed = df.withColumn("_rank_key", F.struct(key.isNotNull().alias("present"), key.alias("key")))
     counts = keyed.groupBy("_rank_key").agg(F.count(F.lit(1)).alias("_n"))
     n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = counts.repartitionByRange(n_parts, F.col("_rank_key").desc()).withColumn(
-        "_part", F.spark_partition_id()
+    # Stored once: both uses below must see the same keys in the same partitions.
+    ranged = materialize(
+        counts.repartitionByRange(n_parts, F.col("_rank_key").desc()).withColumn("_part", F.spark_partition_id())
     )
     within = Window.partitionBy("_part").orderBy(F.col("_rank_key").desc()).rowsBetween(
         Window.unboundedPreceding, -1

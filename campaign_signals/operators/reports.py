@@ -37,6 +37,7 @@ from campaign_signals.functions.rounding import (
     pct_half_away,
     python_round,
     round_half_away,
+    quotient_order,
     sum_half_away,
 )
 from campaign_signals.operators.ranking import rank_descending
@@ -139,10 +140,7 @@ def location_risk_ranking(daily: DataFrame, as_of: dt.date | str) -> DataFrame:
         sum_half_away(F.col("precipitation_mm"), 1).alias("total_rainfall_mm"),
         F.max_by(F.col("risk_category"), _risk()).alias("dominant_risk_category"),
     )
-    exact_mean = F.when(
-        F.col("risk__n") > 0, F.col("risk__sum").cast(WIDE_DECIMAL) / F.col("risk__n")
-    )
-    ranked = rank_descending(agg, exact_mean, "risk_rank")
+    ranked = rank_descending(agg, quotient_order(F.col("risk__sum"), F.col("risk__n")), "risk_rank")
     return ranked.select(
         "location",
         mean_from_parts("risk", 3).alias("avg_risk_this_week"),

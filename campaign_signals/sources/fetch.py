@@ -20,6 +20,7 @@ timeout or a connection error is retried.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import math
 import time
 import urllib.error
@@ -48,8 +49,8 @@ class Response(NamedTuple):
 
 
 # A transport takes one request (a dict of the request row's fields) and a
-# timeout in seconds, and returns a Response or raises TimeoutError or
-# ConnectionError.
+# timeout in seconds, and returns a Response or raises TimeoutError,
+# ConnectionError or HTTPException. Any other exception fails the request at once.
 Transport = Callable[[dict, float], Response]
 
 
@@ -83,8 +84,10 @@ def fetch_with_retry(
             response = transport(request, policy.timeout_s)
         except TimeoutError:
             status, error = None, "timeout"
-        except ConnectionError as err:
-            status, error = None, f"connection error: {err}"
+        except (ConnectionError, http.client.HTTPException) as err:
+            status, error = None, f"connection error: {err!r}" if not str(err) else f"connection error: {err}"
+        except Exception as err:  # an unforeseen fault of one place must not fail the others
+            return FetchOutcome(None, attempt, f"{type(err).__name__}: {err}", None)
         else:
             status = response.status
             if status == 200:
@@ -99,7 +102,11 @@ def fetch_with_retry(
 
 
 def http_transport(base_url: str) -> Transport:
-    """A transport issuing GET ``base_url`` with the request's forecast parameters."""
+    """A transport issuing GET ``base_url`` with the request's forecast parameters.
+
+    A request with ``start_date`` and ``end_date`` asks for those days only,
+    any other for its ``past_days``.
+    """
 
     def send(request: dict, timeout_s: float) -> Response:
         params = {
@@ -107,8 +114,11 @@ def http_transport(base_url: str) -> Transport:
             "longitude": request["longitude"],
             "daily": ",".join(request["daily"]),
             "timezone": request["timezone"],
-            "past_days": request["past_days"],
         }
+        if request.get("start_date") is not None:
+            params |= {"start_date": request["start_date"], "end_date": request["end_date"]}
+        else:
+            params["past_days"] = request["past_days"]
         url = f"{base_url}?{urllib.parse.urlencode(params)}"
         try:
             with urllib.request.urlopen(url, timeout=timeout_s) as resp:

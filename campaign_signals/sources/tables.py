@@ -7,20 +7,20 @@ and pushes filters into the Parquet reader).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from campaign_signals.schemas import TABLE_SCHEMAS
 
 
-def table_path(base_dir: str, name: str) -> str:
-    """Location of table ``name`` under ``base_dir``: ``name.parquet`` if present."""
+def table_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Location of table ``name`` under ``base_dir``: ``name.parquet`` if present, else ``name``.
+
+    Spark's own file systems are asked, so any path that Spark reads will do.
+    """
     base = base_dir.rstrip("/")
-    single = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(single):
-        return single
-    return f"{base}/{name}"
+    single = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/{name}.parquet")
+    store = single.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return f"{base}/{name}.parquet" if store.exists(single) else f"{base}/{name}"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    return reader.parquet(table_path(spark, base_dir, name))
 
 
 def read_path(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:

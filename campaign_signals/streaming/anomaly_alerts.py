@@ -108,7 +108,7 @@ def run_anomaly_alert_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source_dir)
-    fixed = F.broadcast(tables.materialize(thresholds))
+    fixed = tables.materialize(thresholds)
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint_dir)
         .foreachBatch(lambda batch, batch_id: _apply_batch(batch, batch_id, fixed, current_spec, events_spec))

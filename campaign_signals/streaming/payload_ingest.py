@@ -8,22 +8,29 @@ repeated within the payload), so no cross-row state is needed. Accepted
 payloads are flattened into daily rows; rejected ones go to a dead-letter table
 with their rule and detail.
 
-Both outputs use Spark's file sink, whose commit log makes each micro-batch's
-files visible exactly once, so a stop and restart neither skips nor repeats a
-payload. Readers of the output folders see only committed files.
+Each micro-batch is an ordinary append, so the fact table stays open to other
+loads and all its rows stay readable. A batch first notes its clock, the
+``ingested_at`` of its rows, under the checkpoint folder. If it stops part-way
+and runs again, it reuses that clock and appends only the rows not stored yet,
+so a restart neither skips nor repeats a payload.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from campaign_signals.functions.dates import ts_lit
 from campaign_signals.functions.risk import DEFAULT_RISK_MODEL, RiskModel, risk_index, temp_range
 from campaign_signals.operators.flatten import daily_columns, flatten_payloads, location_attributes, to_measure
 from campaign_signals.operators.quality import check_payloads
-from campaign_signals.schemas import DAILY_FIELDS, DAILY_WEATHER_SCHEMA, WEATHER_PAYLOADS_COLUMNS, WEATHER_PAYLOADS_SCHEMA
+from campaign_signals.schemas import DAILY_FIELDS, WEATHER_PAYLOADS_COLUMNS, WEATHER_PAYLOADS_SCHEMA
+from campaign_signals.sinks import tables
+from campaign_signals.sinks.tables import TableSpec
 from campaign_signals.sources.payloads import with_daily_arrays
 
 
@@ -119,36 +126,57 @@ def run_payload_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     checked = checked_payload_stream(reader.parquet(source_dir), locations, model)
-    accepted = checked.where(F.col("rule").isNull())
-    # The job clock: one value per micro-batch, so one per payload.
-    rows = daily_columns(flatten_payloads(accepted, locations, F.current_timestamp(), model))
-    rejected = checked.where(F.col("rule").isNotNull()).select(
-        *WEATHER_PAYLOADS_COLUMNS, "rule", "detail", F.current_timestamp().alias("quarantined_at")
-    )
-    loads = (
-        rows.writeStream.format("parquet")
-        .partitionBy("fetch_date")
-        .option("checkpointLocation", f"{folders.checkpoint_dir}/daily")
-        .trigger(availableNow=True)
-        .start(folders.daily_dir)
-    )
-    letters = (
-        rejected.writeStream.format("parquet")
-        .option("checkpointLocation", f"{folders.checkpoint_dir}/dead_letters")
+    daily, letters = tables.daily_weather_table(folders.daily_dir), _dead_letter_table(folders)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        batch = tables.materialize(batch)
+        clock, again = _batch_clock(batch.sparkSession, folders, batch_id)
+        accepted = batch.where(F.col("rule").isNull())
+        rows = daily_columns(flatten_payloads(accepted, locations, clock, model))
+        rejected = batch.where(F.col("rule").isNotNull()).select(
+            *WEATHER_PAYLOADS_COLUMNS, "rule", "detail", ts_lit(clock).alias("quarantined_at")
+        )
+        for new, table, loaded_at in ((rows, daily, "ingested_at"), (rejected, letters, "quarantined_at")):
+            if again:
+                stored = tables.read_or_empty(batch.sparkSession, table).where(F.col(loaded_at) == ts_lit(clock))
+                new = tables.conform(new, table.schema).exceptAll(stored)
+            tables.append(new, table)
+
+    (
+        checked.writeStream.foreachBatch(load)
+        .option("checkpointLocation", f"{folders.checkpoint_dir}/payloads")
         .trigger(availableNow=True)
-        .start(folders.dead_letter_dir)
+        .start()
+        .awaitTermination()
     )
-    loads.awaitTermination()
-    letters.awaitTermination()
-    return read_loaded(spark, folders.daily_dir)
-
-
-def read_loaded(spark: SparkSession, daily_dir: str) -> DataFrame:
-    """Daily rows committed by the stream so far, in the fact table's order."""
-    try:
-        df = spark.read.schema(DAILY_WEATHER_SCHEMA).parquet(daily_dir)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], DAILY_WEATHER_SCHEMA)
-        raise
-    return daily_columns(df)
+    return read_loaded(spark, folders)
+
+
+def _dead_letter_table(folders: StreamFolders) -> TableSpec:
+    own = {"rule": T.StringType(), "detail": T.StringType(), "quarantined_at": T.TimestampType()}
+    fields = [*WEATHER_PAYLOADS_SCHEMA.fields, *[T.StructField(name, kind) for name, kind in own.items()]]
+    return TableSpec(folders.dead_letter_dir, T.StructType(fields))
+
+
+def _clock_table(folders: StreamFolders) -> TableSpec:
+    schema = T.StructType().add("batch_id", T.LongType()).add("loaded_at", "timestamp")
+    return TableSpec(f"{folders.checkpoint_dir}/batch_clocks", schema)
+
+
+def _batch_clock(spark: SparkSession, folders: StreamFolders, batch_id: int) -> tuple[dt.datetime, bool]:
+    """The batch's load time, and whether an earlier attempt already noted it."""
+    table = _clock_table(folders)
+    noted = tables.read_or_empty(spark, table).where(F.col("batch_id") == batch_id)
+    row = noted.agg(F.min(F.unix_micros("loaded_at")).alias("micros")).first()
+    if row["micros"] is not None:
+        return dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=row["micros"]), True
+    clock = dt.datetime.now(dt.timezone.utc)
+    tables.append(spark.createDataFrame([(batch_id, clock)], table.schema), table)
+    return clock, False
+
+
+def read_loaded(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """Daily rows that the stream has appended so far, in the fact table's order."""
+    clocks = tables.read_or_empty(spark, _clock_table(folders)).select(F.col("loaded_at").alias("ingested_at"))
+    daily = tables.read_or_empty(spark, tables.daily_weather_table(folders.daily_dir))
+    return daily_columns(daily.join(clocks, "ingested_at", "left_semi"))

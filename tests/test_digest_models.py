@@ -64,7 +64,7 @@ def test_fitted_thresholds_match_pandas(spark, data_dir):
     expected = stats[stats["count"] >= 4]
     assert set(got) == set(expected.index)
     for key, row in expected.iterrows():
-        fitted = min(max(2.0 * row["std"], 0.10), 1.0)
+        fitted = 2.0 * row["std"]
         assert abs(got[key]["fitted_threshold"] - fitted) < 1e-9
         assert got[key]["weeks_observed"] == row["count"]
 
@@ -77,7 +77,7 @@ def test_forecast_matches_numpy(spark, data_dir):
     }
     assert len(got) == cur.groupby(["client_id", "channel", "metric"]).ngroups
     for key, series in cur.groupby(["client_id", "channel", "metric"]):
-        recent = series.sort_values("period_start", ascending=False).head(28)
+        recent = series[series.period_start > series.period_start.max() - dt.timedelta(days=28)]
         x = np.array([(d - dt.date(1970, 1, 1)).days for d in recent.period_start], dtype=float)
         y = recent.value.to_numpy(dtype=float)
         row = got[key]

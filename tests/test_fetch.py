@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import http.client
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,3 +133,17 @@ def test_threads_per_task_fetch_every_request_once(spark):
     out = fetch.fetch_payloads(plan, "run-t", factory, sleep=lambda s: None, concurrency=3, threads_per_task=4)
     got = sorted((r["location"], r["http_status"], r["attempts"]) for r in out.collect())
     assert got == sorted((f"P{i}", 200 if i % 3 else 404, 1) for i in range(60))
+
+
+def test_broken_responses_fail_only_their_own_request():
+    def cut_off(request, timeout_s):
+        raise http.client.IncompleteRead(b"{")
+
+    def unforeseen(request, timeout_s):
+        raise ValueError("no such place")
+
+    waits = []
+    retried = fetch.fetch_with_retry({}, cut_off, sleep=waits.append)
+    assert (retried.http_status, retried.attempts, retried.body, len(waits)) == (None, 3, None, 2)
+    failed = fetch.fetch_with_retry({}, unforeseen, sleep=waits.append)
+    assert (failed.http_status, failed.attempts, failed.error) == (None, 1, "ValueError: no such place")

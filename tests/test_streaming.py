@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from campaign_signals.operators import digest as D
@@ -74,7 +76,7 @@ def test_payload_stream_loads_each_payload_once(spark, small_dir, scratch):
     # Land every payload a second time: already-loaded ids are not loaded again.
     wp.write.mode("append").parquet(source)
     payload_ingest.run_payload_stream(spark, source, locs, folders)
-    loaded = payload_ingest.read_loaded(spark, folders.daily_dir).drop("ingested_at")
+    loaded = payload_ingest.read_loaded(spark, folders).drop("ingested_at")
     checked = payload_ingest.checked_payload_stream(wp, locs).where(F.col("rule").isNull())
     clock = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
     expected = flatten.daily_columns(flatten.flatten_payloads(checked, locs, clock)).drop("ingested_at")
@@ -99,7 +101,7 @@ def test_payload_stream_loads_what_the_batch_quarantine_loads(spark, small_dir,
         wp, source, ["run_id"],
         lambda: payload_ingest.run_payload_stream(spark, source, locs, folders, files_per_batch=3),
     )
-    streamed = payload_ingest.read_loaded(spark, folders.daily_dir).drop("ingested_at")
+    streamed = payload_ingest.read_loaded(spark, folders).drop("ingested_at")
     batch_table = tables.daily_weather_table(f"{scratch}/batch_daily")
     ingest.ingest_with_quarantine(
         wp, locs, batch_table, ingest.dead_letter_table(f"{scratch}/batch_dead"),
@@ -110,3 +112,35 @@ def test_payload_stream_loads_what_the_batch_quarantine_loads(spark, small_dir,
     stream_letters = {r["payload_id"]: r["rule"] for r in spark.read.parquet(folders.dead_letter_dir).collect()}
     batch_letters = {r["payload_id"]: r["rule"] for r in tables.read(spark, ingest.dead_letter_table(f"{scratch}/batch_dead")).collect()}
     assert stream_letters == batch_letters
+
+
+def test_payload_stream_shares_its_table_and_repeats_no_batch(spark, small_dir, scratch, monkeypatch):
+    from campaign_signals.sinks import tables
+
+    wp = read_table(spark, small_dir, "weather_payloads")
+    locs = read_table(spark, small_dir, "locations")
+    stored = read_table(spark, small_dir, "daily_weather").limit(500)
+    folders = payload_ingest.StreamFolders(f"{scratch}/daily", f"{scratch}/dead", f"{scratch}/ckpt")
+    table, source = tables.daily_weather_table(folders.daily_dir), f"{scratch}/src"
+    tables.append(stored, table)
+    wp.write.parquet(source)
+
+    append = tables.append
+    with monkeypatch.context() as patched:
+
+        def stops_after_the_rows(df, spec):
+            append(df, spec)
+            if spec.path == folders.daily_dir:
+                raise RuntimeError("stopped part-way")
+
+        patched.setattr(tables, "append", stops_after_the_rows)
+        with pytest.raises(StreamingQueryException):
+            payload_ingest.run_payload_stream(spark, source, locs, folders)
+    loaded = payload_ingest.run_payload_stream(spark, source, locs, folders)
+    tables.append(stored, table)
+
+    checked = payload_ingest.checked_payload_stream(wp, locs).where(F.col("rule").isNull())
+    clock = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    expected = flatten.flatten_payloads(checked, locs, clock).count()
+    assert expected > 0 and loaded.count() == expected
+    assert tables.read(spark, table).count() == expected + 2 * 500

@@ -18,71 +18,71 @@ from campaign_signals.operators import flatten, quality, reports
 from campaign_signals.schemas import DAILY_WEATHER_SCHEMA, LOCATIONS_SCHEMA, WEATHER_PAYLOADS_SCHEMA
 from campaign_signals.sources import payloads
 
-AS_OF = dt.date(2026, 5, 27)
-CLOCK = dt.datetime(2026, 5, 27, 2, 30, tzinfo=dt.timezone.utc)
+AS_OF = dt.date(2025, 9, 17)
+CLOCK = dt.datetime(2025, 9, 17, 4, 15, tzinfo=dt.timezone.utc)
 HIGH_SIGNAL = "HIGH — consider digital-first mix"
 
 
-def eight_days(spark, run_id="test-run-001"):
-    daily = {
-        "time": [f"2026-05-{20 + i}" for i in range(8)],
-        "temperature_2m_max": [34.0 + i for i in range(8)],
-        "temperature_2m_min": [24.0 + i for i in range(8)],
-        "precipitation_sum": [round(1.2 * i, 1) for i in range(8)],
-        "precipitation_probability_max": [min(10 * i, 100) for i in range(8)],
-        "windspeed_10m_max": [12.0 + i for i in range(8)],
-        "weathercode": [1 if i % 2 == 0 else 61 for i in range(8)],
-    }
-    body = json.dumps({"daily": daily})
-    landed = [(1, run_id, "Mumbai", CLOCK, CLOCK, 200, 1, None, body)]
+# Five autumn days, made up for these tests; the 14th is a Sunday.
+STORM_WEEK = {
+    "time": ["2025-09-11", "2025-09-12", "2025-09-13", "2025-09-14", "2025-09-15"],
+    "temperature_2m_max": [21.4, 36.2, 40.3, 27.5, 24.0],
+    "temperature_2m_min": [12.9, 19.7, 24.1, 18.0, 15.5],
+    "precipitation_sum": [0.0, 0.4, 7.8, 12.6, 3.1],
+    "precipitation_probability_max": [5, 35, 80, 95, 60],
+    "windspeed_10m_max": [18.0, 41.5, 52.0, 63.5, 30.0],
+    "weathercode": [2, 3, 63, 65, 61],
+}
+
+
+def storm_week(spark, run_id="porto-september"):
+    landed = [(1, run_id, "Porto", CLOCK, CLOCK, 200, 1, None, json.dumps({"daily": STORM_WEEK}))]
     wp = spark.createDataFrame(landed, WEATHER_PAYLOADS_SCHEMA)
-    places = spark.createDataFrame(
-        [(1, "Mumbai", 19.0760, 72.8777, "India", "Asia/Kolkata", CLOCK)], LOCATIONS_SCHEMA
-    )
+    places = spark.createDataFrame([(1, "Porto", 41.15, -8.61, "Portugal", "Europe/Lisbon", CLOCK)], LOCATIONS_SCHEMA)
     checked = quality.check_payloads(payloads.with_daily_arrays(wp))
     return flatten.daily_columns(flatten.flatten_payloads(checked, places, CLOCK))
 
 
 @pytest.fixture(scope="module")
 def daily(spark):
-    return eight_days(spark).cache()
+    return storm_week(spark).cache()
 
 
 def test_weekly_summary(daily):
     rows = [tuple(r)[1:] for r in reports.weekly_risk_summary(daily, AS_OF).collect()]
     assert rows == [
-        (dt.date(2026, 5, 24), 0.533, 34.5, 55.0, 26.4, 0, 4, 0),
-        (dt.date(2026, 5, 17), 0.32, 30.5, 15.0, 7.2, 0, 1, 2),
+        (dt.date(2025, 9, 14), 0.718, 21.3, 77.5, 15.7, 1, 1, 0),
+        (dt.date(2025, 9, 7), 0.58, 25.8, 40.0, 8.2, 1, 1, 1),
     ]
 
 
 def test_location_ranking(daily):
     (row,) = reports.location_risk_ranking(daily, AS_OF).collect()
-    assert tuple(row)[1:] == (0.533, 34.5, 55.0, 26.4, 17.5, "MEDIUM", 1)
+    assert tuple(row)[1:] == (0.718, 21.3, 77.5, 15.7, 46.8, "HIGH", 1)
 
 
 def test_risk_trend(daily):
     rows = sorted(reports.risk_trend(daily, AS_OF).collect(), key=lambda r: r["fetch_date"])
-    assert [r["risk_3day_rolling_avg"] for r in rows] == [0.24, 0.267, 0.293, 0.347, 0.4, 0.453, 0.507, 0.56]
-    assert [r["risk_delta_vs_yesterday"] for r in rows] == [None, 0.053, 0.054, 0.053, 0.053, 0.054, 0.053, 0.053]
+    assert [r["risk_3day_rolling_avg"] for r in rows] == [0.255, 0.434, 0.58, 0.784, 0.769]
+    assert [r["risk_delta_vs_yesterday"] for r in rows] == [None, 0.358, 0.26, -0.008, -0.295]
 
 
 def test_best_worst_days(daily):
     (row,) = reports.best_worst_days(daily, AS_OF).collect()
-    assert [d["fetch_date"].day for d in row["top_3_worst_days"]] == [27, 26, 25]
-    assert [d["fetch_date"].day for d in row["top_3_best_days"]] == [20, 21, 22]
+    assert [d["fetch_date"].day for d in row["top_3_worst_days"]] == [13, 14, 12]
+    assert [d["fetch_date"].day for d in row["top_3_best_days"]] == [11, 15, 12]
 
 
 def test_heat_stress(daily):
     (row,) = reports.heat_stress(daily, AS_OF).collect()
-    assert tuple(row)[1:] == (8, 7, 2, 87.5, 41.0, 37.5, HIGH_SIGNAL)
+    assert tuple(row)[1:] == (5, 2, 1, 40.0, 40.3, 29.9, "MODERATE — monitor outdoor performance")
 
 
 def test_run_audit(daily):
     (row,) = reports.run_audit(daily).collect()
     assert row["location_coverage"] == "WARNING — only 1/5 locations"
     assert (row["total_rows"], row["risk_null_rate_pct"], row["precip_null_rate_pct"], row["days_covered"]) == (
-        8, 0.0, 0.0, 8
+        5, 0.0, 0.0, 5
     )
 
 
@@ -122,6 +122,23 @@ def test_equal_means_share_a_rank(spark):
     assert ranks == {"P": 1, "Q": 1, "R": 3}
 
 
+def test_close_means_do_not_tie(spark):
+    """0.001 / 1100 and 0.001 / 1101 differ only from the tenth decimal on."""
+    zeros = lambda n, place: _rows(spark, [(AS_OF, 0.0, 30.0, "r")]).replace("P", place, subset=["location"]).withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), F.lit(n - 1)))
+    ).drop("copy")
+    one = _rows(spark, [(AS_OF, 0.001, 30.0, "r")])
+    rows = zeros(1100, "P").union(one).union(zeros(1101, "Q")).union(one.replace("P", "Q", subset=["location"]))
+    ranks = {r["location"]: r["risk_rank"] for r in reports.location_risk_ranking(rows, AS_OF).collect()}
+    assert ranks == {"P": 1, "Q": 2}
+
+
+def test_large_values_stay_in_the_mean(spark):
+    rows = _rows(spark, [(AS_OF, 0.5, 30.0, "r"), (AS_OF, 0.5, 30.0, "r")]).withColumn("precipitation_mm", F.lit(3e12))
+    (week,) = reports.weekly_risk_summary(rows, AS_OF).collect()
+    assert week["total_rainfall_mm"] == 6e12
+
+
 def test_change_after_a_missing_day(spark):
     d = AS_OF
     specs = [(d - dt.timedelta(days=3), 0.2, 30.0, "r"), (d, 0.5, 30.0, "r")]
@@ -141,12 +158,12 @@ def test_heat_limits_are_inclusive(spark):
 
 
 def test_overlapping_runs_double_and_latest_version_restores(spark):
-    once = eight_days(spark, "run-a")
-    twice = once.union(eight_days(spark, "run-b"))
+    once = storm_week(spark, "run-a")
+    twice = once.union(storm_week(spark, "run-b"))
     first = reports.weekly_risk_summary(once, AS_OF).collect()
     doubled = reports.weekly_risk_summary(twice, AS_OF).collect()
     assert [r["medium_risk_days"] * 2 for r in first] == [r["medium_risk_days"] for r in doubled]
-    assert [r["total_rainfall_mm"] for r in doubled] == [52.8, 14.4]
+    assert [r["total_rainfall_mm"] for r in doubled] == [31.4, 16.4]
     restored = reports.weekly_risk_summary(reports.latest_daily_weather(twice), AS_OF).collect()
     assert [tuple(r) for r in restored] == [tuple(r) for r in first]
 
@@ -161,7 +178,7 @@ def test_date_gaps_list_each_missing_day(spark):
 
 
 def test_scan_window_modes(spark):
-    # 2026-05-27 is a Wednesday, so this week starts on Sunday 2026-05-24.
+    # 2025-09-17 is a Wednesday, so this week starts on Sunday 2025-09-14.
     days = [AS_OF + dt.timedelta(days=k) for k in (-31, -30, -15, -14, -4, -3, 0, 5)]
     rows = _rows(spark, [(d, 0.2, 30.0, "r") for d in days])
     kept = {
