@@ -509,7 +509,8 @@ def client_digest(snapshots: DataFrame, summary: DataFrame, cards: DataFrame, an
     """One structured digest per client and run.
 
     A run's digest covers the latest period its snapshot rows hold for the
-    client: the summary bar of that week, the channel cards in card order, the
+    client: the summary bar of that week, the channel cards in card order (of each
+    channel's own latest period, so a failed channel shows its last values), the
     anomalies flagged for the week and a freshness mark per channel (when it
     was fetched and whether the run served it stale). Every list is bounded by
     the client's channels and metrics. ``digest_json`` is the same payload as
@@ -532,12 +533,22 @@ def client_digest(snapshots: DataFrame, summary: DataFrame, cards: DataFrame, an
     )
     summary_cols = [c for c in summary.columns if c not in ("client_id", "period_start")]
     bar = summary.select("client_id", "period_start", F.struct(*summary_cols).alias("summary"))
-    card_lists = cards.groupBy("client_id", "period_start").agg(
-        F.array_sort(
-            F.collect_list(
-                F.struct("channel", "card_position", "metric", "value", "delta_pct", "is_stale", "is_anomaly")
-            )
-        ).alias("cards")
+    # Each channel shows the period the run served for it, so one that failed
+    # keeps its last values, marked stale.
+    served = per_channel.select(
+        "run_id", "client_id", "channel", F.col("_period_start").alias("period_start"), (F.col("_stale") == 1).alias("is_stale")
+    )
+    card_lists = (
+        cards.drop("is_stale")
+        .join(served, ["client_id", "channel", "period_start"])
+        .groupBy("run_id", "client_id")
+        .agg(
+            F.array_sort(
+                F.collect_list(
+                    F.struct("channel", "card_position", "metric", "value", "delta_pct", "is_stale", "is_anomaly")
+                )
+            ).alias("cards")
+        )
     )
     anomaly_lists = anomalies.groupBy("client_id", "period_start").agg(
         F.array_sort(
@@ -547,7 +558,7 @@ def client_digest(snapshots: DataFrame, summary: DataFrame, cards: DataFrame, an
     keys = ["client_id", "period_start"]
     joined = (
         runs.join(bar, on=keys, how="left")
-        .join(card_lists, on=keys, how="left")
+        .join(card_lists, on=["run_id", "client_id"], how="left")
         .join(anomaly_lists, on=keys, how="left")
     )
     empty_cards = F.array().cast(card_lists.schema["cards"].dataType)

@@ -86,10 +86,9 @@ def test_client_digest_round_trips_and_matches_panels(spark, data_dir):
     keys = digests.select("client_id", "run_id").distinct().count()
     assert keys == digests.count()
     sample = digests.where(F.size("digest.cards") > 0).first()
-    cards = digest.channel_cards(spark, data_dir).where(
-        (F.col("client_id") == sample["client_id"]) & (F.col("period_start") == sample["period_start"])
-    )
-    assert len(sample["digest"]["cards"]) == cards.count()
+    stale = digests.select(F.explode("digest.freshness").alias("f"), "digest.cards").where("f.is_stale")
+    with_card = stale.where(F.exists("cards", lambda c: (c["channel"] == F.col("f.channel")) & c["is_stale"]))
+    assert stale.count() == with_card.count() > 0
     bar = digest.summary_bar(spark, data_dir).where(
         (F.col("client_id") == sample["client_id"]) & (F.col("period_start") == sample["period_start"])
     ).collect()
