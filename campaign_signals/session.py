@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings for a session that runs the library: UTC display of timestamps,
@@ -39,13 +41,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs keep checkpoints and staged batches there: it is reachable from every
-    executor and survives the loss of any one of them.
+    executor and survives the loss of any one of them. A session that runs in a
+    single process needs no setting: it gets a temporary folder.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
         path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before running jobs"
-        )
-    return path.rstrip("/")
+        if not path and context.master.startswith("local") and not context.master.startswith("local-cluster"):
+            path = tempfile.mkdtemp(prefix="checkpoints-")
+        if not path:
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(path)
+    return context.getCheckpointDir().rstrip("/")

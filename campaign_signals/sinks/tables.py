@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campaign_signals.schemas import DAILY_REQUIRED_COLUMNS, DAILY_WEATHER_SCHEMA
+from campaign_signals.session import shared_dir
 
 
 class NullRequiredColumns(ValueError):
@@ -54,11 +55,7 @@ def materialize(df: DataFrame) -> DataFrame:
     rows written are the rows checked, even if an input changes or an executor
     is lost in between.
     """
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (or call setCheckpointDir) to a folder "
-            "every executor can reach before running jobs that write"
-        )
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
