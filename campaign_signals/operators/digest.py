@@ -250,25 +250,19 @@ def run_starts(attempts: DataFrame) -> DataFrame:
 def expected_pairs(runs: DataFrame, workspaces: DataFrame) -> DataFrame:
     """Each run's expected (client, channel): clients created before the run.
 
-    Written as an equi-join on the day: each client is spread over the days
-    from its creation (or the first run) to the last run, so no nested-loop
-    join is needed; the size is clients times run days, whatever the volume of
-    metric data.
+    Clients are dealt to buckets by a hash of their id, and every bucket gets a
+    copy of the few run rows. No bucket holds more than its share of clients,
+    however many there are on one day.
     """
-    span = runs.agg(
-        F.min(utc_date(F.col("run_start"))).alias("first"), F.max(utc_date(F.col("run_start"))).alias("last")
-    ).first()
-    first_day = span["first"] or dt.date(1970, 1, 1)
-    last_day = span["last"] or dt.date(1970, 1, 1)
-    start = F.greatest(utc_date(F.col("created_at")), F.lit(first_day))
-    clients = workspaces.where(utc_date(F.col("created_at")) <= F.lit(last_day)).select(
+    buckets = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clients = workspaces.select(
         "client_id",
         "created_at",
         F.array_distinct("channels").alias("channels"),
-        F.explode(F.sequence(start, F.lit(last_day))).alias("_day"),
+        F.pmod(F.xxhash64("client_id"), F.lit(buckets)).alias("_bucket"),
     )
-    by_day = runs.withColumn("_day", utc_date(F.col("run_start")))
-    paired = clients.join(by_day, on="_day").where(F.col("created_at") < F.col("run_start"))
+    everywhere = runs.withColumn("_bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+    paired = clients.join(everywhere, on="_bucket").where(F.col("created_at") < F.col("run_start"))
     return paired.select("run_id", "run_start", "client_id", F.explode("channels").alias("channel"))
 
 

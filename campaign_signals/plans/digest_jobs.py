@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from campaign_signals.operators import digest as D
 from campaign_signals.schemas import (
     ANOMALY_EVENT_SCHEMA,
+    CLIENT_DIGESTS_SCHEMA,
     METRIC_SNAPSHOT_COLUMNS,
     METRIC_SNAPSHOTS_SCHEMA,
     RUN_LOG_SCHEMA,
@@ -33,7 +34,7 @@ class DigestTables:
     snapshots: TableSpec
     anomaly_events: TableSpec
     run_log: TableSpec
-    digests: TableSpec | None = None
+    digests: TableSpec
 
     @staticmethod
     def under(folder: str) -> "DigestTables":
@@ -43,7 +44,7 @@ class DigestTables:
             snapshots=TableSpec(f"{folder}/metric_snapshots", METRIC_SNAPSHOTS_SCHEMA, ("period_start",)),
             anomaly_events=TableSpec(f"{folder}/anomaly_events", ANOMALY_EVENT_SCHEMA, ("period_start",)),
             run_log=TableSpec(f"{folder}/run_log", RUN_LOG_SCHEMA),
-            digests=None,
+            digests=TableSpec(f"{folder}/client_digests", CLIENT_DIGESTS_SCHEMA),
         )
 
 
@@ -72,7 +73,7 @@ def digest_run_rows(
     normalized = D.normalize_channel_metrics(run_rows).drop("is_stale")
     fetched = normalized.join(freshness, on=["client_id", "channel"], how="inner").select(*METRIC_SNAPSHOT_COLUMNS)
     missing_pairs = freshness.join(
-        normalized.select("client_id", "channel").distinct(), on=["client_id", "channel"], how="left_anti"
+        run_rows.select("client_id", "channel").distinct(), on=["client_id", "channel"], how="left_anti"
     )
     start = _run_start(attempts, run_id)
     earlier = stored_snapshots.where(F.col("run_id") != F.lit(run_id))
@@ -133,8 +134,7 @@ def digest_run(
     tables.append(rows, out.snapshots)
     anomalies = tables.materialize(run_anomalies(run_id, stored_snapshots, rows, thresholds))
     tables.append(anomalies, out.anomaly_events)
-    if out.digests is not None:
-        tables.append(run_digests(run_id, stored_snapshots, rows, thresholds), out.digests)
+    tables.append(run_digests(run_id, stored_snapshots, rows, thresholds), out.digests)
     log = D.digest_run_log(attempts.where(F.col("run_id") == F.lit(run_id)), rows, anomalies)
     tables.append(log, out.run_log)
     return rows
@@ -143,7 +143,7 @@ def digest_run(
 def run_digests(run_id: str, history: DataFrame, rows: DataFrame, thresholds: DataFrame) -> DataFrame:
     """The run's client digests, one per client."""
     combined = _relevant_history(history, rows).select(*METRIC_SNAPSHOT_COLUMNS).unionByName(rows)
-    deltas = D.wow_delta(combined)
+    deltas = tables.materialize(D.wow_delta(combined))
     anomalies = D.flag_anomalies(deltas, thresholds)
     digests = D.client_digest(rows, D.summary_bar(deltas), D.channel_cards(deltas, anomalies), anomalies)
     return digests.where(F.col("run_id") == F.lit(run_id))
@@ -184,7 +184,8 @@ def rerun_digest_run(
     The clean run's snapshot rows and anomaly events are recomputed (they
     depend only on stored data, never on the clock) and compared with what is
     stored for the run as multisets; only missing copies are appended, then the
-    run-log row if absent. Restarting again appends nothing.
+    digests of clients that have none and the run-log row if absent. Restarting
+    again appends nothing.
     """
     others = stored_snapshots.where(F.col("run_id") != F.lit(run_id))
     rows = tables.materialize(digest_run_rows(run_id, channel_rows, attempts, workspaces, others))
@@ -197,10 +198,15 @@ def rerun_digest_run(
     missing_events = tables.materialize(anomalies.exceptAll(have_events))
     if not missing_events.isEmpty():
         tables.append(missing_events, out.anomaly_events)
+    spark = channel_rows.sparkSession
+    have_digests = tables.read_or_empty(spark, out.digests).select("run_id", "client_id")
+    digests = run_digests(run_id, others, rows, thresholds)
+    missing_digests = tables.materialize(digests.join(have_digests, on=["run_id", "client_id"], how="left_anti"))
+    if not missing_digests.isEmpty():
+        tables.append(missing_digests, out.digests)
     if stored_log.where(F.col("run_id") == F.lit(run_id)).isEmpty():
         log = D.digest_run_log(attempts.where(F.col("run_id") == F.lit(run_id)), rows, anomalies)
         tables.append(log, out.run_log)
-    spark = channel_rows.sparkSession
     snaps_now = tables.read(spark, out.snapshots).where(F.col("run_id") == F.lit(run_id)).count()
     events_now = tables.read(spark, out.anomaly_events).where(F.col("run_id") == F.lit(run_id)).count()
     logs_now = tables.read(spark, out.run_log).where(F.col("run_id") == F.lit(run_id)).count()

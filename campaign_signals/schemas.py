@@ -176,6 +176,16 @@ ANOMALY_EVENT_SCHEMA = T.StructType(
 )
 ANOMALY_EVENT_COLUMNS = tuple(f.name for f in ANOMALY_EVENT_SCHEMA.fields)
 
+CLIENT_DIGESTS_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("client_id", T.StringType()),
+        T.StructField("period_start", T.DateType()),
+        T.StructField("period_end", T.DateType()),
+        T.StructField("digest_json", T.StringType()),
+    ]
+)
+
 DEAD_LETTER_SCHEMA = T.StructType(
     list(WEATHER_PAYLOADS_SCHEMA.fields)
     + [

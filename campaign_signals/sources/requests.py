@@ -30,3 +30,16 @@ def request_plan(
         F.lit(timezone).alias("timezone"),
         F.lit(past_days).cast(T.IntegerType()).alias("past_days"),
     )
+
+
+def missing_days_requests(plan: DataFrame, timezone: str = DEFAULT_TIMEZONE) -> DataFrame:
+    """One request per row of an incremental fetch plan, for its dates only."""
+    return plan.select(
+        "location",
+        "latitude",
+        "longitude",
+        F.array(*[F.lit(v) for v in REQUESTED_DAILY_VARIABLES]).alias("daily"),
+        F.lit(timezone).alias("timezone"),
+        "start_date",
+        "end_date",
+    )

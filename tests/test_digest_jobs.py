@@ -43,6 +43,15 @@ def test_digest_run_then_restart_changes_nothing(spark, data_dir, scratch):
     assert all(r["is_stale"] and r["fetched_at"] < start for r in served.collect())
     log = tables.read(spark, out.run_log).collect()
     assert [r["run_id"] for r in log] == [run_id] and log[0]["rows_written"] == len(clean)
+    digests = tables.read(spark, out.digests)
+    clients = {r["client_id"] for r in written.select("client_id").distinct().collect()}
+    assert sorted(r["client_id"] for r in digests.collect()) == sorted(clients)
+    card = "array<struct<channel string, is_stale boolean>>"
+    cards = digests.select("client_id", F.explode(F.from_json("digest_json", f"cards {card}")["cards"]).alias("card"))
+    stale = {(r["client_id"], r["channel"]) for r in cards.where("card.is_stale").select("client_id", "card.channel").collect()}
+    failed = {(r["client_id"], r["channel"]) for r in served.select("client_id", "channel").distinct().collect()}
+    # A channel that failed stays in the stored digest with its last values.
+    assert failed and failed <= stale
     (again,) = digest_jobs.rerun_digest_run(
         run_id, rows_in, attempts, workspaces,
         tables.read(spark, out.snapshots), tables.read_or_empty(spark, out.anomaly_events),
@@ -52,6 +61,7 @@ def test_digest_run_then_restart_changes_nothing(spark, data_dir, scratch):
     stored = tables.read(spark, out.snapshots)
     assert multiset(stored.where(F.col("run_id") == run_id)) == clean
     assert multiset(stored.where(F.col("run_id") != run_id)) == multiset(history)
+    assert tables.read(spark, out.digests).count() == len(clients)
 
 
 def test_restart_after_a_partial_run(spark, data_dir, scratch):
@@ -75,3 +85,5 @@ def test_restart_after_a_partial_run(spark, data_dir, scratch):
         assert result["run_log_rows"] == 1
     stored = tables.read(spark, out.snapshots).where(F.col("run_id") == run_id)
     assert multiset(stored) == multiset(clean_rows)
+    digests = tables.read(spark, out.digests)
+    assert digests.count() == digests.select("client_id").distinct().count() == clean_rows.select("client_id").distinct().count()

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import http.client
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
+from campaign_signals.plans import loads
 from campaign_signals.schemas import LOCATIONS_SCHEMA
 from campaign_signals.sources import fetch, requests
 
@@ -147,3 +150,28 @@ def test_broken_responses_fail_only_their_own_request():
     assert (retried.http_status, retried.attempts, retried.body, len(waits)) == (None, 3, None, 2)
     failed = fetch.fetch_with_retry({}, unforeseen, sleep=waits.append)
     assert (failed.http_status, failed.attempts, failed.error) == (None, 1, "ValueError: no such place")
+
+
+def test_incremental_plan_fetches_only_missing_dates(spark):
+    """Of the two weeks around the 10th only the 5th and later are missing."""
+    import datetime as dt
+
+    added = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    places = spark.createDataFrame([(1, "Porto", 41.15, -8.61, "Portugal", "Europe/Lisbon", added)], LOCATIONS_SCHEMA)
+    held = spark.sql("select 'Porto' location, explode(sequence(date'2025-09-03', date'2025-09-04')) fetch_date")
+    plan = loads.incremental_fetch_plan(places, held, dt.date(2025, 9, 10))
+
+    def factory():
+        def send(request, timeout_s):
+            days = (request["end_date"] - request["start_date"]).days + 1
+            dates = [str(request["start_date"] + dt.timedelta(days=i)) for i in range(days)]
+            return fetch.Response(200, json.dumps({"daily": {"time": dates}}))
+
+        return send
+
+    fetched = fetch.fetch_payloads(requests.missing_days_requests(plan), "run-2", factory, sleep=lambda s: None)
+    arrived = fetched.select("location", F.explode(F.from_json("body", "daily struct<time array<date>>")["daily"]["time"]).alias("fetch_date"))
+    assert [str(r["fetch_date"]) for r in arrived.orderBy("fetch_date").collect()] == [
+        str(dt.date(2025, 9, 5) + dt.timedelta(days=i)) for i in range(12)
+    ]
+    assert loads.incremental_fetch_plan(places, held.unionByName(arrived), dt.date(2025, 9, 10)).isEmpty()

@@ -1,10 +1,4 @@
-"""The six reports on a worked eight-day series, and their edge cases.
-
-The series is made up for the test: one place ("Mumbai"), eight days from
-2026-05-20, day i with max 34+i, min 24+i, rain 1.2*i mm, rain chance
-min(10*i, 100)% and wind 12+i km/h. Every expected figure was worked out by hand
-from the scoring and rounding rules.
-"""
+"""The six reports on a worked five-day series, and their edge cases."""
 
 from __future__ import annotations
 
