@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campaign_signals.llm.documents import staged
 from campaign_signals.llm.native_text import BLANKS, bound
 
 LEAST_SITES = 8
@@ -27,7 +26,7 @@ def shared_lines(lines: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
     spread = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"), F.min("place").alias("first")
     )
-    candidates = staged(spread.where(F.col("sites") >= least_sites * (1 - MARGIN)), "line-candidates")
+    candidates = spread.where(F.col("sites") >= least_sites * (1 - MARGIN))
     near = candidates.where(F.col("sites") <= least_sites * (1 + MARGIN))
     exact = (
         lines.join(near.select("line"), "line", "left_semi")
@@ -52,7 +51,7 @@ def remove_shared_lines(docs: DataFrame, site: str = "source", least_sites: int
     """
     identity = F.xxhash64("doc_id", "text")
     trimmed = F.btrim(F.col("content"), F.lit(BLANKS))
-    found = (
+    lines = (
         docs.select(
             F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
             "doc_id",
@@ -62,7 +61,6 @@ def remove_shared_lines(docs: DataFrame, site: str = "source", least_sites: int
         .where(F.length(trimmed) > 0)
         .select("site", F.xxhash64(trimmed).alias("line"), F.struct("doc_id", "identity", "number").alias("place"))
     )
-    lines = staged(found, "lines")
     removed = (
         lines.join(shared_lines(lines, least_sites), "line")
         .where(F.col("place") != F.col("first"))
