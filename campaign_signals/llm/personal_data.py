@@ -41,9 +41,12 @@ _LOOK_ALIKE = re.compile(f"[{''.join(LOOK_ALIKES)}！-～。]")
 
 DIGIT_WORDS = {w: str(i) for i, w in enumerate("zero one two three four five six seven eight nine".split())}
 _DIGIT_WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
-# A disguise worth a second look: a bracketed or spaced sign word, or seven spelled digits on end.
+# Only texts with one of these can gain a match by rewriting: a bracketed or spaced sign word, or a spelled
+# digit beside a digit, a plus sign or another spelled digit, with no more between them than numbers hold.
 _DISGUISE = re.compile(
-    rf"[\[({{<] ?(?:at|dot|@|\.) ?[\])}}>]| dot |\b{_DIGIT_WORD}(?:[ -]{_DIGIT_WORD}){{6}}", re.IGNORECASE
+    rf"[\[({{<] ?(?:at|dot|@|\.) ?[\])}}>]| dot "
+    rf"|\b{_DIGIT_WORD}\b[ ().-]*(?:[0-9]|{_DIGIT_WORD}\b)|[0-9+][ ().-]*\b{_DIGIT_WORD}\b",
+    re.IGNORECASE,
 )
 # Without brackets, "at" and "dot" are read as signs only before a common top-level domain.
 _TOP_LEVEL = "(?:com|org|net|edu|gov|info|biz|io|co|eu|uk|de|fr|es|it|nl)"

@@ -181,6 +181,10 @@ def test_plain_personal_data_matches_the_patterns(spark, data_dir):
         ("ask jаne@exаmple.org now", "email", "jаne@exаmple.org"),  # Cyrillic а
         ("call plus one two three four five five five six seven eight nine.", "phone", "plus one two three four five five five six seven eight nine"),
         ("at １０.２０.３０.４０ there", "ip", "１０.２０.３０.４０"),
+        ("call +1 five five five 123 4567 now", "phone", "+1 five five five 123 4567"),
+        ("call +one (555) 123-4567 now", "phone", "+one (555) 123-4567"),
+        ("paid by 4111 1111 1111 one one one one today", "card", "4111 1111 1111 one one one one"),
+        ("host 10.20.30.four is down", "ip", "10.20.30.four"),
     ],
 )
 def test_disguised_data_maps_back_to_the_source(text, kind, source):
