@@ -14,20 +14,27 @@ from pyspark.sql import functions as F
 from campaign_signals.llm.native_text import BLANKS, bound
 
 LEAST_SITES = 8
+# Lines of so many characters don't repeat by chance, so fewer sites tell that they are shared.
+LONG_LINE = 40
+LEAST_SITES_LONG = 3
 SKETCH_BITS = 10
 MARGIN = 0.2  # six standard errors of a sketch of 2**10 registers
 
 
 def shared_lines(lines: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
-    """Lines carried by at least ``least_sites`` sites, from (line, site, place).
+    """Lines carried by at least ``least_sites`` sites, from (line, is_long, site, place).
 
-    Returns line and ``first``, the smallest ``place`` that holds it.
+    For long lines ``LEAST_SITES_LONG`` sites are enough. Returns line and
+    ``first``, the smallest ``place`` that holds it.
     """
+    least = F.when(F.col("is_long"), min(least_sites, LEAST_SITES_LONG)).otherwise(least_sites)
     spread = lines.groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"), F.min("place").alias("first")
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
+        F.min("place").alias("first"),
+        F.max("is_long").alias("is_long"),
     )
-    candidates = spread.where(F.col("sites") >= least_sites * (1 - MARGIN))
-    near = candidates.where(F.col("sites") <= least_sites * (1 + MARGIN))
+    candidates = spread.where(F.col("sites") >= least * (1 - MARGIN))
+    near = candidates.where(F.col("sites") <= least * (1 + MARGIN))
     exact = (
         lines.join(near.select("line"), "line", "left_semi")
         .groupBy("line")
@@ -35,7 +42,7 @@ def shared_lines(lines: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
     )
     return (
         candidates.join(exact, "line", "left")
-        .where(F.coalesce("exact_sites", "sites") >= least_sites)
+        .where(F.coalesce("exact_sites", "sites") >= least)
         .select("line", "first")
     )
 
@@ -43,7 +50,7 @@ def shared_lines(lines: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
 def remove_shared_lines(docs: DataFrame, site: str = "source", least_sites: int = LEAST_SITES) -> DataFrame:
     """Cut lines found on many sites from all documents but the first that holds them.
 
-    Lines are compared without surrounding white space; blank lines stay. A
+    Long lines go from ``LEAST_SITES_LONG`` sites on. Lines are compared without surrounding white space; blank lines stay. A
     null site counts as a site of its own. Returns the document's row as struct
     ``doc``, its remaining ``text`` (null stays null), n_lines and n_removed.
     A document may lose all its text; its row stays. Of equal rows each keeps
@@ -59,7 +66,12 @@ def remove_shared_lines(docs: DataFrame, site: str = "source", least_sites: int
             F.posexplode(F.split("text", "\n")).alias("number", "content"),
         )
         .where(F.length(trimmed) > 0)
-        .select("site", F.xxhash64(trimmed).alias("line"), F.struct("doc_id", "identity", "number").alias("place"))
+        .select(
+            "site",
+            F.xxhash64(trimmed).alias("line"),
+            (F.length(trimmed) >= LONG_LINE).alias("is_long"),
+            F.struct("doc_id", "identity", "number").alias("place"),
+        )
     )
     removed = (
         lines.join(shared_lines(lines, least_sites), "line")

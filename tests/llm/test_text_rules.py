@@ -26,17 +26,32 @@ def test_lines_on_many_sites_stay_only_where_they_come_first(spark):
     assert found[110]["text"] == "On seven sites."
 
 
+def test_long_lines_go_in_tables_with_few_sites(spark):
+    passage = "This passage of a made-up licence is far too long to turn up on three sites by chance."
+    pair = "This made-up sentence stands on no more than two of the sites in the table."
+    rows = [(i, f"own {i}\n{passage}\nRead more\n{pair if i < 2 else ''}", f"site{i % 3}") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    found = {r["doc"]["doc_id"]: r["text"] for r in line_dedup.remove_shared_lines(docs).collect()}
+    assert found[0] == rows[0][1]
+    assert found[1] == f"own 1\nRead more\n{pair}"
+    assert found[5] == "own 5\nRead more\n"
+
+
 def test_line_removal_matches_exact_site_counts(spark, data_dir):
     docs = sorted(spark.read.parquet(f"{data_dir}/documents.parquet").collect())
     sites = defaultdict(set)
     for d in docs:
         for line in d["text"].split("\n"):
             sites[line.strip()].add(d["source"])
+
+    def least(line: str) -> int:
+        return line_dedup.LEAST_SITES_LONG if len(line) >= line_dedup.LONG_LINE else line_dedup.LEAST_SITES
+
     seen, expected = set(), {}
     for d in docs:
         kept = []
         for line in d["text"].split("\n"):
-            if not line.strip() or len(sites[line.strip()]) < line_dedup.LEAST_SITES or line.strip() not in seen:
+            if not line.strip() or len(sites[line.strip()]) < least(line.strip()) or line.strip() not in seen:
                 kept.append(line)
             seen.add(line.strip())
         expected[d["doc_id"]] = "\n".join(kept)
