@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import uuid
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from campaign_signals.llm import (
     training_order,
 )
 from campaign_signals.llm.documents import read
+from campaign_signals.session import shared_dir
 
 SHARDS = 8
 ORDER_KEY = 20240607
@@ -30,6 +33,14 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def local_path(uri: str) -> str:
+    """The mounted path of a ``file:`` URI; fixed-size records need files that can be written at any place."""
+    parts = urlsplit(uri)
+    if parts.scheme not in ("", "file"):
+        raise ValueError(f"shards need a mounted folder, not {uri}")
+    return unquote(parts.path)
+
+
 def shared_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without lines that many sources share."""
     found = line_dedup.remove_shared_lines(read(spark, folder))
@@ -46,8 +57,14 @@ def curve_ordered_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_ordered_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents' token ids in sequences of fixed length, in a shuffled training order."""
-    return training_order.in_training_order(read(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken"), ORDER_KEY)
+    """All documents' token ids in sequences of fixed length, in a shuffled training order.
+
+    The sequences are read from the shards that this job writes into a new
+    ``training-shards-*`` folder beside the session's checkpoints, where they stay.
+    """
+    shards = f"{local_path(shared_dir(spark))}/training-shards-{uuid.uuid4().hex}"
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    return training_order.written_in_training_order(read(spark, folder), ranks, ORDER_KEY, shards)
 
 
 def weighted_source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -129,24 +130,79 @@ def in_training_order(
 
 
 def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
-    """Write one file of fixed-size records per shard into a folder all executors share.
+    """Write one file of fixed-size records per shard into a folder all machines share.
 
-    A shard appears under its final name only when complete, so a lost or
-    repeated task never leaves half a file. Returns shard, path and records.
+    Every task writes its records at their own places, so a shard can be the
+    work of many tasks and a repeated task writes the same bytes again. Shards
+    get their final names once all are complete. Returns shard, path and records.
     """
+    os.makedirs(folder, exist_ok=True)
+    run = uuid.uuid4().hex
+
+    def path(shard: int) -> str:
+        return os.path.join(folder, f"shard-{shard:06d}.bin")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shards, records = batch["shard"].to_numpy(), batch["record"].to_numpy()
+            breaks = np.flatnonzero((np.diff(shards) != 0) | (np.diff(records) != 1)) + 1
+            edges = np.unique([0, *breaks, len(records)])
+            for first, end in pairwise(edges.tolist()):
+                tokens = batch["tokens"].slice(first, end - first).to_pylist()
+                with open(f"{path(shards[first])}.{run}", "wb", opener=_without_emptying) as file:
+                    file.seek(int(records[first]) * len(tokens[0]))
+                    file.writelines(tokens)
+            yield pa.RecordBatch.from_arrays([batch["shard"]], names=["shard"])
+
+    written = ordered.select("shard", "record", "tokens").mapInArrow(write, "shard int").groupBy("shard").count().collect()
+    for shard, _ in written:
+        os.replace(f"{path(shard)}.{run}", path(shard))
+    files = [(shard, path(shard), records) for shard, records in sorted(written)]
+    return ordered.sparkSession.createDataFrame(files, "shard int, path string, records bigint")
 
-    def write(key, rows):
-        import pandas as pd
 
-        rows = rows.sort_values("record")
-        path = os.path.join(folder, f"shard-{key[0]:06d}.bin")
-        partial = f"{path}.{uuid.uuid4().hex}"
-        with open(partial, "wb") as file:
-            file.writelines(rows["tokens"])
-        os.replace(partial, path)
-        return pd.DataFrame({"shard": [key[0]], "path": [path], "records": [len(rows)]})
+def _without_emptying(path: str, flags: int) -> int:
+    return os.open(path, flags & ~os.O_TRUNC, 0o666)
 
-    return ordered.groupBy("shard").applyInPandas(write, "shard int, path string, records bigint")
+
+def written_in_training_order(
+    docs: DataFrame,
+    ranks_path: str,
+    key: int,
+    folder: str,
+    length: int = SEQUENCE_TOKENS,
+    shard_sequences: int = SHARD_SEQUENCES,
+) -> DataFrame:
+    """Write the shards of ``docs`` into ``folder`` and return their sequences as the files hold them.
+
+    Columns and order are those of :func:`in_training_order`.
+    """
+    spark = docs.sparkSession
+    ordered = in_training_order(docs, ranks_path, key, length, shard_sequences)
+    total = sum(row["records"] for row in write_shards(ordered, folder).collect())
+    # Files don't tell padding from closing ids. At most one sequence per task that cut them is padded.
+    padded = dict(ordered.where(F.col("n_tokens") < length).select("slot", "n_tokens").collect())
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                slots = batch["slot"].slice(at, 1000)
+                numbers = slots.to_pylist()
+                found = islice(read_slots(folder, numbers[0], length, shard_sequences), len(numbers))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        slots,
+                        pa.array([n // shard_sequences for n in numbers], type=pa.int32()),
+                        pa.array([n % shard_sequences for n in numbers], type=pa.int32()),
+                        pa.array([padded.get(n, length) for n in numbers], type=pa.int32()),
+                        pa.array([ids.tobytes() for ids in found], type=pa.binary()),
+                    ],
+                    names=["slot", "shard", "record", "n_tokens", "tokens"],
+                )
+
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slots = spark.range(0, total, 1, partitions).withColumnRenamed("id", "slot")
+    return slots.mapInArrow(read, "slot bigint, shard int, record int, n_tokens int, tokens binary")
 
 
 def read_slots(

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from campaign_signals.llm import hilbert_shards, queries, source_mix, training_order
+from campaign_signals.session import shared_dir
 
 
 def fair_targets(sizes: dict, weights=(5, 2, 1), most=3) -> dict:
@@ -114,6 +116,26 @@ def test_shard_files_hold_every_token_once_and_resume(spark, small_dir, ranks_pa
     assert np.array_equal(found[1:], expected[1:])
 
 
+def test_training_order_is_written_to_shards_and_read_from_them(spark, small_dir, ranks_path):
+    def shards() -> set:
+        return set(Path(queries.local_path(shared_dir(spark))).glob("training-shards-*/*"))
+
+    earlier = shards()
+    rows = queries.training_ordered_sequences(spark, small_dir).collect()
+    assert [r["slot"] for r in rows] == list(range(len(rows)))
+    (file,) = shards() - earlier
+    assert file.name == "shard-000000.bin" and file.read_bytes() == b"".join(r["tokens"] for r in rows)
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    assert rows == sorted(training_order.in_training_order(docs, ranks_path, queries.ORDER_KEY).collect())
+
+
+def test_written_order_spans_shards_and_takes_odd_rows(odd_documents, no_documents, ranks_path, scratch):
+    for name, docs in {"odd": odd_documents, "none": no_documents}.items():
+        options = {"length": 64, "shard_sequences": 100}
+        rows = training_order.written_in_training_order(docs, ranks_path, 1, f"{scratch}/{name}", **options).collect()
+        assert rows == sorted(training_order.in_training_order(docs, ranks_path, 1, **options).collect())
+
+
 def test_training_order_takes_odd_rows(odd_documents, no_documents, ranks_path):
     assert training_order.in_training_order(no_documents, ranks_path, key=1).count() == 0
     slots = [r["slot"] for r in training_order.in_training_order(odd_documents, ranks_path, key=1).collect()]
