@@ -23,7 +23,8 @@ SYMBOLS = r"[#*$%&<>{}\[\]=_~^\\]"
 SHOUTS = r"[!?]{2,}"
 # A line is a navigation bar when there is a separator for every three words, or more.
 SEPARATORS = r"(?:^|\s)(?:\||»|›|>|·|•)(?=\s|$)"
-# Notices that name no subject of the text.
+# Notices that name no subject of the text. A line fails when there is one for every twenty words, or more;
+# a longer line that mentions one is prose.
 NOTICES = (
     r"(?i)\b(?:all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|accept (?:all )?cookies|"
     r"enable javascript|subscribe to our newsletter|skip to (?:main )?content)\b"
@@ -41,7 +42,7 @@ def failing(line: Column) -> Column:
         (F.regexp_count(line, F.lit(SYMBOLS)) * 10 > F.length(line))
         | (F.regexp_count(line, F.lit(SHOUTS)) * 4 >= n_words)
         | (F.regexp_count(line, F.lit(SEPARATORS)) * 3 >= n_words)
-        | line.rlike(NOTICES)
+        | (F.regexp_count(line, F.lit(NOTICES)) * 20 >= n_words)
     ) & (F.length(F.btrim(line, F.lit(native_text.BLANKS))) > 0)
 
 

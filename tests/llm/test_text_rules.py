@@ -103,6 +103,15 @@ def test_failing_lines_go_and_gutted_documents_are_rejected(spark):
     assert kept == {1: prose, 5: prose}
 
 
+def test_prose_that_mentions_a_notice_stays(spark):
+    prose = " ".join(f"plain{i}" for i in range(60))
+    article = f"{prose} changed its privacy policy {prose.replace('plain', 'more')}."
+    notice = "We use cookies on this made-up site, as our privacy policy and terms of service say."
+    docs = spark.createDataFrame([(1, article), (2, f"{article}\n{notice}")], "doc_id int, text string")
+    assert {r["text"] for r in line_quality.cleaned_documents(docs).collect()} == {article}
+    assert line_quality.cleaned_documents(docs).count() == 2
+
+
 def test_good_documents_stay_and_noisy_ones_mostly_go(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     rows = queries.line_quality_verdicts(spark, data_dir).join(labels, "doc_id").where("not base_failed").collect()
