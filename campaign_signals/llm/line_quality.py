@@ -50,31 +50,25 @@ def repeated_words(words: Column) -> Column:
     """Number of words inside a three-word window that occurs more than once.
 
     One array of hashes per text tells whether any window repeats. If so, it is
-    sorted with each window's place in the low bits, so repeats end up side by side.
+    sorted together with each window's place, so repeats end up side by side.
     """
-    right, left = (lambda x, bits, way=way: F.call_function(way, x, bits) for way in ("shiftright", "shiftleft"))
 
     def hashed(found: Column) -> Column:
         places = F.sequence(F.lit(0), F.greatest(F.size(found) - 3, F.lit(0)))
-        hashes = F.transform(places, lambda i: F.xxhash64(*[F.get(found, i + k) for k in range(3)]))
-        return F.struct(hashes.alias("hashes"), F.length(F.bin(F.size(found))).alias("bits"))
-
-    def placed(found: Column) -> Column:
-        bits = found["bits"]
-        numbers = F.transform(found["hashes"], lambda x, i: left(right(x, bits), bits).bitwiseOR(i.cast("long")))
-        return F.struct(F.sort_array(numbers).alias("sorted"), bits.alias("bits"))
-
-    def covered(found: Column) -> Column:
-        hash_at = lambda i: right(F.get(found["sorted"], i), found["bits"])
-        same = lambda x, i: F.coalesce(right(x, found["bits"]) == hash_at(i), F.lit(False))
-        repeats = F.filter(found["sorted"], lambda x, i: same(x, i + 1) | same(x, i - 1))
-        place = lambda x: x.bitwiseAND(left(F.lit(1).cast("long"), found["bits"]) - 1)
-        spans = F.transform(repeats, lambda x: F.array(*[place(x) + k for k in range(3)]))
+        return F.transform(places, lambda i: F.xxhash64(*[F.get(found, i + k) for k in range(3)]))
+
+    def placed(hashes: Column) -> Column:
+        return F.sort_array(F.transform(hashes, lambda x, i: F.struct(x.alias("hash"), i.alias("place"))))
+
+    def covered(windows: Column) -> Column:
+        same = lambda x, i: F.coalesce(x["hash"] == F.get(windows, i)["hash"], F.lit(False))
+        repeats = F.filter(windows, lambda x, i: same(x, i + 1) | same(x, i - 1))
+        spans = F.transform(repeats, lambda x: F.array(*[x["place"] + k for k in range(3)]))
         return F.size(F.array_distinct(F.flatten(spans)))
 
-    def counted(found: Column) -> Column:
-        repeats = F.size(F.array_distinct(found["hashes"])) < F.size(found["hashes"])
-        return F.when(repeats, native_text.bound(placed(found), covered)).otherwise(0)
+    def counted(hashes: Column) -> Column:
+        repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(repeats, native_text.bound(placed(hashes), covered)).otherwise(0)
 
     return native_text.bound(native_text.bound(words, hashed), counted)
 

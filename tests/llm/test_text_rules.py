@@ -90,6 +90,14 @@ def test_text_counts_match_plain_python(spark, data_dir, odd_documents):
         assert not (r["base_failed"] and r["kept"])
 
 
+def test_windows_with_nearly_equal_hashes_are_no_repeats(spark):
+    """The hashes of the first and the last three words differ in their low 17 bits only."""
+    others = " ".join(f"other{i}" for i in range(66_000))
+    text = f"w1257873 b c {others} one two three again one two three w15668013 b c"
+    docs = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    assert line_quality.measured(docs).first()["n_repeat_words"] == 6
+
+
 def test_failing_lines_go_and_gutted_documents_are_rejected(spark):
     prose = " ".join(f"plain{i}" for i in range(60)) + "."
     noise = " ".join(f"noise{i}###" for i in range(90))
