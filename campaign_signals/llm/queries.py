@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_signals.llm import (
+    collocations,
     fingerprints,
     hilbert_shards,
     line_dedup,
@@ -19,6 +20,7 @@ from campaign_signals.llm import (
     piece_counts,
     shingle_join,
     source_mix,
+    token_transducer,
     training_order,
 )
 from campaign_signals.llm.documents import read
@@ -105,3 +107,20 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def compared_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of a half-replaced copy, with their likeness."""
     return fingerprints.half_replaced(read(spark, folder))
+
+
+def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of token ids, with digests of the ids and of the text they decode to."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    decoded = token_transducer.decode(token_transducer.encode(read(spark, folder), ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def best_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best-scoring phrases of each language over all documents."""
+    return collocations.best_phrases(read(spark, folder))
