@@ -30,7 +30,7 @@ UNKNOWN_LANGUAGE = "und"
 SCORE_UNIT = 1_000_000
 PIECE_END = re.compile(r"[.,;:!?\n-\r]+")
 NOTHING, BREAK = 0, 1
-MOST_HELD_WORDS = 4_000_000
+MOST_HELD_WORDS = 2_000_000
 BIT_SET_SLOTS = 2**25
 BITMAP_BYTES = 4096  # of one bitmap that Spark builds
 FIRST_WORD_FACTOR = 998_244_353
