@@ -16,20 +16,24 @@ from __future__ import annotations
 
 import base64
 import sys
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 UNEVEN_SPACES = regex.compile(r"\s\s|\s$")
-MOST_STATES = 300_000
+MOST_STATES = 250_000
 MOST_WORDS = 600_000
 LONGEST_KEPT_WORD = 60
+TEXTS_AT_ONCE = 500
+ID_BYTES = 4
 NEVER = sys.maxsize
 TOP = 0
 
@@ -76,18 +80,18 @@ class Fit:
 
 
 class State:
-    """Guesses about the bytes read so far.
+    """Guesses about the bytes read so far, and the steps from here that were worked out.
 
     Each guess holds its tokens that are not emitted yet, its last token, and the
-    node of the vocabulary tree that the bytes after that token lead to.
+    node of the vocabulary tree that the bytes after that token lead to. Older
+    guesses, with fewer tokens, come first.
     """
 
-    __slots__ = ("guesses", "rest", "steps")
+    __slots__ = ("guesses", "steps")
 
     def __init__(self, guesses: tuple) -> None:
         self.guesses = guesses
         self.steps: dict[int, tuple[tuple[int, ...], State]] = {}
-        self.rest = next(tokens for tokens, _, node in guesses if node == TOP)
 
 
 class Transducer:
@@ -95,10 +99,11 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.fit = Fit(ranks)
+        self.whole = {self.fit.bytes[rank]: (rank,) for rank in self.fit.reachable}
         self.children: list[dict[int, int]] = [{}]
         self.complete: list[int | None] = [None]
-        for rank in self.fit.reachable:
-            self._add(self.fit.bytes[rank], rank)
+        for token, (rank,) in self.whole.items():
+            self._add(token, rank)
         self._forget()
 
     def _add(self, token: bytes, rank: int) -> None:
@@ -116,6 +121,7 @@ class Transducer:
         self.states = {self.start.guesses: self.start}
 
     def _step(self, state: State, byte: int) -> tuple[tuple[int, ...], State]:
+        """Tokens that all guesses agree on after one more byte, and the state that follows."""
         guesses = []
         for tokens, last, node in state.guesses:
             node = self.children[node].get(byte)
@@ -126,27 +132,33 @@ class Transducer:
             token = self.complete[node]
             if token is not None and (last is None or self.fit.side_by_side(last, token)):
                 guesses.append(((*tokens, token), token, TOP))
-        agreed = commonprefix([tokens for tokens, _, _ in guesses])
-        found = tuple((tokens[len(agreed) :], last, node) for tokens, last, node in guesses)
+        agreed = ()
+        if guesses[0][0]:
+            agreed = tuple(commonprefix([tokens for tokens, _, _ in guesses]))
+            guesses = [(tokens[len(agreed) :], last, node) for tokens, last, node in guesses]
+        found = tuple(guesses)
         after = self.states.get(found)
         if after is None:
             after = self.states[found] = State(found)
-        state.steps[byte] = agreed, after
-        return agreed, after
+        step = state.steps[byte] = agreed, after
+        return step
 
     def encode(self, piece: bytes) -> tuple[int, ...]:
-        if len(self.states) > MOST_STATES:
-            self._forget()
+        if piece in self.whole:
+            return self.whole[piece]
         state, ids = self.start, []
         for byte in piece:
             tokens, state = state.steps.get(byte) or self._step(state, byte)
             if tokens:
                 ids += tokens
-        return (*ids, *state.rest)
+                if len(self.states) > MOST_STATES:
+                    self._forget()
+                    state = self.states.setdefault(state.guesses, State(state.guesses))
+        return (*ids, *next(tokens for tokens, _, node in state.guesses if node == TOP))
 
 
 class TextEncoder(dict):
-    """Ids of whole texts; those of short words, each with the space before it, are kept.
+    """Ids of whole texts, as 32-bit integers; those of short words, each with the space before it, are kept.
 
     A single space between other characters always opens the match that follows
     it, so a text can be cut there without changing its matches.
@@ -156,10 +168,11 @@ class TextEncoder(dict):
         super().__init__()
         self.transducer = Transducer(ranks)
 
-    def _matched(self, text: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(self.transducer.encode(piece.encode()) for piece in SPLIT.findall(text)))
+    def _matched(self, text: str) -> bytes:
+        pieces = SPLIT.findall(text)
+        return array("i", chain.from_iterable(self.transducer.encode(piece.encode()) for piece in pieces)).tobytes()
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
         ids = self._matched(" " + word)
         if len(word) <= LONGEST_KEPT_WORD:
             if len(self) >= MOST_WORDS:
@@ -167,14 +180,12 @@ class TextEncoder(dict):
             self[word] = ids
         return ids
 
-    def of(self, text: str | None) -> list[int]:
+    def of(self, text: str | None) -> bytes:
         """Ids of a text, each match of the split pattern encoded for itself; none for a null text."""
-        if not text:
-            return []
-        if UNEVEN_SPACES.search(text):
-            return list(self._matched(text))
+        if not text or UNEVEN_SPACES.search(text):
+            return self._matched(text or "")
         first, *rest = text.split(" ")
-        return [*self._matched(first), *chain.from_iterable(map(self.__getitem__, rest))]
+        return self._matched(first) + b"".join(map(self.__getitem__, rest))
 
 
 def _following() -> dict[int, tuple[range, ...]]:
@@ -267,8 +278,12 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(ranks.value)
         for batch in batches:
-            ids = pa.array((encoder.of(text.as_py()) for text in batch["text"]), type=pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], names=["doc_id", "ids"])
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                some = batch.slice(start, TEXTS_AT_ONCE)
+                ids = [encoder.of(text.as_py()) for text in some["text"]]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int64) // ID_BYTES
+                lists = pa.LargeListArray.from_arrays(ends, np.frombuffer(b"".join(ids), dtype=np.int32))
+                yield pa.RecordBatch.from_arrays([some["doc_id"], lists.cast(pa.list_(pa.int32()))], names=["doc_id", "ids"])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {doc_id}, ids array<int>")

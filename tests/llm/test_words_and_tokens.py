@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from array import array
 from collections import Counter, defaultdict
 
 import pytest
@@ -32,7 +33,7 @@ def merging(ranks):
 
 @given(text=st.one_of(st.text(), st.text(alphabet="aeinst '\n\t-1é漢")))
 def test_transducer_gives_the_ids_of_merging(encoder, merging, text):
-    assert encoder.of(text) == merging.encode_ordinary(text)
+    assert [*array("i", encoder.of(text))] == merging.encode_ordinary(text)
 
 
 def test_transducer_gives_every_token_and_every_pair_of_tokens(encoder, merging, ranks):
@@ -43,12 +44,13 @@ def test_transducer_gives_every_token_and_every_pair_of_tokens(encoder, merging,
         assert list(encoder.transducer.encode(piece)) == merging._core_bpe.encode_single_piece(piece)
 
 
-def test_states_can_be_forgotten_between_pieces(ranks, merging, monkeypatch):
-    monkeypatch.setattr(token_transducer, "MOST_STATES", 20)
+def test_states_can_be_forgotten_at_any_place(ranks, merging, monkeypatch):
+    monkeypatch.setattr(token_transducer, "MOST_STATES", 7)
     monkeypatch.setattr(token_transducer, "MOST_WORDS", 5)
     small = token_transducer.TextEncoder(ranks)
-    text = "Every one of these words leads to states that are soon forgotten again."
-    assert [small.of(text), small.of(text)] == [merging.encode_ordinary(text)] * 2
+    text = "Every one of these words leads to states that are soon forgotten again. " + "Once" * 40 + " more"
+    for t in (text, text[::-1], text):
+        assert [*array("i", small.of(t))] == merging.encode_ordinary(t)
 
 
 @given(data=st.binary(), cuts=st.lists(st.integers(0, 30)))
