@@ -111,14 +111,7 @@ def compared_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_and_decoded(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of token ids, with digests of the ids and of the text they decode to."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = token_transducer.decode(token_transducer.encode(read(spark, folder), ranks), ranks)
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    return token_transducer.round_trips(read(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
 def best_collocations(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ import sys
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 from os.path import commonprefix
 
@@ -30,6 +31,8 @@ from pyspark.sql import DataFrame
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 UNEVEN_SPACES = regex.compile(r"\s\s|\s$")
 MOST_STATES = 250_000
+OUTPUT_BITS = 24
+MOST_OUTPUTS = 2**OUTPUT_BITS - 1
 MOST_WORDS = 600_000
 LONGEST_KEPT_WORD = 60
 TEXTS_AT_ONCE = 500
@@ -79,24 +82,16 @@ class Fit:
                 until, left = left, self.halves[left][1]
 
 
-class State:
-    """Guesses about the bytes read so far, and the steps from here that were worked out.
+class Transducer:
+    """Token ids of one piece of text, read byte by byte.
 
-    Each guess holds its tokens that are not emitted yet, its last token, and the
-    node of the vocabulary tree that the bytes after that token lead to. Older
-    guesses, with fewer tokens, come first.
+    A state is a number for the guesses about the bytes read so far. Each guess
+    holds its tokens that are not emitted yet, its last token, and the node of the
+    vocabulary tree that the bytes after that token lead to. Older guesses, with
+    fewer tokens, come first. A step is kept as one number: the next state, then
+    the number of the tokens that are emitted.
     """
 
-    __slots__ = ("guesses", "steps")
-
-    def __init__(self, guesses: tuple) -> None:
-        self.guesses = guesses
-        self.steps: dict[int, tuple[tuple[int, ...], State]] = {}
-
-
-class Transducer:
-    """Token ids of one piece of text, read byte by byte."""
-
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.fit = Fit(ranks)
         self.whole = {self.fit.bytes[rank]: (rank,) for rank in self.fit.reachable}
@@ -117,13 +112,18 @@ class Transducer:
         self.complete[node] = rank
 
     def _forget(self) -> None:
-        self.start = State((((), None, TOP),))
-        self.states = {self.start.guesses: self.start}
-
-    def _step(self, state: State, byte: int) -> tuple[tuple[int, ...], State]:
-        """Tokens that all guesses agree on after one more byte, and the state that follows."""
+        self.guesses: list[tuple] = []
+        self.states: dict[tuple, int] = {}
+        self.emitted: list[tuple[int, ...]] = []
+        self.outputs: dict[tuple[int, ...], int] = {}
+        self.steps: dict[int, int] = {}
+        _numbered((), self.outputs, self.emitted)
+        _numbered((((), None, TOP),), self.states, self.guesses)
+
+    def _step(self, state: int, byte: int) -> int:
+        """Work out one more byte: emit the tokens that all guesses agree on."""
         guesses = []
-        for tokens, last, node in state.guesses:
+        for tokens, last, node in self.guesses[state]:
             node = self.children[node].get(byte)
             if node is None:
                 continue
@@ -136,25 +136,44 @@ class Transducer:
         if guesses[0][0]:
             agreed = tuple(commonprefix([tokens for tokens, _, _ in guesses]))
             guesses = [(tokens[len(agreed) :], last, node) for tokens, last, node in guesses]
-        found = tuple(guesses)
-        after = self.states.get(found)
-        if after is None:
-            after = self.states[found] = State(found)
-        step = state.steps[byte] = agreed, after
+        after = _numbered(tuple(guesses), self.states, self.guesses)
+        step = self.steps[state << 8 | byte] = after << OUTPUT_BITS | _numbered(agreed, self.outputs, self.emitted)
         return step
 
+    def _end(self, state: int, byte: int) -> tuple[int, ...]:
+        """Tokens not emitted yet if the text ends with this byte: those of the one guess that is complete."""
+        for tokens, last, node in self.guesses[state]:
+            node = self.children[node].get(byte)
+            token = None if node is None else self.complete[node]
+            if token is not None and (last is None or self.fit.side_by_side(last, token)):
+                return (*tokens, token)
+        raise ValueError("the vocabulary lacks single bytes")
+
     def encode(self, piece: bytes) -> tuple[int, ...]:
+        """Token ids of a piece that is not empty."""
         if piece in self.whole:
             return self.whole[piece]
-        state, ids = self.start, []
-        for byte in piece:
-            tokens, state = state.steps.get(byte) or self._step(state, byte)
-            if tokens:
-                ids += tokens
-                if len(self.states) > MOST_STATES:
+        state, ids = 0, []
+        for byte in piece[:-1]:
+            step = self.steps.get(state << 8 | byte)
+            if step is None:
+                if len(self.guesses) > MOST_STATES:
+                    guesses = self.guesses[state]
                     self._forget()
-                    state = self.states.setdefault(state.guesses, State(state.guesses))
-        return (*ids, *next(tokens for tokens, _, node in state.guesses if node == TOP))
+                    state = _numbered(guesses, self.states, self.guesses)
+                step = self._step(state, byte)
+            state = step >> OUTPUT_BITS
+            if step & MOST_OUTPUTS:
+                ids += self.emitted[step & MOST_OUTPUTS]
+        return (*ids, *self._end(state, piece[-1]))
+
+
+def _numbered(value: tuple, numbers: dict[tuple, int], values: list[tuple]) -> int:
+    """The value's number, a new one if it has none."""
+    number = numbers.setdefault(value, len(values))
+    if number == len(values):
+        values.append(value)
+    return number
 
 
 class TextEncoder(dict):
@@ -267,6 +286,33 @@ def decoder(lines: bytes) -> Decoder:
     return Decoder(parse_ranks(lines))
 
 
+def round_trips(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to.
+
+    Returns doc_id, n_tokens, ids_sha256 (of the decimal ids with single spaces
+    between them) and decoded_sha256. Comparing them shows whether two
+    tokenizations agree, and whether a text survives, without storing any ids.
+    Odd rows count as in :func:`encode`.
+    """
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    digests = pa.schema([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
+
+    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, stream = text_encoder(ranks.value), decoder(ranks.value).stream
+        for batch in batches:
+            rows = []
+            for text in batch["text"]:
+                ids = array("i", encoder.of(text.as_py()))
+                decoded = "".join(stream(ids)).encode()
+                rows.append((len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(decoded).hexdigest()))
+            columns = [pa.array([row[i] for row in rows], type=field.type) for i, field in enumerate(digests)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names=["doc_id", *digests.names])
+
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    columns = f"doc_id {doc_id}, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return docs.select("doc_id", "text").mapInArrow(digested, columns)
+
+
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """doc_id and token ``ids`` of every document, whole texts without special tokens.
 

@@ -6,6 +6,7 @@ import random
 import re
 from array import array
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import pytest
 import tiktoken
@@ -73,6 +74,16 @@ def test_texts_survive_encoding_and_decoding(odd_documents, no_documents, ranks_
     assert token_transducer.decode(token_transducer.encode(blanks, ranks_path), ranks_path).first()["text"] == blanks.first()["text"]
 
 
+def test_round_trips_digest_ids_and_texts(odd_documents, no_documents, ranks_path, merging):
+    def digests(text: str) -> tuple:
+        ids = merging.encode_ordinary(text)
+        return len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(text.encode()).hexdigest()
+
+    found = Counter(tuple(r) for r in token_transducer.round_trips(odd_documents, ranks_path).collect())
+    assert found == Counter((r["doc_id"], *digests(r["text"] or "")) for r in odd_documents.collect())
+    assert token_transducer.round_trips(no_documents, ranks_path).count() == 0
+
+
 def one_letter_apart(a: str, b: str) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b, strict=True)) == 1
