@@ -23,8 +23,10 @@ from pyspark.sql import types as T
 from campaign_signals.functions.dates import to_utc_instant, ts_lit, utc_date
 from campaign_signals.schemas import METRIC_SNAPSHOT_COLUMNS
 
-# Exact decimal form of a channel value (ad spend in micros can be large).
+# Exact decimal form of a metric's value, ratios included.
 VALUE_DECIMAL = T.DecimalType(27, 12)
+# Exact decimal form of an amount to add up: ad spend in micros can be very large.
+AMOUNT_DECIMAL = T.DecimalType(28, 9)
 # A threshold's digits, few enough that its product with a value is exact too.
 THRESHOLD_DECIMAL = T.DecimalType(10, 8)
 
@@ -44,6 +46,13 @@ def _exact(x: Column) -> Column:
     return x.try_cast(VALUE_DECIMAL)
 
 
+def exact_amount(x: Column) -> Column:
+    """An amount to add up; no number counts as missing, and one that does not fit fails the query."""
+    too_large = F.abs(x) >= F.lit(1e19)
+    failed = F.raise_error(F.concat(F.lit("amount too large to add up exactly: "), x.cast("string")))
+    return F.when(too_large & ~F.isnan(x), failed.cast(AMOUNT_DECIMAL)).otherwise(x.try_cast(AMOUNT_DECIMAL))
+
+
 def _ratio(num: Column, den: Column) -> Column:
     """num / den as a double; null when the divisor is 0 or null."""
     return F.when(den != 0, num.cast(T.DoubleType()) / den.cast(T.DoubleType()))
@@ -71,7 +80,7 @@ def normalize_channel_metrics(channel_rows: DataFrame) -> DataFrame:
     )
 
     def total(field: str) -> Column:
-        return F.sum(F.when(F.col("field") == field, _exact(F.col("value"))))
+        return F.sum(F.when(F.col("field") == field, exact_amount(F.col("value"))))
 
     deal = F.col("field") == "open_deal_amount"
     per_group = dated.groupBy("run_id", "client_id", "channel").agg(
@@ -86,7 +95,9 @@ def normalize_channel_metrics(channel_rows: DataFrame) -> DataFrame:
         total("goal_completions").alias("goal_completions"),
         total("new_leads").alias("new_leads"),
         total("new_mqls").alias("new_mqls"),
-        F.max_by(F.col("value"), F.when(deal & F.col("value").isNotNull(), F.col("day"))).alias("deal_amount"),
+        F.max_by(
+            F.col("value"), F.when(deal & F.col("value").isNotNull(), F.struct("day", "fetched_at", "row_id"))
+        ).alias("deal_amount"),
     )
     channel = F.col("channel")
     ads_spend = F.when(channel == "google_ads", F.col("cost_micros") / F.lit(1_000_000)).otherwise(F.col("spend"))
@@ -223,7 +234,9 @@ def flag_anomalies(deltas: DataFrame, thresholds: DataFrame, default: float = DE
     """
     with_threshold = with_thresholds(deltas, thresholds, default)
     value, prior = _exact(F.col("value")), _exact(F.col("prior_value"))
-    reaches = F.abs(value - prior) >= F.col("threshold").try_cast(THRESHOLD_DECIMAL) * F.abs(prior)
+    exactly = F.abs(value - prior) >= F.col("threshold").try_cast(THRESHOLD_DECIMAL) * F.abs(prior)
+    # Values and thresholds too large for exact decimals are compared as they are.
+    reaches = F.coalesce(exactly, F.abs(F.col("delta_abs")) >= F.col("threshold") * F.abs(F.col("prior_value")))
     flagged = with_threshold.where(F.col("delta_pct").isNotNull() & reaches)
     return flagged.select(
         "run_id",
@@ -315,7 +328,7 @@ def summary_bar(deltas: DataFrame) -> DataFrame:
     paid = deltas.where(F.col("channel").isin(*PAID_CHANNELS) & F.col("metric").isin("spend", "conversions"))
 
     def total(metric: str) -> Column:
-        return F.sum(F.when(F.col("metric") == metric, _exact(F.col("value")))).cast(T.DoubleType())
+        return F.sum(F.when(F.col("metric") == metric, exact_amount(F.col("value")))).cast(T.DoubleType())
 
     week = paid.groupBy("client_id", "period_start").agg(
         F.max("period_end").alias("period_end"),

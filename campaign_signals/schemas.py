@@ -145,6 +145,48 @@ ANOMALY_THRESHOLDS_SCHEMA = T.StructType(
     ]
 )
 
+CAMPAIGN_RESULTS_SCHEMA = T.StructType(
+    [
+        T.StructField("result_id", T.LongType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("spend", T.DoubleType()),
+        T.StructField("conversions", T.LongType()),
+    ]
+)
+
+BUDGETS_SCHEMA = T.StructType(
+    [
+        T.StructField("budget_id", T.LongType()),
+        T.StructField("client_id", T.StringType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("month", T.DateType()),
+        T.StructField("budget", T.DoubleType()),
+        T.StructField("set_at", T.TimestampType()),
+    ]
+)
+
+TOUCHPOINTS_SCHEMA = T.StructType(
+    [
+        T.StructField("touch_id", T.LongType()),
+        T.StructField("contact_id", T.LongType()),
+        T.StructField("client_id", T.StringType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("touched_at", T.TimestampType()),
+    ]
+)
+
+CONVERSION_EVENTS_SCHEMA = T.StructType(
+    [
+        T.StructField("conversion_id", T.LongType()),
+        T.StructField("contact_id", T.LongType()),
+        T.StructField("client_id", T.StringType()),
+        T.StructField("converted_at", T.TimestampType()),
+        T.StructField("pipeline_value", T.DoubleType()),
+    ]
+)
+
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
@@ -204,4 +246,8 @@ TABLE_SCHEMAS = {
     "metric_snapshots": METRIC_SNAPSHOTS_SCHEMA,
     "channel_rows": CHANNEL_ROWS_SCHEMA,
     "anomaly_thresholds": ANOMALY_THRESHOLDS_SCHEMA,
+    "campaign_results": CAMPAIGN_RESULTS_SCHEMA,
+    "budgets": BUDGETS_SCHEMA,
+    "touchpoints": TOUCHPOINTS_SCHEMA,
+    "conversion_events": CONVERSION_EVENTS_SCHEMA,
 }
