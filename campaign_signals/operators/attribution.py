@@ -1,9 +1,8 @@
 """Attribute a client's CRM leads and pipeline value to its paid channels.
 
-The tables hold channel totals, not individual conversion paths, so the
-attribution is proportional: each paid channel's share of the week's paid
-conversions receives the same share of the week's CRM leads and pipeline value.
-The current view of every metric is the latest version over the snapshot
+For clients whose contacts are not tracked, channel totals give a proportional
+attribution: each paid channel's share of the week's paid conversions receives
+the same share of the week's CRM leads and pipeline value. The current view of every metric is the latest version over the snapshot
 history and the channel data not yet snapshotted.
 """
 
@@ -30,7 +29,7 @@ def current_metrics(snapshots: DataFrame, channel_rows: DataFrame | None = None)
     return latest_metric_snapshot(rows)
 
 
-def channel_attribution(current: DataFrame) -> DataFrame:
+def conversion_share_attribution(current: DataFrame) -> DataFrame:
     """Per client, week and paid channel: conversions, their share, and the
     leads and pipeline value attributed by that share."""
     week = ["client_id", "period_start"]

@@ -45,3 +45,30 @@ def rank_descending(df: DataFrame, key: Column, rank_col: str, partitions: int |
         "_rank_key", (F.col("_above_parts") + F.col("_above_here") + 1).cast(T.LongType()).alias(rank_col)
     )
     return keyed.join(ranks, on="_rank_key", how="inner").drop("_rank_key")
+
+
+def count_below(df: DataFrame, group: str, value: str, partitions: int | None = None) -> DataFrame:
+    """Per distinct value of each group: ``same`` rows with it, rows ``below`` it, and the group's ``total``.
+
+    Ranges are cut by group and value together, so a group of any size spreads
+    over many tasks. A group's ranges are linked by one row each.
+    """
+    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("same"))
+    n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
+    # Stored once: both uses below must see the same rows in the same ranges.
+    ranged = materialize(counts.repartitionByRange(n_parts, group, value).withColumn("_part", F.spark_partition_id()))
+    of_group = Window.partitionBy(group)
+    earlier_parts = of_group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (
+        ranged.groupBy(group, "_part")
+        .agg(F.sum("same").alias("_held"))
+        .select(
+            group, "_part", F.coalesce(F.sum("_held").over(earlier_parts), F.lit(0)).alias("_before"),
+            F.sum("_held").over(of_group).alias("total"),
+        )
+    )
+    earlier_here = Window.partitionBy(group, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    here = ranged.withColumn("_here", F.coalesce(F.sum("same").over(earlier_here), F.lit(0)))
+    return here.join(parts, [group, "_part"]).select(
+        group, value, "same", (F.col("_before") + F.col("_here")).alias("below"), "total"
+    )

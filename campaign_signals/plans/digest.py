@@ -115,9 +115,9 @@ def performance_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.performance_forecast(_snapshots(spark, base_dir))
 
 
-def channel_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+def conversion_share_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """CRM leads and pipeline value attributed to paid channels by conversion share."""
     current = attribution.current_metrics(
         _snapshots(spark, base_dir), read_table(spark, base_dir, "channel_rows")
     )
-    return attribution.channel_attribution(current)
+    return attribution.conversion_share_attribution(current)

@@ -17,6 +17,7 @@ TABLES = (
     "metric_snapshots",
     "channel_rows",
     "anomaly_thresholds",
+    "campaign_results",
 )
 
 

@@ -100,7 +100,7 @@ def test_attribution_matches_pandas(spark, data_dir):
     cur = pd.DataFrame([r.asDict() for r in attribution.current_metrics(snaps, rows).collect()])
     got = {
         (r["client_id"], r["period_start"], r["channel"]): r
-        for r in digest.channel_attribution(spark, data_dir).collect()
+        for r in digest.conversion_share_attribution(spark, data_dir).collect()
     }
     paid = cur[cur.channel.isin(["google_ads", "meta"]) & (cur.metric == "conversions")]
     assert len(got) == len(paid)
