@@ -584,3 +584,22 @@ def client_digest(snapshots: DataFrame, summary: DataFrame, cards: DataFrame, an
         "run_id", "client_id", "period_start", "period_end", payload.alias("digest"),
         F.to_json(payload).alias("digest_json"),
     )
+
+
+def portfolio_health(digests: DataFrame, snapshots: DataFrame, workspaces: DataFrame) -> DataFrame:
+    """All clients side by side in the latest digest run.
+
+    The latest run is the one with the last fresh snapshot. A client without a
+    digest in it has no figures and all its connected channels stale. Amounts stay
+    in the client's currency.
+    """
+    latest = snapshots.where(~F.col("is_stale")).agg(F.max(F.struct("fetched_at", "run_id"))["run_id"]).first()[0]
+    digest = digests.where(F.col("run_id") == F.lit(latest)).select("client_id", "digest")
+    summary = ["total_spend", "total_conversions", "blended_cpa", "spend_delta_pct", "conversions_delta_pct", "cpa_delta_pct"]
+    stale = F.transform(F.filter("digest.freshness", lambda mark: mark["is_stale"]), lambda mark: mark["channel"])
+    return workspaces.join(digest, "client_id", "left").select(
+        "client_id", "name", "currency", F.lit(latest).cast("string").alias("run_id"),
+        *[F.col(f"digest.summary.{c}").alias(c) for c in summary],
+        F.when(F.col("digest").isNull(), 0).otherwise(F.size("digest.anomalies")).cast("long").alias("anomalies"),
+        F.array_sort(F.when(F.col("digest").isNull(), F.array_distinct("channels")).otherwise(stale)).alias("stale_channels"),
+    )

@@ -121,3 +121,10 @@ def conversion_share_attribution(spark: SparkSession, base_dir: str) -> DataFram
         _snapshots(spark, base_dir), read_table(spark, base_dir, "channel_rows")
     )
     return attribution.conversion_share_attribution(current)
+
+
+def portfolio_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spend, conversions, anomalies and stale channels of every client in the latest run."""
+    return digest.portfolio_health(
+        client_digest(spark, base_dir), _snapshots(spark, base_dir), read_table(spark, base_dir, "workspaces")
+    )

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campaign_signals.functions.risk import DEFAULT_RISK_MODEL, RiskModel
-from campaign_signals.operators.flatten import daily_columns, flatten_payloads
+from campaign_signals.operators.flatten import daily_columns, flatten_payloads, location_attributes
 from campaign_signals.operators.quality import PAYLOAD_RULES, check_payloads, missing_columns, row_violations
 from campaign_signals.operators.reports import rows_per_location
 from campaign_signals.schemas import (
@@ -33,6 +33,7 @@ from campaign_signals.schemas import (
     DEAD_LETTER_SCHEMA,
     WEATHER_PAYLOADS_COLUMNS,
 )
+from campaign_signals.plans import journal, loads
 from campaign_signals.sinks import tables
 from campaign_signals.sinks.tables import TableSpec
 from campaign_signals.sources import fetch, requests
@@ -116,13 +117,15 @@ def ingest_weather_run(
     run_id: str,
     clock: dt.datetime | None = None,
     model: RiskModel = DEFAULT_RISK_MODEL,
+    wanted_days: DataFrame | None = None,
 ) -> IngestResult:
     """Check, flatten, score and append one run's payloads, all or nothing.
 
     Failed fetches are skipped and reported; if every fetch failed the job
     raises :class:`AllFetchesFailed`. Payload checks run before flattening and
     row checks run per location over the whole batch. Any violation means
-    nothing is appended and ``rows`` is empty.
+    nothing is appended and ``rows`` is empty. With ``wanted_days`` (location,
+    fetch_date), other days are checked but not appended.
     """
     spark = payloads.sparkSession
     ingested_at = clock or _now()
@@ -174,6 +177,8 @@ def ingest_weather_run(
     if not violations.isEmpty():
         empty = spark.createDataFrame([], DAILY_WEATHER_SCHEMA)
         return IngestResult("rejected", empty, failed, violations, rows_per_location(empty))
+    if wanted_days is not None:
+        rows = tables.materialize(rows.join(wanted_days, ["location", "fetch_date"], "left_semi"))
     tables.append(rows, daily_table)
     loaded = daily_columns(rows)
     return IngestResult("loaded", loaded, failed, violations, rows_per_location(loaded))
@@ -273,9 +278,12 @@ def ingest_with_quarantine(
     With ``run_id`` None every landed run in ``payloads`` is processed in one
     pass. ``rows`` of the result holds one row per successful fetch: location,
     outcome (``LOADED`` or ``QUARANTINED``), the first failed rule and the rows
-    loaded.
+    loaded. A load that was stopped before is completed under its own clock.
     """
-    ingested_at = clock or _now()
+    load = journal.begin(
+        payloads.sparkSession, journal.beside(daily_table), f"quarantine {run_id or 'all runs'}", clock or _now()
+    )
+    ingested_at = load.clock
     selected = payloads if run_id is None else payloads.where(F.col("run_id") == F.lit(run_id))
     run = _land_payloads(selected)
     _gate_all_failed(run)
@@ -284,8 +292,9 @@ def ingest_with_quarantine(
     rejected = outcomes.where(F.col("outcome") == "QUARANTINED").select(
         *WEATHER_PAYLOADS_COLUMNS, "rule", "detail", F.lit(ingested_at).alias("quarantined_at")
     )
-    tables.append(rejected, dead_letters)
-    tables.append(accepted, daily_table)
+    load.append(rejected, dead_letters, "quarantined_at")
+    load.append(accepted, daily_table, "ingested_at")
+    load.finish()
     report = outcomes.select("payload_id", "location", "outcome", "rule", "rows_loaded")
     violations = outcomes.where(F.col("rule").isNotNull()).select(
         "payload_id", "run_id", "location", "rule", "detail"
@@ -309,21 +318,25 @@ def replay_quarantined_payloads(
     a replay is not loaded again. Each attempt is appended to the replay log,
     which therefore marks replayed payloads and keeps the latest rule and
     detail of those still failing. Returns one row per dead-letter payload_id:
-    outcome, rule and rows loaded by this replay.
+    outcome, rule and rows loaded by this replay. A replay that was stopped before
+    is completed under its own clock, so no payload is loaded twice.
     """
-    replayed_at = clock or _now()
+    load = journal.begin(dead_letter_rows.sparkSession, journal.beside(daily_table), "replay", clock or _now())
+    replayed_at = load.clock
     done = replay_log_rows.where(F.col("outcome") == "LOADED").select("payload_id").distinct()
     letters = dead_letter_rows.select(*WEATHER_PAYLOADS_COLUMNS).dropDuplicates(["payload_id"])
     pending = letters.join(done, on="payload_id", how="left_anti")
     checked = _checked_payloads(tables.materialize(pending))
     outcomes, accepted = _quarantine_pass(checked, locations, replayed_at, model)
-    tables.append(accepted, daily_table)
-    tables.append(
+    load.append(accepted, daily_table, "ingested_at")
+    load.append(
         outcomes.select(
             "payload_id", "outcome", "rule", "detail", "rows_loaded", F.lit(replayed_at).alias("replayed_at")
         ),
         replay_log,
+        "replayed_at",
     )
+    load.finish()
     earlier = letters.join(done, on="payload_id", how="left_semi").select(
         "payload_id",
         F.lit("LOADED").alias("outcome"),
@@ -354,8 +367,48 @@ def fetch_and_ingest(
     return ingest_weather_run(landed, locations, daily_table, run_id, clock, model)
 
 
+def incremental_weather_load(
+    locations: DataFrame,
+    stored: DataFrame,
+    run_id: str,
+    transport_factory,
+    payload_table: TableSpec,
+    daily_table: TableSpec,
+    as_of: dt.date | str,
+    past_days: int = requests.DEFAULT_PAST_DAYS,
+    forecast_days: int = requests.DEFAULT_FORECAST_DAYS,
+    policy: fetch.RetryPolicy | None = None,
+    clock: dt.datetime | None = None,
+) -> DataFrame:
+    """Fetch only the days of the window that the fact table lacks, and load them.
+
+    Places that share a name share their days, so each name is asked for once, at
+    the coordinates that its rows will carry if these are among the planned ones.
+    Stored days inside a request are not appended again. Days whose fetch failed
+    stay missing, and the next load asks for them. Returns the appended rows.
+    """
+    spark = locations.sparkSession
+    window = (locations, stored, as_of, past_days, forecast_days)
+    missing = tables.materialize(loads.missing_days(*window).select("location", "fetch_date").distinct())
+    if missing.isEmpty():
+        return spark.createDataFrame([], DAILY_WEATHER_SCHEMA)
+    configured = location_attributes(locations).select("location", F.struct("latitude", "longitude").alias("configured"))
+    place = F.struct("latitude", "longitude")
+    plan = (
+        loads.incremental_fetch_plan(*window)
+        .join(configured, "location", "left")
+        .groupBy("location")
+        .agg(F.min_by(F.struct("latitude", "longitude", "start_date", "end_date"), F.struct(place != F.col("configured"), place)).alias("plan"))
+        .select("location", "plan.*")
+    )
+    fetched = fetch.fetch_payloads(requests.missing_days_requests(plan), run_id, transport_factory, policy or fetch.RetryPolicy())
+    landed = fetch.land_payloads(fetched, payload_table)
+    return ingest_weather_run(landed, locations, daily_table, run_id, clock, wanted_days=missing).rows
+
+
 __all__ = [
     "fetch_and_ingest",
+    "incremental_weather_load",
     "ALL_RULES",
     "AllFetchesFailed",
     "IngestResult",

@@ -16,15 +16,16 @@ merged rows are materialized, so a merge never reads what it is overwriting.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campaign_signals.functions.dates import to_date_value
 from campaign_signals.operators.reports import latest_daily_weather
 from campaign_signals.schemas import DAILY_REQUIRED_COLUMNS, DAILY_WEATHER_COLUMNS
-from campaign_signals.sinks import tables
+from campaign_signals.sinks import catalog, tables
 from campaign_signals.sinks.tables import NullRequiredColumns, TableSpec
 
 
@@ -147,14 +148,10 @@ def merge_current_weather(batch: DataFrame, current: DataFrame, current_spec: Ta
     )
 
 
-def incremental_fetch_plan(
-    locations: DataFrame,
-    stored: DataFrame,
-    as_of: dt.date | str,
-    past_days: int = 7,
-    forecast_days: int = 7,
+def missing_days(
+    locations: DataFrame, stored: DataFrame, as_of: dt.date | str, past_days: int = 7, forecast_days: int = 7
 ) -> DataFrame:
-    """Per configured place, the window dates that the fact table lacks.
+    """Every configured place with each day of the window that the fact table lacks for its name.
 
     The window is ``as_of - past_days`` through ``as_of + forecast_days - 1``.
     Rows of any run count, forecasts included. The stored side is pruned to the
@@ -175,9 +172,37 @@ def incremental_fetch_plan(
         .select("location", "fetch_date")
         .distinct()
     )
-    missing = places.join(held, on=["location", "fetch_date"], how="left_anti")
+    return places.join(held, on=["location", "fetch_date"], how="left_anti")
+
+
+def incremental_fetch_plan(
+    locations: DataFrame,
+    stored: DataFrame,
+    as_of: dt.date | str,
+    past_days: int = 7,
+    forecast_days: int = 7,
+) -> DataFrame:
+    """Per configured place, the range and number of its :func:`missing_days`."""
+    missing = missing_days(locations, stored, as_of, past_days, forecast_days)
     return missing.groupBy("location_id", "location", "latitude", "longitude").agg(
         F.min("fetch_date").alias("start_date"),
         F.max("fetch_date").alias("end_date"),
         F.count(F.lit(1)).cast(T.LongType()).alias("missing_days"),
     ).select("location", "latitude", "longitude", "start_date", "end_date", "missing_days")
+
+
+def create_and_load_weather_table(
+    spark: SparkSession, database: str, name: str, table: TableSpec, batches: Iterable[DataFrame]
+) -> DataFrame:
+    """Create the catalog table if it does not exist, and append all batches together.
+
+    Batches are combined by column name, whatever their column order, repeats
+    included. If any row lacks a required column nothing is appended. Returns
+    rows and runs per stored ``fetch_date``.
+    """
+    qualified = catalog.ensure_table(spark, database, name, table, catalog.DAILY_WEATHER_COMMENT)
+    tables.append_daily_weather(tables.combine_batches(*batches), table)
+    catalog.refresh_partitions(spark, qualified)
+    return tables.read(spark, table).groupBy("fetch_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("pipeline_run_id").alias("runs")
+    )
