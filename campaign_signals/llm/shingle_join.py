@@ -10,11 +10,14 @@ one. Only pairs that pass every order are verified on their whole sets.
 Documents with equal sets are one document to the join. Links are found in two
 steps: first each candidate is held against one document per shingle, which
 joins up most groups of near copies. Then only pairs from different groups are
-compared, so a group of n near copies never needs n * n comparisons.
+compared, so a group of n near copies never needs n * n comparisons. Documents that
+only share a passage rarely come together, as their sizes must be close and the
+passage must stand early enough in both orders.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -153,9 +156,16 @@ def near_duplicates(
     filled = described.where("n_shingles > 0")
     classes = staged(filled.groupBy(*same).agg(F.min("doc_id").alias("model")), "equal-sets")
     chosen = filled.join(classes.select(*same, F.col("model").alias("doc_id")), [*same, "doc_id"], "left_semi")
-    postings = chosen.select(F.col("doc_id").alias("model"), F.explode("first").alias("shingle"))
-    common = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("model").alias("pivot")).where("n > 1")
-    postings = staged(postings.join(common.select("shingle", "pivot"), "shingle"), "postings")
+    # Similar sets lie at most one of these size bands apart. The width leaves room for rounding.
+    width = 1.001 * math.log(100 / least_percent) or 1.0
+    band = F.floor(F.log(F.col("n_shingles").cast("double")) / width)
+    postings = chosen.select(
+        F.col("doc_id").alias("model"), F.col("n_shingles").alias("size"), band.alias("band"),
+        F.posexplode("first").alias("place", "shingle"),
+    )
+    common = postings.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    pivots = postings.groupBy("shingle", "band").agg(F.min("model").alias("pivot"))
+    postings = staged(postings.join(common.select("shingle"), "shingle").join(pivots, ["shingle", "band"]), "postings")
 
     def verified(pairs: DataFrame) -> DataFrame:
         return _similar(docs, _alike_in_every_order(pairs, described, least_percent), options, shared)
@@ -164,15 +174,22 @@ def near_duplicates(
     links = staged(verified(tried), "links")
     groups = components(links)
     grouped = postings.join(groups, F.col("model") == F.col("id"), "left").select(
-        "shingle", "model", F.coalesce("component", "model").alias("group")
+        "shingle", "model", "size", "band", "place", F.coalesce("component", "model").alias("group")
     )
     split = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     open_postings = staged(grouped.join(split.select("shingle"), "shingle"), "open-postings")
-    a, b = (open_postings.select("shingle", F.col("model").alias(x), F.col("group").alias(f"group_{x}")) for x in "ab")
+    a, b = (
+        open_postings.select("shingle", "band", *[F.col(c).alias(f"{c}_{x}") for c in ("model", "group", "size", "place")])
+        for x in "ab"
+    )
+    nearby = b.withColumn("band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)))
+    # What comes before the first shared shingle is not shared, so it must fit into the spare part of either set.
+    overlap = F.expr(f"({least_percent} * (size_a + size_b) + {99 + least_percent}) div {100 + least_percent}")
     rest = (
-        a.join(b, "shingle")
-        .where("a < b and group_a <> group_b")
-        .select("a", "b")
+        a.join(nearby, ["shingle", "band"])
+        .where("model_a < model_b and group_a <> group_b")
+        .where((F.col("place_a") <= F.col("size_a") - overlap) & (F.col("place_b") <= F.col("size_b") - overlap))
+        .select(F.col("model_a").alias("a"), F.col("model_b").alias("b"))
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
     )

@@ -14,6 +14,8 @@ from functools import lru_cache
 
 import tiktoken
 
+from campaign_signals.llm.token_transducer import text_encoder
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 MOST_WORDS = 400_000
@@ -36,6 +38,7 @@ class WordIds(dict):
 
     def __init__(self, ranks: bytes) -> None:
         super().__init__()
+        self.ranks = ranks
         vocabulary = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding(
             "ranks", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={END_OF_TEXT: len(vocabulary)}
@@ -43,7 +46,12 @@ class WordIds(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids of a text; the end-of-text mark, where it is written out, is one id."""
-        return _packed(self.encoding.encode(text, allowed_special="all"))
+        try:
+            return _packed(self.encoding.encode(text, allowed_special="all"))
+        except ValueError:
+            # The encoder gives up on about a million blanks in a row; the transducer takes any text.
+            mark = _packed([self.encoding.n_vocab - 1])
+            return mark.join(map(text_encoder(self.ranks).of, text.split(END_OF_TEXT)))
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MOST_WORDS:

@@ -177,3 +177,11 @@ def test_ids_match_the_tokenizer_on_odd_spacing(ranks_path):
         text = "".join(pick.choices(parts, k=pick.randrange(12)))
         ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
         assert encoder.of(text) == ids.tobytes(), repr(text)
+
+
+@pytest.mark.parametrize("text", [" " * 1_500_000 + "x <|endoftext|> y", "\n" * 1_500_000 + "<|endoftext|>"])
+def test_very_long_runs_of_blanks_are_encoded(ranks_path, text):
+    from campaign_signals.llm.token_ids import read_ranks, word_ids
+
+    expected = Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(word_ids(read_ranks(ranks_path)).of(text), dtype=np.uint32).tolist() == expected
