@@ -306,47 +306,57 @@ def run_audit_rows(daily: DataFrame, expected_locations: int = 5, approximate: b
         loaded = F.approx_count_distinct("location", rsd=0.01)
     else:
         loaded = F.count_distinct("location")
-    agg = daily.groupBy("pipeline_run_id").agg(
-        F.min("ingested_at").alias("_first_ingest"),
+    per_run = daily.groupBy("pipeline_run_id").agg(
+        F.min("ingested_at").alias("first_ingest"),
         loaded.cast(T.LongType()).alias("locations_loaded"),
         F.count(F.lit(1)).cast(T.LongType()).alias("total_rows"),
-        F.count_if(_risk().isNull()).cast(T.LongType()).alias("_risk_nulls"),
-        F.count_if(F.col("precipitation_mm").isNull()).cast(T.LongType()).alias("_precip_nulls"),
+        F.count_if(_risk().isNull()).cast(T.LongType()).alias("risk_nulls"),
+        F.count_if(F.col("precipitation_mm").isNull()).cast(T.LongType()).alias("precip_nulls"),
         F.min("fetch_date").alias("earliest_fetch_date"),
         F.max("fetch_date").alias("latest_fetch_date"),
     )
-    return agg.select(
+    return audit_figures(per_run, expected_locations)
+
+
+def audit_figures(per_run: DataFrame, expected_locations: int) -> DataFrame:
+    """The audit's columns from each run's counts and dates, and its ``first_ingest`` to order by."""
+    return per_run.select(
         "pipeline_run_id",
-        utc_date(F.col("_first_ingest")).alias("run_date"),
+        utc_date(F.col("first_ingest")).alias("run_date"),
         "locations_loaded",
         coverage_label(F.col("locations_loaded"), expected_locations).alias("location_coverage"),
         "total_rows",
-        pct_half_away(F.col("_risk_nulls"), F.col("total_rows"), 1).alias("risk_null_rate_pct"),
-        pct_half_away(F.col("_precip_nulls"), F.col("total_rows"), 1).alias("precip_null_rate_pct"),
+        pct_half_away(F.col("risk_nulls"), F.col("total_rows"), 1).alias("risk_null_rate_pct"),
+        pct_half_away(F.col("precip_nulls"), F.col("total_rows"), 1).alias("precip_null_rate_pct"),
         "earliest_fetch_date",
         "latest_fetch_date",
         (F.datediff("latest_fetch_date", "earliest_fetch_date") + 1)
         .cast(T.LongType())
         .alias("days_covered"),
-        "_first_ingest",
+        "first_ingest",
     )
 
 
-def run_audit(daily: DataFrame, expected_locations: int = 5, limit: int | None = 10) -> DataFrame:
-    """Coverage, size and null rates of the most recent load runs (ten by default)."""
-    audited = run_audit_rows(daily, expected_locations).orderBy(
+def most_recent_runs(audited: DataFrame, limit: int | None) -> DataFrame:
+    """Audited runs from the latest on, at most ``limit`` of them."""
+    ordered = audited.orderBy(
         F.col("run_date").desc_nulls_last(),
-        F.col("_first_ingest").desc_nulls_last(),
+        F.col("first_ingest").desc_nulls_last(),
         F.col("pipeline_run_id"),
     )
     if limit is not None:
-        audited = audited.limit(limit)
-    return audited.drop("_first_ingest")
+        ordered = ordered.limit(limit)
+    return ordered.drop("first_ingest")
+
+
+def run_audit(daily: DataFrame, expected_locations: int = 5, limit: int | None = 10) -> DataFrame:
+    """Coverage, size and null rates of the most recent load runs (ten by default)."""
+    return most_recent_runs(run_audit_rows(daily, expected_locations), limit)
 
 
 def approx_run_audit(daily: DataFrame, expected_locations: int = 5) -> DataFrame:
     """Per-run audit of every run with an approximate distinct location count."""
-    return run_audit_rows(daily, expected_locations, approximate=True).drop("_first_ingest")
+    return run_audit_rows(daily, expected_locations, approximate=True).drop("first_ingest")
 
 
 def rows_per_location(daily: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campaign_signals.operators import attribution, baselines, digest, forecast
+from campaign_signals.operators import attribution, baselines, digest, digest_changes, forecast
 from campaign_signals.sources.tables import read_table
 
 
@@ -27,6 +27,11 @@ def normalize_channel_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return digest.normalize_channel_metrics(read_table(spark, base_dir, "channel_rows"))
 
 
+def digest_change_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each summed metric's change since the previous run, by days added, dropped and revised."""
+    return digest_changes.digest_change_breakdown(read_table(spark, base_dir, "channel_rows"))
+
+
 def latest_metric_snapshot(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """The current version of each client channel metric and period."""
     return digest.latest_metric_snapshot(_snapshots(spark, base_dir), as_of)

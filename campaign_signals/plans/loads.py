@@ -50,6 +50,12 @@ def _stored_in_range(stored: DataFrame, lo: dt.date | None, hi: dt.date | None)
     return stored.where(F.col("fetch_date").between(F.lit(lo), F.lit(hi)))
 
 
+def stored_on_same_days(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored rows on the dates of the batch."""
+    dates = batch.select("fetch_date").distinct()
+    return _stored_in_range(stored, *_date_range(batch)).join(dates, on="fetch_date", how="left_semi")
+
+
 def idempotent_daily_append(batch: DataFrame, stored: DataFrame, table: TableSpec) -> DataFrame:
     """Append only batch rows whose (location, fetch_date) is not stored yet.
 
@@ -131,21 +137,11 @@ def merge_current_weather(batch: DataFrame, current: DataFrame, current_spec: Ta
         )
     )
     tables.append(staged, history)
-    lo, hi = _date_range(staged)
-    if lo is None:
+    if staged.isEmpty():
         return
-    dates = staged.select("fetch_date").distinct()
-    affected = _stored_in_range(current, lo, hi).join(dates, on="fetch_date", how="left_semi")
+    affected = stored_on_same_days(current, staged)
     merged = tables.materialize(latest_daily_weather(affected.unionByName(staged)))
-    (
-        tables.conform(merged, current_spec.schema)
-        .hint("rebalance", "fetch_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("fetch_date")
-        .format(current_spec.file_format)
-        .save(current_spec.path)
-    )
+    tables.replace_partitions(merged, current_spec)
 
 
 def missing_days(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaign_signals.operators import fetch_stats, flatten, locations, quality, reports
-from campaign_signals.plans import loads
+from campaign_signals.plans import loads, versions
 from campaign_signals.sources import payloads, requests
 from campaign_signals.sources.tables import read_table
 
@@ -191,3 +191,8 @@ def payload_landing_delays(spark: SparkSession, base_dir: str, late_after_minute
 def forecast_skill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forecast errors of risk and temperature by lead time against the final versions."""
     return reports.forecast_skill(_daily(spark, base_dir))
+
+
+def weather_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stored version of a place's day with the time in which it was current."""
+    return versions.version_spans(read_table(spark, base_dir, "daily_weather"))

@@ -70,6 +70,19 @@ def append(df: DataFrame, table: TableSpec) -> None:
     writer.format(table.file_format).save(table.path)
 
 
+def replace_partitions(df: DataFrame, table: TableSpec) -> None:
+    """Write rows in place of the table partitions they belong to; other partitions stay as they are."""
+    (
+        conform(df, table.schema)
+        .hint("rebalance", *table.partition_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*table.partition_by)
+        .format(table.file_format)
+        .save(table.path)
+    )
+
+
 def combine_batches(*batches: DataFrame) -> DataFrame:
     """UNION ALL of batches by column name; repeats are kept."""
     if not batches:
@@ -137,4 +150,5 @@ __all__ = [
     "materialize",
     "read",
     "read_or_empty",
+    "replace_partitions",
 ]

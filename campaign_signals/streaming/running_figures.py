@@ -4,7 +4,8 @@
   Sunday week in Spark's state store. No week is ever closed: there is no
   watermark, because a late row (an old week, or a run loaded days late) must
   still update its week. State holds one entry per (location, week), bounded
-  by configured places times weeks, not by rows.
+  by configured places times weeks, not by rows. Each micro-batch publishes only
+  the weeks that it changed.
 - :func:`run_audit_stream` keeps per-run audit figures. An exact distinct
   count of locations cannot be a streaming aggregate, so each micro-batch
   writes partial aggregates keyed by (run, location) into a table partition
@@ -18,16 +19,13 @@ scheduler can call it again later and it resumes from its checkpoint.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from campaign_signals.functions.dates import utc_date
-from campaign_signals.functions.rounding import pct_half_away
-from campaign_signals.operators.reports import coverage_label, weekly_summary_rows
+from campaign_signals.operators.reports import audit_figures, weekly_summary_rows
 from campaign_signals.schemas import DAILY_WEATHER_SCHEMA
-from campaign_signals.sinks.tables import TableSpec, read_or_empty
+from campaign_signals.sinks.tables import TableSpec, read_or_empty, replace_partitions
 
 
 def read_daily_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -43,6 +41,45 @@ def weekly_risk_stream(daily_stream: DataFrame) -> DataFrame:
     return weekly_summary_rows(daily_stream.where(F.col("fetch_date").isNotNull()))
 
 
+def weekly_figures_table(spark: SparkSession, path: str) -> TableSpec:
+    """The published weekly figures.
+
+    A week has up to two versions, in the slots 0 and 1. Its next version goes to the
+    slot that does not hold the latest one, so a write that stops part-way never harms
+    what readers see.
+    """
+    figures = weekly_summary_rows(spark.createDataFrame([], DAILY_WEATHER_SCHEMA)).schema
+    schema = T.StructType([*figures.fields]).add("version", T.LongType()).add("slot", T.IntegerType())
+    return TableSpec(path, schema, ("week_start", "slot"))
+
+
+def _latest_versions(rows: DataFrame) -> DataFrame:
+    """The newest row of each place and week; a later version of a week holds all places of the earlier one."""
+    newest = rows.groupBy("location", "week_start").agg(F.max_by(F.struct(*rows.columns), "version").alias("row"))
+    return newest.select("row.*")
+
+
+def merge_changed_weeks(changed: DataFrame, version: int, table: TableSpec) -> None:
+    """Publish changed weekly figures as a new version of their weeks; other weeks are not touched.
+
+    Only older versions are read, so publishing the same version again gives the same result.
+    """
+    spark = changed.sparkSession
+    # Bounded by the calendar, not by the rows.
+    weeks = [r["week_start"] for r in changed.select("week_start").distinct().collect()]
+    if not weeks:
+        return
+    stored = read_or_empty(spark, table).where(F.col("week_start").isin(weeks) & (F.col("version") < version))
+    next_slots = stored.groupBy("week_start").agg((1 - F.max_by("slot", "version")).alias("next_slot"))
+    merged = _latest_versions(stored.drop("slot").unionByName(changed.withColumn("version", F.lit(version))))
+    placed = (
+        merged.withColumn("version", F.lit(version))
+        .join(next_slots, on="week_start", how="left")
+        .withColumn("slot", F.coalesce("next_slot", F.lit(0)))
+    )
+    replace_partitions(placed, table)
+
+
 def run_weekly_risk_stream(
     spark: SparkSession,
     source_dir: str,
@@ -52,21 +89,15 @@ def run_weekly_risk_stream(
 ) -> DataFrame:
     """Process what has landed, keep the weekly figures in ``output_dir``, return them."""
     figures = weekly_risk_stream(read_daily_stream(spark, source_dir, files_per_batch))
+    table = weekly_figures_table(spark, output_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode: each batch carries the whole current result. It is
-        # written as a new version named by the batch id; a replayed batch
-        # rewrites only its own version, and readers take the latest one.
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast(T.LongType()))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(output_dir)
-        )
+        changed = batch.persist()
+        merge_changed_weeks(changed, batch_id, table)
+        changed.unpersist()
 
     query = (
-        figures.writeStream.outputMode("complete")
+        figures.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(publish)
         .trigger(availableNow=True)
@@ -77,16 +108,9 @@ def run_weekly_risk_stream(
 
 
 def latest_weekly_figures(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The latest published version of the weekly figures (empty before the first)."""
-    try:
-        versions = spark.read.parquet(output_dir)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        empty = spark.createDataFrame([], DAILY_WEATHER_SCHEMA)
-        return weekly_summary_rows(empty)
-    latest = versions.agg(F.max("batch_id").alias("b")).first()["b"]
-    return versions.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
+    """The weekly figures as last published (empty before the first time)."""
+    published = read_or_empty(spark, weekly_figures_table(spark, output_dir))
+    return _latest_versions(published).drop("version", "slot")
 
 
 _PARTIAL_SCHEMA = T.StructType(
@@ -129,24 +153,13 @@ def audit_from_partials(partials: DataFrame, expected_locations: int = 5) -> Dat
     per_run = per_location.groupBy("pipeline_run_id").agg(
         F.count("location").cast(T.LongType()).alias("locations_loaded"),
         F.sum("rows").cast(T.LongType()).alias("total_rows"),
-        F.sum("risk_nulls").alias("_risk_nulls"),
-        F.sum("precip_nulls").alias("_precip_nulls"),
-        F.min("first_ingest").alias("_first_ingest"),
+        F.sum("risk_nulls").alias("risk_nulls"),
+        F.sum("precip_nulls").alias("precip_nulls"),
+        F.min("first_ingest").alias("first_ingest"),
         F.min("earliest_fetch_date").alias("earliest_fetch_date"),
         F.max("latest_fetch_date").alias("latest_fetch_date"),
     )
-    return per_run.select(
-        "pipeline_run_id",
-        utc_date(F.col("_first_ingest")).alias("run_date"),
-        "locations_loaded",
-        coverage_label(F.col("locations_loaded"), expected_locations).alias("location_coverage"),
-        "total_rows",
-        pct_half_away(F.col("_risk_nulls"), F.col("total_rows"), 1).alias("risk_null_rate_pct"),
-        pct_half_away(F.col("_precip_nulls"), F.col("total_rows"), 1).alias("precip_null_rate_pct"),
-        "earliest_fetch_date",
-        "latest_fetch_date",
-        (F.datediff("latest_fetch_date", "earliest_fetch_date") + 1).cast(T.LongType()).alias("days_covered"),
-    )
+    return audit_figures(per_run, expected_locations).drop("first_ingest")
 
 
 def run_audit_stream(

@@ -22,6 +22,7 @@ CASES = [
     "digest_run_log",
     "channel_fetch_reliability",
     "snapshot_revisions",
+    "digest_change_breakdown",
 ]
 
 

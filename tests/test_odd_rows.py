@@ -8,7 +8,7 @@ import os
 import pytest
 
 from campaign_signals import streaming
-from campaign_signals.plans import digest, reference_sql, reference_sql_names, weather
+from campaign_signals.plans import campaigns, digest, reference_sql, reference_sql_names, weather
 from tests.compare import assert_same
 
 
@@ -18,7 +18,7 @@ def odd_dir():
 
 
 def _query(name):
-    for module in (weather, digest):
+    for module in (weather, digest, campaigns):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)

@@ -144,3 +144,33 @@ def test_payload_stream_shares_its_table_and_repeats_no_batch(spark, small_dir,
     expected = flatten.flatten_payloads(checked, locs, clock).count()
     assert expected > 0 and loaded.count() == expected
     assert tables.read(spark, table).count() == expected + 2 * 500
+
+
+def test_weekly_figures_rewrite_only_changed_weeks_and_survive_a_repeat(spark, scratch):
+    from campaign_signals.schemas import DAILY_WEATHER_SCHEMA
+
+    def figures(*days):
+        empty = dict.fromkeys(DAILY_WEATHER_SCHEMA.names)
+        rows = [empty | {"location": place, "fetch_date": day, "campaign_risk_index": risk} for place, day, risk in days]
+        daily = spark.createDataFrame([tuple(r.values()) for r in rows], DAILY_WEATHER_SCHEMA)
+        return running_figures.weekly_risk_stream(daily)
+
+    def published():
+        latest = running_figures.latest_weekly_figures(spark, out)
+        return {(r["location"], str(r["week_start"])): r["avg_risk_score"] for r in latest.collect()}
+
+    def files():
+        stored = spark.read.parquet(out).select("week_start", F.input_file_name()).distinct()
+        return {tuple(r) for r in stored.collect()}
+
+    out = f"{scratch}/weekly"
+    table = running_figures.weekly_figures_table(spark, out)
+    early, late = dt.date(2025, 6, 2), dt.date(2025, 6, 10)
+    running_figures.merge_changed_weeks(figures(("A", early, 0.1), ("B", early, 0.2), ("A", late, 0.3)), 0, table)
+    before = files()
+    for _ in range(2):
+        running_figures.merge_changed_weeks(figures(("A", early, 0.5)), 1, table)
+        assert published() == {("A", "2025-06-01"): 0.5, ("B", "2025-06-01"): 0.2, ("A", "2025-06-08"): 0.3}
+    assert {week for week, _ in files() - before} == {dt.date(2025, 6, 1)}
+    running_figures.merge_changed_weeks(figures(("B", early, 0.6)), 2, table)
+    assert published()[("A", "2025-06-01")] == 0.5 and published()[("B", "2025-06-01")] == 0.6

@@ -27,6 +27,7 @@ CASES = [
     "location_name_conflicts",
     "payload_landing_delays",
     "forecast_skill",
+    "weather_version_history",
 ]
 
 
