@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campaign_signals.llm.documents import staged
+from campaign_signals.operators.ranking import count_below
 
 DIMENSIONS = ("source", "lang", "n_chars")
 CELL_BITS = 4
@@ -55,16 +56,9 @@ def with_curve_index(docs: DataFrame, dimensions: tuple[str, ...] = DIMENSIONS,
     rows = docs.select(F.struct("*").alias("doc"), *[_comparable(docs, c).alias(f"v{i}") for i, c in enumerate(dimensions)])
     for i in range(len(dimensions)):
         value = f"v{i}"
-        # One row per distinct value of a metadata column.
-        earlier = Window.orderBy(F.asc_nulls_first(value)).rowsBetween(Window.unboundedPreceding, -1)
-        share = (F.coalesce(F.sum("count").over(earlier), F.lit(0)) + F.col("count") / 2) / F.sum("count").over(
-            Window.partitionBy()
-        )
-        cells = (
-            rows.groupBy(value)
-            .count()
-            .select(F.col(value).alias("known"), F.floor(share * (1 << bits)).cast("int").alias(f"cell{i}"))
-        )
+        ranked = count_below(rows.select(F.lit(0).alias("all"), value), "all", value)
+        share = (F.col("below") + F.col("same") / 2) / F.col("total")
+        cells = ranked.select(F.col(value).alias("known"), F.floor(share * (1 << bits)).cast("int").alias(f"cell{i}"))
         rows = rows.join(cells, F.col(value).eqNullSafe(F.col("known"))).drop("known", value)
 
     @F.pandas_udf("long")
@@ -81,7 +75,8 @@ def assign_shards(docs: DataFrame, shards: int, dimensions: tuple[str, ...] = DI
 
     Returns doc_id, size (UTF-8 bytes plus 1; a null text has none),
     text_crc32, curve_index, shard and slot (0 upward in each shard, without
-    gaps). Within a cell, equal texts lie side by side. Repeated rows each take
+    gaps). Equal texts lie side by side
+    within a cell; with other metadata, or at a shard's edge, they may go to different shards. Repeated rows each take
     a slot. Only the listed columns and ``dimensions`` are read.
     """
     text = F.coalesce("text", F.lit(""))

@@ -18,25 +18,36 @@ LEAST_SITES = 8
 LONG_LINE = 40
 LEAST_SITES_LONG = 3
 SKETCH_BITS = 10
+# A line may stand on a third of all pages, so the rows of every line are joined in so many parts.
+PARTS = 16
 MARGIN = 0.2  # six standard errors of a sketch of 2**10 registers
 
 
-def shared_lines(lines: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
-    """Lines carried by at least ``least_sites`` sites, from (line, is_long, site, place).
+def _in_every_part(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
 
-    For long lines ``LEAST_SITES_LONG`` sites are enough. Returns line and
+
+def shared_lines(
+    lines: DataFrame,
+    least_sites: int = LEAST_SITES,
+    long_line: int = LONG_LINE,
+    least_sites_long: int = LEAST_SITES_LONG,
+) -> DataFrame:
+    """Lines carried by at least ``least_sites`` sites, from (line, length, site, place, part).
+
+    For lines of ``long_line`` characters ``least_sites_long`` sites are enough. Returns line and
     ``first``, the smallest ``place`` that holds it.
     """
-    least = F.when(F.col("is_long"), min(least_sites, LEAST_SITES_LONG)).otherwise(least_sites)
+    least = F.when(F.col("length") >= long_line, min(least_sites, least_sites_long)).otherwise(least_sites)
     spread = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"),
         F.min("place").alias("first"),
-        F.max("is_long").alias("is_long"),
+        F.max("length").alias("length"),
     )
     candidates = spread.where(F.col("sites") >= least * (1 - MARGIN))
     near = candidates.where(F.col("sites") <= least * (1 + MARGIN))
     exact = (
-        lines.join(near.select("line"), "line", "left_semi")
+        lines.join(_in_every_part(near.select("line")), ["line", "part"], "left_semi")
         .groupBy("line")
         .agg(F.count_distinct("site").alias("exact_sites"))
     )
@@ -47,11 +58,18 @@ def shared_lines(lines: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
     )
 
 
-def remove_shared_lines(docs: DataFrame, site: str = "source", least_sites: int = LEAST_SITES) -> DataFrame:
+def remove_shared_lines(
+    docs: DataFrame,
+    site: str = "source",
+    least_sites: int = LEAST_SITES,
+    long_line: int = LONG_LINE,
+    least_sites_long: int = LEAST_SITES_LONG,
+) -> DataFrame:
     """Cut lines found on many sites from all documents but the first that holds them.
 
-    Long lines go from ``LEAST_SITES_LONG`` sites on. Lines are compared without surrounding white space; blank lines stay. A
-    null site counts as a site of its own. Returns the document's row as struct
+    Lines of ``long_line`` characters go from ``least_sites_long`` sites on. Lines are
+    compared without surrounding white space; blank lines stay. A null site counts as a
+    site of its own. Returns the document's row as struct
     ``doc``, its remaining ``text`` (null stays null), n_lines and n_removed.
     A document may lose all its text; its row stays. Of equal rows each keeps
     its lines, as they are one document.
@@ -69,12 +87,15 @@ def remove_shared_lines(docs: DataFrame, site: str = "source", least_sites: int
         .select(
             "site",
             F.xxhash64(trimmed).alias("line"),
-            (F.length(trimmed) >= LONG_LINE).alias("is_long"),
+            F.length(trimmed).alias("length"),
             F.struct("doc_id", "identity", "number").alias("place"),
+            F.pmod("identity", F.lit(PARTS)).cast("int").alias("part"),
         )
     )
     removed = (
-        lines.join(shared_lines(lines, least_sites), "line")
+        lines.join(
+            _in_every_part(shared_lines(lines, least_sites, long_line, least_sites_long)), ["line", "part"]
+        )
         .where(F.col("place") != F.col("first"))
         .groupBy(F.col("place.identity").alias("removed_from"))
         .agg(F.collect_set("place.number").alias("removed"))

@@ -1,7 +1,8 @@
 """Line-first text cleaning, in Spark expressions only.
 
-Rules judge each line: symbols and repeated exclamation marks, navigation bars,
-and legal or cookie notices. Failing lines are removed. A document is rejected
+Rules judge each line by what holds in any language: how much of it is letters or
+punctuation, and whether it reads like a menu, a navigation bar or a notice.
+Failing lines are removed. A document is rejected
 when it loses more than half of its text that way, when it is very short, or
 when most of it repeats itself.
 """
@@ -17,33 +18,41 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 MOST_LOST_PERCENT = 50
 
-# A line fails when such characters make up more than a tenth of it.
-SYMBOLS = r"[#*$%&<>{}\[\]=_~^\\]"
-# A line fails when there is one such mark for every four words, or more.
-SHOUTS = r"[!?]{2,}"
+# A line fails when punctuation and symbols, but for the first three, are more than a sixth of what it holds.
+FREE_MARKS = 3
+CONTENT_PER_MARK = 6
+# A line fails when fewer than a third of its characters are letters: figures, rules, codes.
+LENGTH_PER_LETTER = 3
+# A line fails as a menu entry or button when it is that short and no punctuation closes it.
+MENU_WORDS = 3
+MENU_CHARS = 40
 # A line is a navigation bar when there is a separator for every three words, or more.
 SEPARATORS = r"(?:^|\s)(?:\||»|›|>|·|•)(?=\s|$)"
-# Notices that name no subject of the text. A line fails when there is one for every twenty words, or more;
+# Legal marks, links and the wording of notices. A line fails when there is one for every twenty words, or more;
 # a longer line that mentions one is prose.
 NOTICES = (
-    r"(?i)\b(?:all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|accept (?:all )?cookies|"
-    r"enable javascript|subscribe to our newsletter|skip to (?:main )?content)\b"
+    r"(?i)[©®]|\(c\) ?[12][0-9]{3}|\bhttps?://|"
+    r"\b(?:all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|accept (?:all )?cookies|"
+    r"enable javascript|subscribe to our newsletter|skip to (?:main )?content|"
+    r"alle rechte vorbehalten|datenschutzerkl[äÄ]rung|tous droits r[éÉ]serv[éÉ]s|politique de confidentialit[éÉ]|"
+    r"todos los derechos reservados|pol[íÍ]tica de privacidad)"
 )
 
 
-# No line of a text without any of these can fail, so most texts are searched only once.
-SUSPECT = rf"{SYMBOLS}|{SHOUTS}|[|»›·•]|{NOTICES}"
-
-
 def failing(line: Column) -> Column:
     """Whether a line breaks a rule. Blank lines pass."""
-    n_words = F.size(F.split(F.btrim(line, F.lit(native_text.BLANKS)), native_text.BETWEEN_WORDS))
-    return (
-        (F.regexp_count(line, F.lit(SYMBOLS)) * 10 > F.length(line))
-        | (F.regexp_count(line, F.lit(SHOUTS)) * 4 >= n_words)
-        | (F.regexp_count(line, F.lit(SEPARATORS)) * 3 >= n_words)
-        | (F.regexp_count(line, F.lit(NOTICES)) * 20 >= n_words)
-    ) & (F.length(F.btrim(line, F.lit(native_text.BLANKS))) > 0)
+    content = F.btrim(line, F.lit(native_text.BLANKS))
+    n_words = F.size(F.split(content, native_text.BETWEEN_WORDS))
+    letters = F.length(F.regexp_replace(content, r"[^\p{L}\p{M}]+", ""))
+    marks = F.length(F.regexp_replace(content, r"[\p{L}\p{M}\p{N}\s]+", ""))
+    menu_entry = (n_words <= MENU_WORDS) & (F.length(content) <= MENU_CHARS) & ~content.rlike(r"\p{P}$")
+    return (F.length(content) > 0) & (
+        menu_entry
+        | ((marks - FREE_MARKS) * CONTENT_PER_MARK > letters + marks)
+        | (letters * LENGTH_PER_LETTER < F.length(content))
+        | ((F.regexp_count(content, F.lit(SEPARATORS)) * 3 >= n_words) & ~content.contains("«"))
+        | (F.regexp_count(content, F.lit(NOTICES)) * 20 >= n_words)
+    )
 
 
 def repeated_words(words: Column) -> Column:
@@ -102,9 +111,8 @@ def measured(docs: DataFrame) -> DataFrame:
         repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
     )
     passing = F.array_join(F.filter(F.split("doc.text", "\n"), lambda x: ~failing(x)), "\n")
-    clean = F.when(F.col("doc.text").rlike(SUSPECT), passing).otherwise(F.col("doc.text"))
     judged = rows.select(
-        "doc", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", clean.alias("clean_text")
+        "doc", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", passing.alias("clean_text")
     ).withColumn(
         "base_failed",
         (F.col("n_words") < LEAST_WORDS)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -48,8 +48,12 @@ _DISGUISE = re.compile(
     rf"|\b{_DIGIT_WORD}\b[ ().-]*(?:[0-9]|{_DIGIT_WORD}\b)|[0-9+][ ().-]*\b{_DIGIT_WORD}\b",
     re.IGNORECASE,
 )
-# Without brackets, "at" and "dot" are read as signs only before a common top-level domain.
-_TOP_LEVEL = "(?:com|org|net|edu|gov|info|biz|io|co|eu|uk|de|fr|es|it|nl)"
+# Without brackets, "at" and "dot" are read as signs only before a common top-level domain or a country's two letters,
+# unless these are an English word.
+_TOP_LEVEL = (
+    "(?:com|org|net|edu|gov|info|biz|app|dev|"
+    "(?!(?:am|an|as|at|be|by|do|go|he|if|in|is|me|my|no|of|on|or|so|to|up|us|we)\\b)[a-z]{2})"
+)
 _REWRITE = re.compile(
     r"(?P<at> ?[\[({<] ?(?:at|@) ?[\])}>] ?"
     rf"| at (?=[a-z0-9-]+(?:(?: dot [a-z0-9-]+)* dot {_TOP_LEVEL}\b| ?[\[({{<] ?(?:dot|\.))))"
@@ -139,8 +143,13 @@ def disguised_spans(text: str, plain: dict[str, list[Span]]) -> dict[str, list[S
 
     added = {}
     for kind, spans in plain_spans(normal).items():
-        mapped = [source(*span) for span in spans]
-        added[kind] = [s for s in mapped if not any(s[0] < end and start < s[1] for start, end in plain[kind])]
+        # Both lists are in order and free of overlaps, so only the last plain span that starts before an end can overlap.
+        begins = [start for start, _ in plain[kind]]
+        added[kind] = []
+        for start, end in (source(*span) for span in spans):
+            before = bisect_left(begins, end)
+            if not before or plain[kind][before - 1][1] <= start:
+                added[kind].append((start, end))
     return added
 
 
@@ -149,7 +158,7 @@ def _joined(spans: dict[str, list[Span]]) -> str:
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Personal data in every document; a null text counts as empty.
+    """Personal data in every document; a null text counts as empty, repeated rows are each reported.
 
     Returns doc_id, the number of plain spans per kind, base_sha256 (digest of
     the plain spans written as kind:start:end) and spans, the plain and the

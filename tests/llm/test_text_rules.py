@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import WordPiece
 
@@ -111,6 +112,31 @@ def test_failing_lines_go_and_gutted_documents_are_rejected(spark):
     assert kept == {1: prose, 5: prose}
 
 
+# Made-up pages: prose in several languages and scripts, and what surrounds it on a web page.
+PROSE = [
+    "The ferry leaves at nine, but nobody on the island minds if it is late. 'Soon!' is all they say.",
+    "Der Zug hielt lange im Tal, und die Kinder zählten die Kühe am Hang; es waren siebzehn.",
+    "« Où vas-tu ? » demanda la voisine, et il répondit qu'il allait au marché chercher du pain.",
+    "¿Quién dejó la puerta abierta? Nadie lo supo, aunque el gato volvió a casa muy contento.",
+    "Старый мост скрипел под телегой, а река внизу шумела так, что разговаривать было трудно.",
+    "昨日の夜、庭の木の下で小さな猫が三匹、静かに雨がやむのを待っていました。",
+]
+CLUTTER = [
+    "Startseite", "Mon compte", "Log in", "$$$ 50% --- >>> 70% $$$", "© 2024 Beispiel GmbH", "+++ 12:30 +++ 13:45 +++",
+    "Inicio » Noticias » Deportes", "Tous droits réservés.", "===========", "1 2 3 4 5 6 7 8 9 10",
+]
+
+
+def test_rules_tell_prose_from_clutter_in_any_language(spark):
+    lines = spark.createDataFrame([(line,) for line in PROSE + CLUTTER], "line string")
+    failed = {r["line"] for r in lines.where(line_quality.failing(F.col("line"))).collect()}
+    assert failed == set(CLUTTER)
+    page = "\n".join(PROSE[:5])
+    docs = [(1, f"{CLUTTER[0]}\n{page}\n{CLUTTER[4]}"), (2, "\n".join([PROSE[0], *CLUTTER * 9]))]
+    kept = line_quality.cleaned_documents(spark.createDataFrame(docs, "doc_id int, text string")).collect()
+    assert [tuple(r) for r in kept] == [(1, page)]
+
+
 def test_prose_that_mentions_a_notice_stays(spark):
     prose = " ".join(f"plain{i}" for i in range(60))
     article = f"{prose} changed its privacy policy {prose.replace('plain', 'more')}."
@@ -210,6 +236,7 @@ def test_plain_personal_data_matches_the_patterns(spark, data_dir):
     [
         ("Write to jane.roe [at] mail (dot) example [dot] org today", "email", "jane.roe [at] mail (dot) example [dot] org"),
         ("ask jane at example dot org now", "email", "jane at example dot org"),
+        ("ask jane at example dot ch now", "email", "jane at example dot ch"),
         ("ask jаne@exаmple.org now", "email", "jаne@exаmple.org"),  # Cyrillic а
         ("call plus one two three four five five five six seven eight nine.", "phone", "plus one two three four five five five six seven eight nine"),
         ("at １０.２０.３０.４０ there", "ip", "１０.２０.３０.４０"),
@@ -226,7 +253,7 @@ def test_disguised_data_maps_back_to_the_source(text, kind, source):
 
 
 def test_ordinary_phrases_are_no_personal_data():
-    for text in ("We met at noon. The dot on the i.", "one two three four", "Москва и мир", "look at this dot matrix"):
+    for text in ("We met at noon. The dot on the i.", "one two three four", "Москва и мир", "look at this dot matrix", "look at polka dot my dear"):
         assert not any(personal_data.disguised_spans(text, personal_data.plain_spans(text)).values())
 
 
