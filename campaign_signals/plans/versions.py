@@ -17,14 +17,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from campaign_signals.functions.dates import to_utc_instant, ts_lit
-from campaign_signals.plans.loads import stored_on_same_days
+from campaign_signals.functions.dates import to_utc_instant, ts_lit, week_start
 from campaign_signals.schemas import DAILY_TIEBREAK_COLUMNS, DAILY_WEATHER_COLUMNS, DAILY_WEATHER_SCHEMA
 from campaign_signals.sinks import tables
 from campaign_signals.sinks.tables import TableSpec
 
 VERSION_SCHEMA = T.StructType([*DAILY_WEATHER_SCHEMA.fields, T.StructField("valid_to", T.TimestampType())])
 
+# Places are dealt into so many groups; each week of a group is one unit of work.
+PLACE_GROUPS = 16
+
 
 def version_history_table(path: str) -> TableSpec:
     """One row per place, day and ``ingested_at``, partitioned by ``fetch_date``."""
@@ -37,32 +39,44 @@ def version_spans(daily: DataFrame) -> DataFrame:
     Rows loaded at the same moment are one version, that of the greatest run id; rows
     that still tie are ordered by their other columns. ``valid_to`` is null for the
     version that is current now. Rows without a place, a day or a load time are left out.
+
+    Whole rows are shuffled once, by week and group of places. A load stores a place's
+    days one after another, so most of them stay neighbours and compress well, and a place
+    with a long history still spreads over its weeks.
     """
     versions = (
         daily.dropna(subset=["location", "fetch_date", "ingested_at"])
-        .groupBy("location", "fetch_date", "ingested_at")
-        .agg(
-            F.max_by(
-                F.struct(*DAILY_WEATHER_COLUMNS), F.struct("pipeline_run_id", *DAILY_TIEBREAK_COLUMNS)
-            ).alias("version")
-        )
+        .select(*DAILY_WEATHER_COLUMNS)
+        .withColumn("_week", week_start(F.col("fetch_date")))
+        .withColumn("_places", F.pmod(F.xxhash64("location"), F.lit(PLACE_GROUPS)))
+        .repartition("_week", "_places")
+    )
+    by_time = Window.partitionBy("fetch_date", "_week", "_places", "location").orderBy(
+        "ingested_at", "pipeline_run_id", *DAILY_TIEBREAK_COLUMNS
+    )
+    # The last row of a moment is its version, and the row after that one replaced it.
+    return (
+        versions.withColumn("valid_to", F.lead("ingested_at").over(by_time))
+        .where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("ingested_at")))
+        .drop("_week", "_places")
     )
-    by_time = Window.partitionBy("location", "fetch_date").orderBy("ingested_at")
-    return versions.withColumn("valid_to", F.lead("ingested_at").over(by_time)).select("version.*", "valid_to")
 
 
 def add_versions(batch: DataFrame, history: TableSpec) -> None:
     """Fit a batch of daily rows into the stored history.
 
     Batches may come late, in any order and more than once. Only the dates of the batch
-    are read and written again.
+    are read and written again. The batch is read twice, first for its dates; rows on
+    dates that it gains in between are left for a later call.
     """
-    staged = tables.materialize(tables.conform(batch, DAILY_WEATHER_SCHEMA))
-    if staged.isEmpty():
+    rows = tables.conform(batch, DAILY_WEATHER_SCHEMA).dropna(subset=["location", "fetch_date", "ingested_at"])
+    # Bounded by the calendar, not by the rows.
+    dates = [r["fetch_date"] for r in rows.select("fetch_date").distinct().collect()]
+    if not dates:
         return
-    stored = stored_on_same_days(tables.read_or_empty(batch.sparkSession, history), staged)
-    merged = version_spans(stored.select(*DAILY_WEATHER_COLUMNS).unionByName(staged))
-    tables.replace_partitions(tables.materialize(merged), history)
+    stored = tables.read_or_empty(batch.sparkSession, history).select(*DAILY_WEATHER_COLUMNS)
+    merged = version_spans(stored.unionByName(rows).where(F.col("fetch_date").isin(dates)))
+    tables.replace_partitions(merged, history, rebalance=False)
 
 
 def weather_as_of(history: DataFrame, as_of: dt.datetime | str) -> DataFrame:

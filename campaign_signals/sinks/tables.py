@@ -70,12 +70,16 @@ def append(df: DataFrame, table: TableSpec) -> None:
     writer.format(table.file_format).save(table.path)
 
 
-def replace_partitions(df: DataFrame, table: TableSpec) -> None:
-    """Write rows in place of the table partitions they belong to; other partitions stay as they are."""
+def replace_partitions(df: DataFrame, table: TableSpec, rebalance: bool = True) -> None:
+    """Write rows in place of the table partitions they belong to; other partitions stay as they are.
+
+    Rows that already lie together by partition need no ``rebalance``, which shuffles them once more.
+    """
+    out = conform(df, table.schema)
+    if rebalance:
+        out = out.hint("rebalance", *table.partition_by)
     (
-        conform(df, table.schema)
-        .hint("rebalance", *table.partition_by)
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*table.partition_by)
         .format(table.file_format)

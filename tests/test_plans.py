@@ -9,7 +9,7 @@ import io
 import pytest
 
 from campaign_signals.operators import reports
-from campaign_signals.plans import digest, weather
+from campaign_signals.plans import digest, versions, weather
 from campaign_signals.sinks import tables
 from campaign_signals.sources.tables import read_table
 
@@ -40,6 +40,15 @@ def test_top_three_is_limited_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan
 
 
+def physical_plan(df) -> str:
+    return plan_text(df).split("== Physical Plan ==")[1]
+
+
+def test_version_spans_shuffle_whole_rows_once(spark, small_dir):
+    plan = physical_plan(versions.version_spans(read_table(spark, small_dir, "daily_weather")))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan
+
+
 @pytest.mark.parametrize(
     "query",
     [
