@@ -423,43 +423,43 @@ def deduplicated_weekly_risk(daily: DataFrame, as_of: dt.date | str) -> DataFram
     return weekly_risk_summary(current, day)
 
 
+def _row_digest() -> list[Column]:
+    """Two 64-bit hashes over all columns of a daily row, which only exact copies share.
+
+    A hash passes over nulls, so each column also says whether it is null.
+    """
+    parts = [part for c in DAILY_WEATHER_COLUMNS for part in (F.col(c), F.col(c).isNull())]
+    return [F.xxhash64(*parts).alias("_h1"), F.xxhash64(F.lit(1), *reversed(parts)).alias("_h2")]
+
+
 def history_repeat_audit(daily: DataFrame) -> DataFrame:
     """How much the append-only history repeats days and holds exact copies.
 
-    Exact copies share (location, fetch_date, pipeline_run_id, ingested_at), so
-    the rows are first counted on that narrow key: that shuffle carries four
-    columns, not seventeen. Only rows whose key repeats can be copies; just
-    those are compared on all columns (a semi join that adaptive execution
-    broadcasts while the repeated keys are few).
+    Exact copies are found by a 128-bit digest of the whole row, so a row crosses the
+    network as its place and two numbers. Days and runs are counted from their own
+    distinct pairs with the place, most of which each task already merges.
     """
-    key = ["location", "fetch_date", "pipeline_run_id", "ingested_at"]
-    per_key = daily.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-    per_location = per_key.groupBy("location").agg(
-        F.sum("_n").cast(T.LongType()).alias("stored_rows"),
-        F.count_distinct("fetch_date").cast(T.LongType()).alias("distinct_days"),
-        F.count_distinct("pipeline_run_id").cast(T.LongType()).alias("runs"),
-    )
-    repeated_keys = per_key.where(F.col("_n") > 1).select(*key)
-    candidates = daily.join(repeated_keys, on=[daily[c].eqNullSafe(repeated_keys[c]) for c in key], how="left_semi")
-    copies = (
-        candidates.groupBy(*DAILY_WEATHER_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .groupBy("location")
-        .agg(F.sum(F.col("_copies") - 1).cast(T.LongType()).alias("_repeats"))
-    )
-    joined = per_location.join(
-        copies, on=per_location["location"].eqNullSafe(copies["location"]), how="left"
-    ).select(per_location["*"], F.coalesce(copies["_repeats"], F.lit(0)).cast(T.LongType()).alias("exact_repeat_rows"))
-    return joined.select(
-        "location",
-        "stored_rows",
-        "distinct_days",
-        "runs",
-        "exact_repeat_rows",
-        F.when(
-            F.col("distinct_days") > 0, F.col("stored_rows") / F.col("distinct_days")
-        ).alias("inflation"),
-    )
+    rows = daily.groupBy("location", *_row_digest()).agg(F.count(F.lit(1)).alias("_n"))
+    days = daily.where(F.col("fetch_date").isNotNull()).select("location", "fetch_date").distinct()
+    runs = daily.where(F.col("pipeline_run_id").isNotNull()).select("location", "pipeline_run_id").distinct()
+
+    def counts(found: DataFrame, stored=0, day=0, run=0, copies=0) -> DataFrame:
+        figures = {"stored": stored, "day": day, "run": run, "copies": copies}
+        return found.select("location", *[F.lit(v).cast(T.LongType()).alias(k) for k, v in figures.items()])
+
+    counted = (
+        counts(rows, stored=F.col("_n"), copies=F.col("_n") - 1)
+        .unionByName(counts(days, day=1))
+        .unionByName(counts(runs, run=1))
+    )
+    per_location = counted.groupBy("location").agg(
+        F.sum("stored").alias("stored_rows"),
+        F.sum("day").alias("distinct_days"),
+        F.sum("run").alias("runs"),
+        F.sum("copies").alias("exact_repeat_rows"),
+    )
+    inflation = F.when(F.col("distinct_days") > 0, F.col("stored_rows") / F.col("distinct_days"))
+    return per_location.withColumn("inflation", inflation)
 
 
 def weather_date_gaps(daily: DataFrame) -> DataFrame:

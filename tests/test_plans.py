@@ -49,6 +49,12 @@ def test_version_spans_shuffle_whole_rows_once(spark, small_dir):
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan
 
 
+def test_repeat_audit_shuffles_no_whole_rows(spark, small_dir):
+    plan = physical_plan(weather.history_repeat_audit(spark, small_dir))
+    assert "Join" not in plan
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "windspeed_kmh" in line]
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from campaign_signals.operators import reports
 from campaign_signals.plans import reference_sql, weather
+from campaign_signals.schemas import DAILY_WEATHER_COLUMNS, DAILY_WEATHER_SCHEMA
 from tests.compare import assert_same
 
 CASES = [
@@ -59,3 +61,10 @@ def reports_all_runs(spark, data_dir):
     from campaign_signals.sources.tables import read_table
 
     return reports.run_audit(read_table(spark, data_dir, "daily_weather"), limit=None)
+
+
+def test_rows_that_differ_only_in_which_value_is_missing_are_not_copies(spark):
+    blank = dict.fromkeys(DAILY_WEATHER_COLUMNS) | {"location": "Lyon", "pipeline_run_id": "r1"}
+    rows = [blank | {"avg_temp_c": 5.0}, blank | {"max_temp_c": 5.0}, blank | {"max_temp_c": 5.0}, blank]
+    daily = spark.createDataFrame([tuple(r.values()) for r in rows], DAILY_WEATHER_SCHEMA)
+    assert [tuple(r) for r in reports.history_repeat_audit(daily).collect()] == [("Lyon", 4, 0, 1, 1, None)]
