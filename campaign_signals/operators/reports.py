@@ -392,14 +392,20 @@ def latest_daily_weather(daily: DataFrame, as_of: dt.datetime | str | None = Non
     The latest ``ingested_at`` wins, then the greatest run id; different rows
     that still tie are ordered by their remaining columns, so the pick is
     repeatable. One aggregation
-    with ``max_by`` over the whole row: it merges partially on the map side, so
-    a location-day stored by many runs never gathers all its versions in one
-    place.
+    with ``max_by`` over the whole row: it merges partially before the last
+    shuffle, so a location-day stored by many runs never gathers all its
+    versions in one place.
+
+    That merge sorts the rows of its task. The rows are therefore first dealt
+    into tasks of the advisory size, whatever the size of the files, by place and
+    week: days that one load stored together stay together and compress well.
     """
     rows = daily.where(F.col("location").isNotNull() & F.col("fetch_date").isNotNull())
     if as_of is not None:
         rows = rows.where(F.col("ingested_at") <= ts_lit(to_utc_instant(as_of)))
-    latest = rows.groupBy("location", "fetch_date").agg(
+    by_week = rows.select(*DAILY_WEATHER_COLUMNS, week_start(F.col("fetch_date")).alias("_week"))
+    dealt = by_week.hint("rebalance", "location", "_week")
+    latest = dealt.groupBy("location", "fetch_date").agg(
         F.max_by(
             F.struct(*[F.col(c) for c in DAILY_WEATHER_COLUMNS]),
             F.struct("ingested_at", "pipeline_run_id", *DAILY_TIEBREAK_COLUMNS),

@@ -55,6 +55,12 @@ def test_repeat_audit_shuffles_no_whole_rows(spark, small_dir):
     assert not [line for line in plan.splitlines() if "Exchange" in line and "windspeed_kmh" in line]
 
 
+def test_latest_versions_are_sorted_in_tasks_of_bounded_size(spark, small_dir):
+    plan = physical_plan(weather.latest_daily_weather(spark, small_dir))
+    below_first_sort = plan[plan.rindex("Sort ["):]
+    assert "REBALANCE_PARTITIONS_BY_COL" in below_first_sort
+
+
 @pytest.mark.parametrize(
     "query",
     [
