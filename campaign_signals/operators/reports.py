@@ -391,10 +391,10 @@ def latest_daily_weather(daily: DataFrame, as_of: dt.datetime | str | None = Non
 
     The latest ``ingested_at`` wins, then the greatest run id; different rows
     that still tie are ordered by their remaining columns, so the pick is
-    repeatable. One aggregation
-    with ``max_by`` over the whole row: it merges partially before the last
-    shuffle, so a location-day stored by many runs never gathers all its
-    versions in one place.
+    repeatable. One aggregation takes the greatest of the rows, their columns
+    in that order: it merges partially before the last shuffle, so a
+    location-day stored by many runs never gathers all its versions in one
+    place, and it holds each column once.
 
     That merge sorts the rows of its task. The rows are therefore first dealt
     into tasks of the advisory size, whatever the size of the files, by place and
@@ -406,12 +406,9 @@ def latest_daily_weather(daily: DataFrame, as_of: dt.datetime | str | None = Non
     by_week = rows.select(*DAILY_WEATHER_COLUMNS, week_start(F.col("fetch_date")).alias("_week"))
     dealt = by_week.hint("rebalance", "location", "_week")
     latest = dealt.groupBy("location", "fetch_date").agg(
-        F.max_by(
-            F.struct(*[F.col(c) for c in DAILY_WEATHER_COLUMNS]),
-            F.struct("ingested_at", "pipeline_run_id", *DAILY_TIEBREAK_COLUMNS),
-        ).alias("_row")
+        F.max(F.struct("ingested_at", "pipeline_run_id", *DAILY_TIEBREAK_COLUMNS)).alias("_row")
     )
-    return latest.select(*[F.col("_row")[c].alias(c) for c in DAILY_WEATHER_COLUMNS])
+    return latest.select("location", "fetch_date", "_row.*").select(*DAILY_WEATHER_COLUMNS)
 
 
 def deduplicated_weekly_risk(daily: DataFrame, as_of: dt.date | str) -> DataFrame:

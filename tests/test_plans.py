@@ -61,6 +61,12 @@ def test_latest_versions_are_sorted_in_tasks_of_bounded_size(spark, small_dir):
     assert "REBALANCE_PARTITIONS_BY_COL" in below_first_sort
 
 
+def test_latest_versions_hold_each_column_once(spark, small_dir):
+    plan = physical_plan(weather.latest_daily_weather(spark, small_dir))
+    partial = next(line for line in reversed(plan.splitlines()) if "partial_max" in line)
+    assert partial.split("output=")[0].count("windspeed_kmh") == 2  # the name and the value, in one struct
+
+
 @pytest.mark.parametrize(
     "query",
     [
