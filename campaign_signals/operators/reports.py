@@ -552,7 +552,8 @@ def forecast_skill(daily: DataFrame) -> DataFrame:
         F.col("pipeline_run_id").alias("_final_run"),
     )
     rows = daily.where(F.col("location").isNotNull() & F.col("fetch_date").isNotNull())
-    pairs = rows.join(final, on=["location", "fetch_date"]).where(
+    # A hash table of the final versions, one per place-day, is far smaller than all versions sorted.
+    pairs = rows.join(final.hint("shuffle_hash"), on=["location", "fetch_date"]).where(
         (F.col("ingested_at") != F.col("_final_at")) | (F.col("pipeline_run_id") != F.col("_final_run"))
     )
     lead = F.datediff(F.col("fetch_date"), utc_date(F.col("ingested_at")))

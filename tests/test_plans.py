@@ -67,6 +67,11 @@ def test_latest_versions_hold_each_column_once(spark, small_dir):
     assert partial.split("output=")[0].count("windspeed_kmh") == 2  # the name and the value, in one struct
 
 
+def test_forecasts_are_not_sorted_to_meet_their_final_versions(spark, small_dir):
+    plan = physical_plan(weather.forecast_skill(spark, small_dir))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize(
     "query",
     [
