@@ -72,9 +72,6 @@ class ShingleSets:
         self.ends = np.cumsum(self.counts)
         self.n_first = np.where(self.counts > 0, self.counts + least_percent * self.counts // -100 + 1, 0)
 
-    def members(self, i: int) -> np.ndarray:
-        return self.hashes[self.ends[i] - self.counts[i] : self.ends[i]]
-
     def rarest(self) -> list[np.ndarray]:
         """Each text's first shingles when those with a rare word come first."""
         key = (self.rating.astype(np.uint64) << np.uint64(56)) | (self.hashes >> np.uint64(8))
@@ -264,35 +261,23 @@ def _similar(docs: DataFrame, pairs: DataFrame, options: tuple[int, int, bool],
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, sets in _sets(batch, size, least_percent, fold_case, ratings.value):
-                members = pa.array([sets.members(i).tobytes() for i in range(len(ids))], type=pa.binary())
+                ends = pa.array(np.append(0, sets.ends), type=pa.int32())
+                members = pa.ListArray.from_arrays(ends, pa.array(sets.hashes.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([ids, members], names=["id", "value"])
 
-    @F.pandas_udf("boolean")
-    def similar(left, right):
-        import pandas as pd
-
-        def passes(x: np.ndarray, y: np.ndarray) -> bool:
-            both = _overlap(x, y)
-            return 100 * both >= least_percent * (len(x) + len(y) - both)
-
-        sets = ([np.frombuffer(v, dtype=np.uint64) for v in side] for side in (left, right))
-        return pd.Series([passes(x, y) for x, y in zip(*sets, strict=True)], dtype=bool)
-
     own_bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << MEMBER_BITS))
     picked = docs.where(listed(F.bitmap_bucket_number(own_bit), F.bitmap_bit_position(own_bit)))
-    sets = picked.mapInArrow(gather, "id bigint, value binary").join(ids, "id", "left_semi")
-    return _joined(pairs, staged(sets, "candidate-sets")).where(similar("value_a", "value_b")).select("a", "b").distinct()
+    sets = picked.mapInArrow(gather, "id bigint, value array<bigint>").join(ids, "id", "left_semi")
+    # Of two sets, the union is what both hold together less the intersection.
+    similar = F.expr(
+        f"{100 + least_percent}L * size(array_intersect(value_a, value_b)) >= {least_percent}L * (size(value_a) + size(value_b))"
+    )
+    return _joined(pairs, staged(sets, "candidate-sets")).where(similar).select("a", "b").distinct()
 
 
 _NO_BITS = bytes(4096)
 
 
-def _overlap(x: np.ndarray, y: np.ndarray) -> int:
-    """Size of the intersection of two sorted arrays without repeats."""
-    at = np.searchsorted(x, y)
-    return int(np.count_nonzero(x[np.minimum(at, len(x) - 1)] == y)) if len(x) else 0
-
-
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest doc_id.
 

@@ -83,6 +83,21 @@ def test_near_duplicates_take_odd_rows(odd_documents, no_documents):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 3, 4, 5, 7, 8, 9]
 
 
+def printed_plan(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_whole_sets_are_compared_without_python(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d e"), (3, "a b x y")], "doc_id bigint, text string")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a bigint, b bigint")
+    ratings = spark.sparkContext.broadcast(shingle_join.word_ratings(docs))
+    found = shingle_join._similar(docs, pairs, (2, 75, False), ratings)
+    assert [tuple(r) for r in found.collect()] == [(1, 2)]
+    assert "Python" not in printed_plan(found, capsys)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 139)]
     found = components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
