@@ -284,5 +284,7 @@ def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     Documents without words or without a doc_id all stay, repeated rows once.
     """
     groups = near_duplicates(docs, **options)
-    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    # Keys in a struct match even if null, and rows dealt by them need not move again to drop repeated ones.
+    kept = groups.where("doc_id <=> component_id").select(F.struct("doc_id").alias("_key")).distinct()
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").cast("bigint").alias("doc_id")))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key", "text"]).drop("_key")

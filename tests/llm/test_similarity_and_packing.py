@@ -98,6 +98,17 @@ def test_whole_sets_are_compared_without_python(spark, capsys):
     assert "Python" not in printed_plan(found, capsys)
 
 
+def test_kept_texts_are_shuffled_once(spark, odd_documents, capsys):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = printed_plan(shingle_join.without_near_duplicates(odd_documents), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Exchange hashpartitioning(_key" in plan
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "text#" in line]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 139)]
     found = components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
