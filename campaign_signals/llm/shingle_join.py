@@ -18,11 +18,11 @@ passage must stand early enough in both orders.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaign_signals.llm import shingles
@@ -153,16 +153,7 @@ def near_duplicates(
     filled = described.where("n_shingles > 0")
     classes = staged(filled.groupBy(*same).agg(F.min("doc_id").alias("model")), "equal-sets")
     chosen = filled.join(classes.select(*same, F.col("model").alias("doc_id")), [*same, "doc_id"], "left_semi")
-    # Similar sets lie at most one of these size bands apart. The width leaves room for rounding.
-    width = 1.001 * math.log(100 / least_percent) or 1.0
-    band = F.floor(F.log(F.col("n_shingles").cast("double")) / width)
-    postings = chosen.select(
-        F.col("doc_id").alias("model"), F.col("n_shingles").alias("size"), band.alias("band"),
-        F.posexplode("first").alias("place", "shingle"),
-    )
-    common = postings.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    pivots = postings.groupBy("shingle", "band").agg(F.min("model").alias("pivot"))
-    postings = staged(postings.join(common.select("shingle"), "shingle").join(pivots, ["shingle", "band"]), "postings")
+    postings = staged(_shared_postings(chosen, least_percent), "postings")
 
     def verified(pairs: DataFrame) -> DataFrame:
         return _similar(docs, _alike_in_every_order(pairs, described, least_percent), options, shared)
@@ -199,6 +190,25 @@ def near_duplicates(
     ).select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def _shared_postings(sets: DataFrame, least_percent: int) -> DataFrame:
+    """Where the first shingles stand that several sets have, with the smallest doc_id of each size band as pivot.
+
+    Most shingles occur once, so they are moved a single time and dropped there.
+    """
+    # Similar sets lie at most one of these size bands apart. The width leaves room for rounding.
+    width = 1.001 * math.log(100 / least_percent) or 1.0
+    band = F.floor(F.log(F.col("size").cast("double")) / width)
+    postings = sets.select(
+        F.col("doc_id").alias("model"), F.col("n_shingles").alias("size"), F.posexplode("first").alias("place", "shingle")
+    )
+    return (
+        postings.withColumn("n", F.count("*").over(Window.partitionBy("shingle")))
+        .where("n > 1")
+        .select("shingle", band.alias("band"), "model", "size", "place")
+        .withColumn("pivot", F.min("model").over(Window.partitionBy("shingle", "band")))
+    )
+
+
 def _joined(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Pairs (a, b) with the values of both documents, from (id, value)."""
     of_a, of_b = (values.select(F.col("id").alias(f"id_{x}"), F.col("value").alias(f"value_{x}")) for x in "ab")
@@ -238,26 +248,12 @@ def _alike_in_every_order(pairs: DataFrame, described: DataFrame, least_percent:
 def _similar(docs: DataFrame, pairs: DataFrame, options: tuple[int, int, bool], ratings) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar enough.
 
-    Only documents that occur in a pair are read into sets again. They are
-    picked by a bitmap of fixed size; what it lets through besides is dropped
-    by the joins.
+    Only documents that occur in a pair are read into sets again. What the
+    test for them lets through besides is dropped by the joins.
     """
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    bit = F.pmod(F.xxhash64("id"), F.lit(1 << MEMBER_BITS))
-    pages = ids.groupBy(F.bitmap_bucket_number(bit).alias("page")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
-    )
-    bitmap = {row["page"]: bytes(row["bits"]) for row in pages.collect()}
-    wanted = docs.sparkSession.sparkContext.broadcast(bitmap)
     size, least_percent, fold_case = options
 
-    @F.pandas_udf("boolean")
-    def listed(page, position):
-        import pandas as pd
-
-        found = [bool(wanted.value.get(p, _NO_BITS)[i >> 3] >> (i & 7) & 1) for p, i in zip(page, position, strict=True)]
-        return pd.Series(found, dtype=bool)
-
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, sets in _sets(batch, size, least_percent, fold_case, ratings.value):
@@ -265,9 +261,7 @@ def _similar(docs: DataFrame, pairs: DataFrame, options: tuple[int, int, bool],
                 members = pa.ListArray.from_arrays(ends, pa.array(sets.hashes.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([ids, members], names=["id", "value"])
 
-    own_bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << MEMBER_BITS))
-    picked = docs.where(listed(F.bitmap_bucket_number(own_bit), F.bitmap_bit_position(own_bit)))
-    sets = picked.mapInArrow(gather, "id bigint, value array<bigint>").join(ids, "id", "left_semi")
+    sets = docs.where(_listed(ids)(F.col("doc_id"))).mapInArrow(gather, "id bigint, value array<bigint>").join(ids, "id", "left_semi")
     # Of two sets, the union is what both hold together less the intersection.
     similar = F.expr(
         f"{100 + least_percent}L * size(array_intersect(value_a, value_b)) >= {least_percent}L * (size(value_a) + size(value_b))"
@@ -278,13 +272,41 @@ def _similar(docs: DataFrame, pairs: DataFrame, options: tuple[int, int, bool],
 _NO_BITS = bytes(4096)
 
 
+def _listed(ids: DataFrame) -> Callable[[Column], Column]:
+    """A test that every id of the table (id) passes, and few others: a bitmap of fixed size."""
+
+    def place(value: Column) -> tuple[Column, Column]:
+        bit = F.pmod(F.xxhash64(value), F.lit(1 << MEMBER_BITS))
+        return F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+
+    page, position = place(F.col("id"))
+    pages = ids.groupBy(page.alias("page")).agg(F.bitmap_construct_agg(position).alias("bits"))
+    bitmap = {row["page"]: bytes(row["bits"]) for row in pages.collect()}
+    wanted = ids.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.pandas_udf("boolean")
+    def found(page, position):
+        import pandas as pd
+
+        bits = [bool(wanted.value.get(p, _NO_BITS)[i >> 3] >> (i & 7) & 1) for p, i in zip(page, position, strict=True)]
+        return pd.Series(bits, dtype=bool)
+
+    return lambda value: found(*place(value))
+
+
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest doc_id.
 
     Documents without words or without a doc_id all stay, repeated rows once.
+    Only texts that may have to go are moved; the others stay where they are read.
     """
-    groups = near_duplicates(docs, **options)
+    stays = F.bool_or(F.expr("doc_id <=> component_id")).alias("stays")
+    ids = near_duplicates(docs, **options).groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("n"), stays)
+    doubtful = staged(ids.where("n > 1 or not stays"), "doubtful-ids")
+    own_id = F.col("doc_id").cast("bigint")
+    in_doubt = _listed(doubtful)(own_id)
     # Keys in a struct match even if null, and rows dealt by them need not move again to drop repeated ones.
-    kept = groups.where("doc_id <=> component_id").select(F.struct("doc_id").alias("_key")).distinct()
-    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").cast("bigint").alias("doc_id")))
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key", "text"]).drop("_key")
+    gone = doubtful.where("not stays").select(F.struct(F.col("id").alias("doc_id")).alias("_key"))
+    keyed = docs.where(in_doubt).withColumn("_key", F.struct(own_id.alias("doc_id")))
+    checked = keyed.join(gone, "_key", "left_anti").dropDuplicates(["_key", "text"]).select(*docs.columns)
+    return docs.where(~in_doubt).unionByName(checked)

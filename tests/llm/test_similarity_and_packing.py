@@ -109,6 +109,24 @@ def test_kept_texts_are_shuffled_once(spark, odd_documents, capsys):
     assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "text#" in line]
 
 
+def test_texts_that_stay_are_not_moved(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(20)) for i in range(60)]
+    rows = [*enumerate(texts), (60, texts[7]), (61, texts[8]), (62, None), (62, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    kept = [r["doc_id"] for r in shingle_join.without_near_duplicates(docs).collect()]
+    assert kept == [*range(60), 62]
+
+
+def test_first_shingles_are_moved_once(spark, capsys):
+    rows = [(1, 10, [5, 6]), (2, 10, [6, 7]), (3, 100, [6, 8]), (4, 10, [9, 7])]
+    sets = spark.createDataFrame(rows, "doc_id bigint, n_shingles bigint, first array<bigint>")
+    found = shingle_join._shared_postings(sets, 80)
+    assert printed_plan(found, capsys).count("Exchange") == 1
+    assert sorted((r["shingle"], r["model"], r["size"], r["place"], r["pivot"]) for r in found.collect()) == [
+        (6, 1, 10, 1, 1), (6, 2, 10, 0, 1), (6, 3, 100, 0, 3), (7, 2, 10, 1, 2), (7, 4, 10, 1, 2)
+    ]
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 139)]
     found = components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
