@@ -87,18 +87,10 @@ def sequences(docs: DataFrame, ranks_path: str, length: int = SEQUENCE_TOKENS) -
     return docs.select("text").mapInArrow(lay, "part int, number bigint, n_tokens int, tokens binary")
 
 
-def in_training_order(
-    docs: DataFrame,
-    ranks_path: str,
-    key: int,
-    length: int = SEQUENCE_TOKENS,
-    shard_sequences: int = SHARD_SEQUENCES,
-) -> DataFrame:
-    """All sequences of ``docs`` with their slot, sorted by slot within range partitions.
+def with_slots(docs: DataFrame, ranks_path: str, key: int, length: int, shard_sequences: int) -> DataFrame:
+    """All sequences of ``docs`` with their slot, where they were cut.
 
-    Returns slot (0 to the number of sequences, without gaps), shard, record in
-    the shard, n_tokens and tokens. Null texts count as empty; an empty text is
-    its closing id alone. Vocabularies must fit 16 bits.
+    Columns are those of :func:`in_training_order`.
     """
     cut = staged(sequences(docs, ranks_path, length), "sequences")
     per_part = cut.groupBy("part").count()
@@ -113,12 +105,9 @@ def in_training_order(
 
         return pd.Series(permuted(number.to_numpy(), total, key))
 
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         cut.join(F.broadcast(bases), "part")
         .select(slot(F.col("base") + F.col("number")).alias("slot"), "n_tokens", "tokens")
-        .repartitionByRange(partitions, "slot")
-        .sortWithinPartitions("slot")
         .select(
             "slot",
             F.expr(f"cast(slot div {shard_sequences} as int)").alias("shard"),
@@ -129,12 +118,31 @@ def in_training_order(
     )
 
 
-def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
+def in_training_order(
+    docs: DataFrame,
+    ranks_path: str,
+    key: int,
+    length: int = SEQUENCE_TOKENS,
+    shard_sequences: int = SHARD_SEQUENCES,
+) -> DataFrame:
+    """All sequences of ``docs`` with their slot, sorted by slot within range partitions.
+
+    Returns slot (0 to the number of sequences, without gaps), shard, record in
+    the shard, n_tokens and tokens. Null texts count as empty; an empty text is
+    its closing id alone. Vocabularies must fit 16 bits.
+    """
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = with_slots(docs, ranks_path, key, length, shard_sequences)
+    return placed.repartitionByRange(partitions, "slot").sortWithinPartitions("slot")
+
+
+def write_shards(placed: DataFrame, folder: str) -> DataFrame:
     """Write one file of fixed-size records per shard into a folder all machines share.
 
-    Every task writes its records at their own places, so a shard can be the
-    work of many tasks and a repeated task writes the same bytes again. Shards
-    get their final names once all are complete. Returns shard, path and records.
+    Every task writes its records at their own places, so rows may come in any
+    order, a shard can be the work of many tasks and a repeated task writes the
+    same bytes again. Shards get their final names once all are complete.
+    Returns shard, path and records.
     """
     os.makedirs(folder, exist_ok=True)
     run = uuid.uuid4().hex
@@ -144,21 +152,22 @@ def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shards, records = batch["shard"].to_numpy(), batch["record"].to_numpy()
-            breaks = np.flatnonzero((np.diff(shards) != 0) | (np.diff(records) != 1)) + 1
-            edges = np.unique([0, *breaks, len(records)])
+            order = np.lexsort((batch["record"].to_numpy(), batch["shard"].to_numpy()))
+            shards, records = (batch[c].to_numpy()[order] for c in ("shard", "record"))
+            edges = np.unique([0, *(np.flatnonzero(np.diff(shards)) + 1), len(shards)])
             for first, end in pairwise(edges.tolist()):
-                tokens = batch["tokens"].slice(first, end - first).to_pylist()
+                tokens = batch["tokens"].take(pa.array(order[first:end])).to_pylist()
                 with open(f"{path(shards[first])}.{run}", "wb", opener=_without_emptying) as file:
-                    file.seek(int(records[first]) * len(tokens[0]))
-                    file.writelines(tokens)
+                    for record, ids in zip(records[first:end].tolist(), tokens, strict=True):
+                        file.seek(record * len(ids))
+                        file.write(ids)
             yield pa.RecordBatch.from_arrays([batch["shard"]], names=["shard"])
 
-    written = ordered.select("shard", "record", "tokens").mapInArrow(write, "shard int").groupBy("shard").count().collect()
+    written = placed.select("shard", "record", "tokens").mapInArrow(write, "shard int").groupBy("shard").count().collect()
     for shard, _ in written:
         os.replace(f"{path(shard)}.{run}", path(shard))
     files = [(shard, path(shard), records) for shard, records in sorted(written)]
-    return ordered.sparkSession.createDataFrame(files, "shard int, path string, records bigint")
+    return placed.sparkSession.createDataFrame(files, "shard int, path string, records bigint")
 
 
 def _without_emptying(path: str, flags: int) -> int:
@@ -178,10 +187,10 @@ def written_in_training_order(
     Columns and order are those of :func:`in_training_order`.
     """
     spark = docs.sparkSession
-    ordered = in_training_order(docs, ranks_path, key, length, shard_sequences)
-    total = sum(row["records"] for row in write_shards(ordered, folder).collect())
+    placed = with_slots(docs, ranks_path, key, length, shard_sequences)
+    total = sum(row["records"] for row in write_shards(placed, folder).collect())
     # Files don't tell padding from closing ids. At most one sequence per task that cut them is padded.
-    padded = dict(ordered.where(F.col("n_tokens") < length).select("slot", "n_tokens").collect())
+    padded = dict(placed.where(F.col("n_tokens") < length).select("slot", "n_tokens").collect())
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -136,6 +136,22 @@ def test_written_order_spans_shards_and_takes_odd_rows(odd_documents, no_documen
         assert rows == sorted(training_order.in_training_order(docs, ranks_path, 1, **options).collect())
 
 
+def test_sequences_are_written_from_where_they_are_cut(spark, small_dir, ranks_path, scratch, monkeypatch, capsys):
+    write, plans = training_order.write_shards, []
+
+    def noted(placed, folder):
+        capsys.readouterr()
+        placed.explain()
+        plans.append(capsys.readouterr().out)
+        return write(placed, folder)
+
+    monkeypatch.setattr(training_order, "write_shards", noted)
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").repartition(3)
+    rows = training_order.written_in_training_order(docs, ranks_path, 5, scratch, 64, 100).collect()
+    assert len(rows) > 100 and "tokens" in plans[0]
+    assert not [line for line in plans[0].splitlines() if "Exchange rangepartitioning" in line]
+
+
 def test_training_order_takes_odd_rows(odd_documents, no_documents, ranks_path):
     assert training_order.in_training_order(no_documents, ranks_path, key=1).count() == 0
     slots = [r["slot"] for r in training_order.in_training_order(odd_documents, ranks_path, key=1).collect()]
