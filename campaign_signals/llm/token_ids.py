@@ -1,15 +1,12 @@
-"""Byte-pair token ids of whole texts, with a bounded memory of words already seen.
+"""Byte-pair token ids of whole texts.
 
-Splitting a text at spaces never cuts a token of this vocabulary family: a
-space always opens the token that follows it. So each distinct word is encoded
-once per worker, and a text's ids are the joined ids of its words.
+A text is encoded in one call. Looking up its words one by one in a table of
+known ones costs more, most of all where many words are rare.
 """
 
 from __future__ import annotations
 
 import base64
-import re
-from array import array
 from functools import lru_cache
 
 import tiktoken
@@ -18,11 +15,8 @@ from campaign_signals.llm.token_transducer import text_encoder
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-MOST_WORDS = 400_000
 ID_BYTES = 4
 
-_OPENS_OR_ENDS_WITH_SPACE = re.compile(r"\s\s|\s$")
-
 
 def read_ranks(path: str) -> bytes:
     """A rank file (``base64 token`` and ``rank`` a line), read where the job starts.
@@ -33,48 +27,29 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-class WordIds(dict):
-    """Ids, as little-endian unsigned 32-bit integers, of a space and the word after it."""
+class TextIds:
+    """Ids of texts as little-endian unsigned 32-bit integers."""
 
     def __init__(self, ranks: bytes) -> None:
-        super().__init__()
         self.ranks = ranks
         vocabulary = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding(
             "ranks", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={END_OF_TEXT: len(vocabulary)}
         )
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a text; the end-of-text mark, where it is written out, is one id."""
+    def of(self, text: str | None) -> bytes:
+        """Ids of a whole text, none for a null or empty one; the end-of-text mark, where written out, is one id."""
+        if not text:
+            return b""
         try:
-            return _packed(self.encoding.encode(text, allowed_special="all"))
+            return self.encoding.encode_to_numpy(text, allowed_special="all").tobytes()
         except ValueError:
             # The encoder gives up on about a million blanks in a row; the transducer takes any text.
-            mark = _packed([self.encoding.n_vocab - 1])
+            mark = (self.encoding.n_vocab - 1).to_bytes(ID_BYTES, "little")
             return mark.join(map(text_encoder(self.ranks).of, text.split(END_OF_TEXT)))
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= MOST_WORDS:
-            self.clear()
-        ids = self[word] = self.encode(" " + word)
-        return ids
-
-    def of(self, text: str | None) -> bytes:
-        """Ids of a whole text; none for a null or empty one."""
-        if not text:
-            return b""
-        if _OPENS_OR_ENDS_WITH_SPACE.search(text):
-            return self.encode(text)
-        first, *rest = text.split(" ")
-        return (self.encode(first) if first else b"") + b"".join(map(self.__getitem__, rest))
-
-
-def _packed(ids: list[int]) -> bytes:
-    packed = array("I", ids)
-    return packed.tobytes()
-
 
 @lru_cache(maxsize=1)
-def word_ids(ranks: bytes) -> WordIds:
+def word_ids(ranks: bytes) -> TextIds:
     """The worker's encoder, kept between tasks."""
-    return WordIds(ranks)
+    return TextIds(ranks)

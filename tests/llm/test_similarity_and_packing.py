@@ -223,6 +223,20 @@ def test_ids_match_the_tokenizer_on_odd_spacing(ranks_path):
         assert encoder.of(text) == ids.tobytes(), repr(text)
 
 
+def test_a_text_of_rare_words_is_encoded_in_one_call(ranks_path, monkeypatch):
+    """The words are made up for the test."""
+    from campaign_signals.llm.token_ids import read_ranks, word_ids
+
+    encoder, calls = word_ids(read_ranks(ranks_path)), []
+    for name in ("encode", "encode_to_numpy"):
+        call = getattr(encoder.encoding, name)
+        monkeypatch.setattr(encoder.encoding, name, lambda *a, call=call, **k: calls.append(a) or call(*a, **k))
+    text = " ".join(f"rare{i}word" for i in range(100))
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json"))
+    assert np.frombuffer(encoder.of(text), dtype="<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(calls) == 1
+
+
 @pytest.mark.parametrize("text", [" " * 1_500_000 + "x <|endoftext|> y", "\n" * 1_500_000 + "<|endoftext|>"])
 def test_very_long_runs_of_blanks_are_encoded(ranks_path, text):
     from campaign_signals.llm.token_ids import read_ranks, word_ids
